@@ -40,17 +40,22 @@ def stream_root(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_dir(spark)}/sunledger_streams/{job}/{digest}"
 
 
-def _file_stream(spark: SparkSession, path: str) -> DataFrame:
-    # The schema is read from the files' metadata; the stream then scans them.
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+def _file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """New files of one table in the log folder, as a stream.
+
+    The schema comes from the table's file metadata; the stream watches the
+    folder for files named like the table.
+    """
+    schema = spark.read.parquet(table_path(root, table)).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def line_stream(spark: SparkSession, root: str, *, weather: bool = True) -> DataFrame:
     """One stream of typed log lines with a ``kind`` column."""
-    gen = read_generation(_file_stream(spark, table_path(root, POWER_LOG)), _file_stream(spark, table_path(root, POWER_LOG_ALT)))
+    gen = read_generation(_file_stream(spark, root, POWER_LOG), _file_stream(spark, root, POWER_LOG_ALT))
     lines = gen.select(F.lit(_GENERATION).alias("kind"), "*", *(F.lit(None).cast("double").alias(c) for c in WEATHER_MEASURES))
     if weather:
-        wea = read_weather(_file_stream(spark, table_path(root, WEATHER_LOG)))
+        wea = read_weather(_file_stream(spark, root, WEATHER_LOG))
         lines = lines.unionByName(
             wea.select(
                 F.lit(_WEATHER).alias("kind"),
