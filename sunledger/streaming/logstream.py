@@ -43,11 +43,12 @@ def stream_root(spark: SparkSession, job: str, root: str) -> str:
 def _file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """New files of one table in the log folder, as a stream.
 
-    The schema comes from the table's file metadata; the stream watches the
-    folder for files named like the table.
+    The schema comes from the table's file metadata. The stream watches the
+    folder for the table's file and later deliveries beside it named
+    ``<table>.<anything>parquet`` (for example ``power_log.0002.parquet``).
     """
     schema = spark.read.parquet(table_path(root, table)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(root)
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.*parquet").parquet(root)
 
 
 def line_stream(spark: SparkSession, root: str, *, weather: bool = True) -> DataFrame:
