@@ -35,12 +35,8 @@ def parse_reading_time(text: Column) -> Column:
     parsed = F.when(
         text.rlike("^[0-9]{4}"), F.to_timestamp_ntz(text, F.lit(YEAR_FIRST_LAYOUT))
     ).otherwise(F.to_timestamp_ntz(text, F.lit(DAY_FIRST_LAYOUT)))
-    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit("unparseable reading time: "), text)),
-        ).otherwise(parsed)
-    )
+    failed = F.raise_error(F.concat(F.lit("unparseable reading time: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failed))
 
 
 def nan_to_null(value: Column) -> Column:

@@ -16,9 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.operators import cleaning, metrics, model, readings
 from sunledger.plans.store import TableStore
+from sunledger.session import shared_dir
 from sunledger.sources.logs import RawLogs, load_raw_logs, read_generation, read_weather
 
 
+def _per_plant_table(df: DataFrame) -> DataFrame:
+    """Materialize a small per-plant decision table and cut its lineage.
+
+    The DC repair decision and the plant capacity hold one row per plant,
+    but every later relation depends on them. Checkpointing them once to
+    the shared folder (reliably, so a lost executor does not lose them)
+    keeps the plans of everything downstream small.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @dataclass
 class Fleet:
     logs: RawLogs | None
@@ -45,7 +58,7 @@ class Fleet:
 
     @cached_property
     def dc_scale_report(self) -> DataFrame:
-        return cleaning.dc_scale_report(self.raw_generation, self.cfg)
+        return _per_plant_table(cleaning.dc_scale_report(self.raw_generation, self.cfg))
 
     @cached_property
     def fixed_generation(self) -> DataFrame:
@@ -87,7 +100,7 @@ class Fleet:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return model.plant_capacity(self.readings, self.cfg)
+        return _per_plant_table(model.plant_capacity(self.readings, self.cfg))
 
     @cached_property
     def modeled(self) -> DataFrame:
