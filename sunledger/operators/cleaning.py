@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import parse_reading_time, ratio
-from sunledger.operators.quantiles import approx_quantile, exact_quantile
+from sunledger.operators.quantiles import exact_quantile
 
 GENERATION_KEY = ("reading_time", "inverter_id")
 WEATHER_KEY = ("plant_id", "reading_time")
@@ -24,15 +24,16 @@ FILE_ORDER = ("source_file", "line_no")
 
 
 def _line_ratios(raw_gen: DataFrame) -> DataFrame:
-    """AC/DC ratio of every raw line with positive DC and known AC."""
-    return raw_gen.where((F.col("DC_POWER") > 0) & F.col("AC_POWER").isNotNull()).select(
-        F.col("PLANT_ID").alias("plant_id"), ratio(F.col("AC_POWER"), F.col("DC_POWER")).alias("ratio")
+    """Every raw line's plant, with its AC/DC ratio where DC is positive and AC known."""
+    usable = (F.col("DC_POWER") > 0) & F.col("AC_POWER").isNotNull()
+    return raw_gen.select(
+        F.col("PLANT_ID").alias("plant_id"),
+        F.when(usable, ratio(F.col("AC_POWER"), F.col("DC_POWER"))).alias("ratio"),
     )
 
 
-def _scale_report(raw_gen: DataFrame, medians: DataFrame, cfg: FleetConfig) -> DataFrame:
-    plants = raw_gen.select(F.col("PLANT_ID").alias("plant_id")).distinct()
-    return plants.join(medians.select("plant_id", "median_ratio"), "plant_id", "left").select(
+def _scale_report(medians: DataFrame, cfg: FleetConfig) -> DataFrame:
+    return medians.select(
         "plant_id",
         "median_ratio",
         F.coalesce(F.col("median_ratio") < F.lit(cfg.dc_ratio_floor), F.lit(False)).alias("rescaled"),
@@ -46,15 +47,25 @@ def dc_scale_report(raw_gen: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame
     rescaled; a median of exactly the floor is not rescaled either.
     """
     medians = exact_quantile(
-        _line_ratios(raw_gen), ["plant_id"], "ratio", 0.5, out="median_ratio", accuracy=cfg.quantile_accuracy
+        _line_ratios(raw_gen),
+        ["plant_id"],
+        "ratio",
+        0.5,
+        out="median_ratio",
+        accuracy=cfg.quantile_accuracy,
+        keep_empty=True,
     )
-    return _scale_report(raw_gen, medians, cfg)
+    return _scale_report(medians, cfg)
 
 
 def approx_dc_scale_report(raw_gen: DataFrame, cfg: FleetConfig = DEFAULT, accuracy: int = 10_000) -> DataFrame:
     """The DC unit test with a one-pass approximate median (rank error n / accuracy)."""
-    medians = approx_quantile(_line_ratios(raw_gen), ["plant_id"], "ratio", 0.5, out="median_ratio", accuracy=accuracy)
-    return _scale_report(raw_gen, medians, cfg)
+    medians = (
+        _line_ratios(raw_gen)
+        .groupBy("plant_id")
+        .agg(F.percentile_approx("ratio", 0.5, accuracy).alias("median_ratio"))
+    )
+    return _scale_report(medians, cfg)
 
 
 def fix_dc_scale(raw_gen: DataFrame, report: DataFrame | None = None, cfg: FleetConfig = DEFAULT) -> DataFrame:

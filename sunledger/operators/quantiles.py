@@ -41,19 +41,21 @@ def exact_quantile(
     *,
     out: str = "quantile",
     accuracy: int = 100_000,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Per group of ``group``, the exact interpolated ``q`` quantile of ``value``.
 
-    NULL values are skipped; groups with no value are absent. Returns the
-    group columns, ``n`` (values counted) and ``out``. Should the sketch
-    ever miss the bracket, the job fails instead of returning a wrong value.
+    NULL values are skipped. Groups whose values are all NULL are absent, or
+    with ``keep_empty`` kept with ``n = 0`` and a NULL quantile, which saves
+    a separate pass to list the groups. Returns the group columns, ``n``
+    (values counted) and ``out``. Should the sketch ever miss the bracket,
+    the job fails instead of returning a wrong value.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("quantile must be within [0, 1]")
     group = list(group)
-    values = df.select(*_group_cols(group), F.col(value).cast("double").alias(_VALUE)).where(
-        F.col(_VALUE).isNotNull()
-    )
+    every_row = df.select(*_group_cols(group), F.col(value).cast("double").alias(_VALUE))
+    values = every_row.where(F.col(_VALUE).isNotNull())
     margin = 4.0 / accuracy
     probes = [max(0.0, q - margin), min(1.0, q + margin)]
     # Below ``accuracy`` values the sketch's window is under a few ranks
@@ -61,7 +63,8 @@ def exact_quantile(
     small = F.col("n") < F.lit(accuracy)
 
     stats = (
-        values.groupBy(*group)
+        (every_row if keep_empty else values)
+        .groupBy(*group)
         .agg(
             F.count(_VALUE).alias("n"),
             F.percentile_approx(_VALUE, probes, accuracy).alias("__probe"),
@@ -106,7 +109,7 @@ def exact_quantile(
     )
     bracket_holds = (F.col("__below") <= F.col("__k_lo")) & (F.col("__upto") >= F.col("__k_hi") + 1)
     interpolated = F.col("__v_lo") + (F.col("__pos") - F.col("__k_lo")) * (F.col("__v_hi") - F.col("__v_lo"))
-    return picked.select(
+    result = picked.select(
         *group,
         "n",
         F.when(bracket_holds, interpolated)
@@ -114,6 +117,10 @@ def exact_quantile(
         .cast("double")
         .alias(out),
     )
+    if not keep_empty:
+        return result
+    empty = stats.where(F.col("n") == 0).select(*group, "n", F.lit(None).cast("double").alias(out))
+    return result.unionByName(empty)
 
 
 def approx_quantile(

@@ -98,13 +98,23 @@ class Fleet:
     def readings(self) -> DataFrame:
         return readings.readings_from_lines(self.generation_lines, self.inverters, self.weather, self.cfg)
 
+    @cached_property
+    def readings_for_model(self) -> DataFrame:
+        """Readings written once to the shared folder for the model's passes.
+
+        Calibration and every energy metric each read all readings; one
+        reliable checkpoint replaces recomputing the dedupe and the weather
+        join for each of them.
+        """
+        return self.readings.checkpoint(eager=True)
+
     @cached_property
     def capacity(self) -> DataFrame:
-        return _per_plant_table(model.plant_capacity(self.readings, self.cfg))
+        return _per_plant_table(model.plant_capacity(self.readings_for_model, self.cfg))
 
     @cached_property
     def modeled(self) -> DataFrame:
-        return model.modeled_readings(self.readings, self.capacity, self.cfg)
+        return model.modeled_readings(self.readings_for_model, self.capacity, self.cfg)
 
     @cached_property
     def expected_power(self) -> DataFrame:
