@@ -20,7 +20,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import parse_reading_time, ratio
@@ -34,7 +42,6 @@ _COMMIT_SCHEMA = StructType(
         StructField("source_file", StringType(), True),
     ]
 )
-GENERATION_COLUMNS = ("reading_time", "inverter_id", "dc_power", "ac_power", "daily_yield", "total_yield")
 
 
 def generation_line_rows(raw_gen: DataFrame) -> DataFrame:
@@ -81,30 +88,38 @@ class DeliveryStore:
     def next_batch(self) -> int:
         return max(self.committed_batches(), default=-1) + 1
 
-    def _committed(self, table: str, schema: StructType) -> DataFrame:
+    def _committed(self, table: str, schema: StructType, days: list | None = None) -> DataFrame:
+        """Committed rows of ``table``; with ``days``, only those reading days are read."""
         commits = self._commits()
         empty = self.spark.createDataFrame([], schema)
         if commits is None:
             if self._pending is None:
                 return empty
             commits = self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        partitions = [StructField("batch", LongType()), StructField("attempt", StringType())]
+        if table in _BY_DAY:
+            partitions.append(StructField("day", DateType()))
         try:
-            stored = self.spark.read.schema(
-                StructType([*schema.fields, StructField("batch", LongType()), StructField("attempt", StringType())])
-            ).option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
+            stored = (
+                self.spark.read.schema(StructType([*schema.fields, *partitions]))
+                .option("basePath", f"{self.root}/{table}")
+                .parquet(f"{self.root}/{table}")
+            )
         except Exception:
             return empty
+        if days is not None:
+            stored = stored.where(F.col("day").isin(days))
         done = commits.select("batch", "attempt").distinct()
         if self._pending is not None:
             done = done.unionByName(self.spark.createDataFrame([self._pending], "batch bigint, attempt string"))
         return stored.join(F.broadcast(done), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
 
     # Stored relations.
-    def stored_generation_rows(self) -> DataFrame:
-        return self._committed("generation", _generation_schema())
+    def stored_generation_rows(self, days: list | None = None) -> DataFrame:
+        return self._committed("generation", _generation_schema(), days)
 
-    def stored_weather(self) -> DataFrame:
-        return self._committed("weather", _weather_schema())
+    def stored_weather(self, days: list | None = None) -> DataFrame:
+        return self._committed("weather", _weather_schema(), days)
 
     def stored_ratios(self) -> DataFrame:
         return self._committed("ratios", _ratio_schema())
@@ -129,8 +144,8 @@ class DeliveryStore:
             "total_yield",
         )
 
-    def generation_with_plant(self) -> DataFrame:
-        return self.stored_generation_rows().select("reading_time", "inverter_id", "plant_id", "ac_power")
+    def generation_with_plant(self, days: list | None = None) -> DataFrame:
+        return self.stored_generation_rows(days).select("reading_time", "inverter_id", "plant_id", "ac_power")
 
     # Applying a batch.
     def including(self, batch: int, attempt: str) -> DeliveryStore:
@@ -144,7 +159,11 @@ class DeliveryStore:
         batch, attempt = self._pending
         schema = _generation_schema() if table == "generation" else _weather_schema()
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch={batch}/attempt={attempt}")
+            return (
+                self.spark.read.schema(StructType([*schema.fields, StructField("day", DateType())]))
+                .parquet(f"{self.root}/{table}/batch={batch}/attempt={attempt}")
+                .select(*schema.fieldNames())
+            )
         except Exception:
             return self.spark.createDataFrame([], schema)
 
@@ -176,19 +195,26 @@ class DeliveryStore:
         if generation_lines is not None:
             lines = generation_line_rows(generation_lines)
             candidates = first_in_file_order(lines, ["reading_time", "inverter_id"])
-            existing = self.stored_generation_rows().select("reading_time", "inverter_id")
-            candidates.join(existing, ["reading_time", "inverter_id"], "left_anti").select(
-                *_generation_schema().fieldNames()
-            ).write.parquet(f"{self.root}/generation/{written}")
+            existing = self.stored_generation_rows(reading_days(lines)).select("reading_time", "inverter_id")
+            _write_by_day(
+                candidates.join(existing, ["reading_time", "inverter_id"], "left_anti").select(
+                    *_generation_schema().fieldNames()
+                ),
+                f"{self.root}/generation/{written}",
+            )
             lines.where((F.col("dc_raw") > 0) & F.col("ac_power").isNotNull()).select(
                 "plant_id", ratio(F.col("ac_power"), F.col("dc_raw")).alias("ratio")
             ).write.parquet(f"{self.root}/ratios/{written}")
         if weather_lines is not None:
-            candidates = first_in_file_order(normalize_weather(weather_lines), ["plant_id", "reading_time"])
-            existing = self.stored_weather().select("plant_id", "reading_time")
-            candidates.join(existing, ["plant_id", "reading_time"], "left_anti").select(
-                *_weather_schema().fieldNames()
-            ).write.parquet(f"{self.root}/weather/{written}")
+            wlines = normalize_weather(weather_lines)
+            candidates = first_in_file_order(wlines, ["plant_id", "reading_time"])
+            existing = self.stored_weather(reading_days(wlines)).select("plant_id", "reading_time")
+            _write_by_day(
+                candidates.join(existing, ["plant_id", "reading_time"], "left_anti").select(
+                    *_weather_schema().fieldNames()
+                ),
+                f"{self.root}/weather/{written}",
+            )
         if derive is not None:
             for name, df in derive(self.including(batch, attempt)).items():
                 df.withColumn("__batch", F.lit(batch).cast("bigint")).write.parquet(
@@ -200,6 +226,20 @@ class DeliveryStore:
         return True
 
 
+# Stored rows are partitioned by reading day, so merging a batch reads only
+# the days the batch touches instead of the whole history.
+_BY_DAY = ("generation", "weather")
+
+
+def reading_days(rows: DataFrame) -> list:
+    """The distinct reading days of some rows: at most one per day of the period."""
+    return [r[0] for r in rows.select(F.to_date("reading_time")).distinct().collect()]
+
+
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    rows.withColumn("day", F.to_date("reading_time")).write.partitionBy("day").parquet(path)
+
+
 def _generation_schema() -> StructType:
     return StructType(
         [

@@ -38,8 +38,9 @@ def touched_readings(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> DataFra
         .unionByName(view.batch_rows("weather").select("plant_id", F.to_date("reading_time").alias("day")))
         .distinct()
     )
-    power = view.generation_with_plant().withColumn("day", F.to_date("reading_time"))
-    weather = view.stored_weather().select("plant_id", "reading_time", "irradiation")
+    days = sorted({r["day"] for r in touched.select("day").distinct().collect()})
+    power = view.generation_with_plant(days).withColumn("day", F.to_date("reading_time"))
+    weather = view.stored_weather(days).select("plant_id", "reading_time", "irradiation")
     return (
         power.join(touched, ["plant_id", "day"], "left_semi")
         .join(weather, ["plant_id", "reading_time"])
