@@ -227,6 +227,14 @@ def shared_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     return outages.shared_data_gaps(fleet.generation, fleet.inverters)
 
 
+def inverter_degradation(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.inverter_degradation(_fleet(spark, root).modeled)
+
+
+def outage_runs(spark: SparkSession, root: str) -> DataFrame:
+    return outages.outage_runs(_fleet(spark, root).modeled)
+
+
 # Dashboard figures and drill-downs.
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.plant_kpis(_fleet(spark, root).summary)

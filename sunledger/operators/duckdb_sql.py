@@ -480,6 +480,31 @@ FROM readings WHERE status = 'down' GROUP BY 1, 2, 3 HAVING COUNT(*) >= 4
 """,
 )
 
+INVERTER_DEGRADATION_SQL = _query(
+    "model",
+    """
+SELECT plant_id, inverter_id, COUNT(*) AS n_days, round(AVG(r), 3) + 0 AS mean_ratio,
+       round(regr_slope(r, CAST(day - DATE '1970-01-01' AS DOUBLE)) * 30, 4) + 0 AS ratio_change_per_30_days
+FROM daily_ratio WHERE hours_down < 1 AND r IS NOT NULL
+GROUP BY plant_id, inverter_id HAVING COUNT(*) >= 2
+""",
+)
+OUTAGE_RUNS_SQL = _query(
+    "model",
+    """
+SELECT plant_id, inverter_id, MIN(reading_time) AS run_start, MAX(reading_time) AS run_end,
+       COUNT(*) AS down_readings, COUNT(*) / 4::DOUBLE AS hours, round(SUM(expected_ac) / 4::DOUBLE) + 0 AS lost_kwh
+FROM (
+  SELECT *, SUM(starts) OVER (PARTITION BY plant_id, inverter_id ORDER BY reading_time ROWS UNBOUNDED PRECEDING) AS run
+  FROM (
+    SELECT plant_id, inverter_id, reading_time, expected_ac,
+           CASE WHEN date_diff('second', lag(reading_time) OVER (PARTITION BY plant_id, inverter_id ORDER BY reading_time),
+                               reading_time) = 900 THEN 0 ELSE 1 END AS starts
+    FROM modeled WHERE status = 'down'))
+GROUP BY plant_id, inverter_id, run
+""",
+)
+
 _RAW_COLUMNS = {
     "power_log": [("source_file", "string"), ("line_no", "bigint"), ("DATE_TIME", "string"), ("PLANT_ID", "bigint"),
                   ("SOURCE_KEY", "string"), ("DC_POWER", "double"), ("AC_POWER", "double"), ("DAILY_YIELD", "double"),
@@ -587,4 +612,6 @@ STATEMENTS: dict[str, str] = {
     "stream_outage_alerts": STREAM_OUTAGE_ALERTS_SQL,
     "stream_ingest_generation": CLEAN_GENERATION_SQL,
     "incremental_ingest_upsert": CLEAN_GENERATION_SQL,
+    "inverter_degradation": INVERTER_DEGRADATION_SQL,
+    "outage_runs": OUTAGE_RUNS_SQL,
 }

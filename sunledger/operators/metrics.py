@@ -196,3 +196,33 @@ def daily_availability(readings_df: DataFrame, cfg: FleetConfig = DEFAULT) -> Da
             round_half_up(F.lit(100.0) * (F.lit(1.0) - ratio(F.col("down_readings"), F.col("sunny_readings"))), 1),
         )
     )
+
+
+def inverter_degradation(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Trend of each inverter's daily ratio over the period, outage days left out.
+
+    A least-squares slope of the unrounded daily performance ratio against
+    the day, reported as the change per 30 days, over days without an hour
+    of downtime (outages are losses of their own, not wear). A slowly
+    degrading inverter shows a steady negative trend long before its ratio
+    falls below the flag threshold. Needs at least two such days.
+    """
+    days = unrounded_daily(modeled, cfg).where(
+        (F.col("hours_down") < F.lit(cfg.downtime_hours)) & F.col("ratio").isNotNull()
+    )
+    return (
+        days.groupBy("plant_id", "inverter_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.avg("ratio").alias("__mean"),
+            F.regr_slope(F.col("ratio"), F.unix_date("day").cast("double")).alias("__slope"),
+        )
+        .where(F.col("n_days") >= 2)
+        .select(
+            "plant_id",
+            "inverter_id",
+            "n_days",
+            round_half_up(F.col("__mean"), 3).alias("mean_ratio"),
+            round_half_up(F.col("__slope") * F.lit(30.0), 4).alias("ratio_change_per_30_days"),
+        )
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
+from sunledger.functions.columns import STATUS_DOWN
 from sunledger.operators.quality import down_readings_per_day
 
 
@@ -95,3 +96,31 @@ def shared_data_gaps(
             "n_inverters",
         )
     )
+
+
+def outage_runs(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Each maximal run of consecutive down readings of an inverter.
+
+    Down readings one interval apart belong to one run; a reading that is
+    not down, or a missing reading, ends it. Per run: first and last down
+    reading, number of readings, hours and the expected energy lost in it.
+    Runs are found with a window per inverter, whose rows are bounded by the
+    period's length.
+    """
+    down = modeled.where(F.col("status") == F.lit(STATUS_DOWN)).select(
+        "plant_id", "inverter_id", "reading_time", "expected_ac"
+    )
+    per_inverter = Window.partitionBy("plant_id", "inverter_id").orderBy("reading_time")
+    gap = F.timestamp_diff("SECOND", F.lag("reading_time").over(per_inverter), F.col("reading_time"))
+    starts = down.withColumn(
+        "__starts", F.when(gap.isNull() | (gap != F.lit(cfg.interval_seconds)), F.lit(1)).otherwise(F.lit(0))
+    )
+    running = per_inverter.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = starts.withColumn("__run", F.sum("__starts").over(running))
+    return runs.groupBy("plant_id", "inverter_id", "__run").agg(
+        F.min("reading_time").alias("run_start"),
+        F.max("reading_time").alias("run_end"),
+        F.count(F.lit(1)).alias("down_readings"),
+        (F.count(F.lit(1)) / F.lit(cfg.readings_per_hour)).alias("hours"),
+        F.round(F.sum("expected_ac") / F.lit(cfg.readings_per_hour)).cast("double").alias("lost_kwh"),
+    ).drop("__run")

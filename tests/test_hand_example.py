@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import logs
-from sunledger.operators import metrics, quality, reports
+from sunledger.operators import metrics, outages, quality, reports
 from sunledger.plans.fleet import Fleet
 
 WEATHER = {  # time -> (irradiation, module temperature)
@@ -115,3 +115,12 @@ def test_loss_attribution_and_kpis(fleet):
 def test_threshold_of_sun_up_is_strict(fleet):
     b_evening = fleet.readings.where((F.col("inverter_id") == "B") & (F.hour("reading_time") == 17)).collect()[0]
     assert b_evening["status"] == "ok"
+
+
+def test_outage_runs(fleet):
+    runs = outages.outage_runs(fleet.modeled).collect()
+    assert len(runs) == 1
+    run = runs[0]
+    assert run["inverter_id"] == "B" and run["down_readings"] == 4 and run["hours"] == 1.0
+    assert (run["run_start"].hour, run["run_start"].minute, run["run_end"].minute) == (10, 0, 45)
+    assert run["lost_kwh"] == 800

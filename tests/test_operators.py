@@ -248,3 +248,18 @@ def test_weather_rows_keep_nulls_and_negatives(spark):
     fleet = Fleet(type(fleet.logs)(fleet.logs.power_log, fleet.logs.power_log_alt, weather))
     row = fleet.weather.collect()[0]
     assert row["ambient_temp"] is None and row["module_temp"] is None and row["irradiation"] == -0.001
+
+
+def test_degradation_trend(spark):
+    # Made-up daily readings: inverter D loses 0.3 % of ratio a day, H holds steady;
+    # D's outage day is left out of its trend.
+    rows = []
+    for d in range(10):
+        t = dt.datetime(2024, 1, 1 + d, 12)
+        rows.append((t, 1, "H", 90.0, 25.0, 0.8, "ok", 100.0))
+        rows.append((t, 1, "D", 100.0 * (0.95 - 0.003 * d), 25.0, 0.8, "ok", 100.0))
+    for q in range(4):
+        rows.append((dt.datetime(2024, 1, 11, 10, 15 * q), 1, "D", 0.0, 25.0, 0.8, "down", 100.0))
+    trend = {r["inverter_id"]: r for r in metrics.inverter_degradation(_modeled(spark, rows)).collect()}
+    assert trend["D"]["n_days"] == 10 and trend["D"]["ratio_change_per_30_days"] == pytest.approx(-0.09)
+    assert trend["H"]["ratio_change_per_30_days"] == 0.0 and trend["H"]["mean_ratio"] == 0.9
