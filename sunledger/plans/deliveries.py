@@ -112,7 +112,9 @@ class DeliveryStore:
         done = commits.select("batch", "attempt").distinct()
         if self._pending is not None:
             done = done.unionByName(self.spark.createDataFrame([self._pending], "batch bigint, attempt string"))
-        return stored.join(F.broadcast(done), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+        # The commit log grows with every batch, so the join strategy is left to
+        # adaptive execution, which broadcasts it only while it is small.
+        return stored.join(done, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
 
     # Stored relations.
     def stored_generation_rows(self, days: list | None = None) -> DataFrame:

@@ -135,3 +135,13 @@ def test_generation_is_shuffled_once_on_its_way_to_readings(spark):
     # one for weather; the dedupe and the join reuse that partitioning.
     assert len(re.findall(r"Exchange hashpartitioning\(plant_id#\d+L?, reading_time#\d+", plan)) == 2
     assert not re.search(r"Exchange hashpartitioning\(reading_time#\d+, inverter_id", plan)
+
+
+def test_readings_are_never_shuffled_by_plant_alone(spark):
+    # Per-plant tables are joined by broadcast; a shuffle by plant would put
+    # the largest plant's readings in one task.
+    fleet = Fleet.from_folder(spark, data_dir("sf0.01"))
+    for df in (fleet.summary, fleet.daily, fleet.modeled):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"SortMergeJoin \[plant_id#\d+L?\], \[plant_id#\d+L?\]", plan)
+        assert not re.search(r"SortMergeJoin \[inverter_id#\d+\], \[inverter_id#\d+\]", plan)
