@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.plans.deliveries import DeliveryStore
 from sunledger.session import shared_dir
+from sunledger.streaming.logstream import STREAM_LAYOUT
 from sunledger.sources.logs import RawLogs, load_raw_logs, read_generation, read_weather
 
 
@@ -58,7 +59,7 @@ def apply_deliveries(
 
 def default_delivery_root(spark: SparkSession, root: str) -> str:
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sunledger_deliveries/{digest}"
+    return f"{shared_dir(spark)}/sunledger_deliveries/{STREAM_LAYOUT}/{digest}"
 
 
 def incremental_ingest_upsert(

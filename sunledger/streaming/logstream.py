@@ -34,10 +34,15 @@ _GENERATION = "generation"
 _WEATHER = "weather"
 
 
+# Version of the stream folders' layout; a new layout starts new folders
+# instead of resuming state written in an older one.
+STREAM_LAYOUT = "v2"
+
+
 def stream_root(spark: SparkSession, job: str, root: str) -> str:
     """Stable folder of one streaming job over one input, in the shared folder."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sunledger_streams/{job}/{digest}"
+    return f"{shared_dir(spark)}/sunledger_streams/{STREAM_LAYOUT}/{job}/{digest}"
 
 
 def _file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -49,3 +49,25 @@ def test_query_matches_statement(spark, name):
     folder = data_dir("sf0.001")
     problems = compare(JOBS[name](spark, folder), STATEMENTS[name], folder, ordered=name in ORDERED)
     assert not problems, problems
+
+
+# The odd copy holds NULLs, repeated lines and repeated keys.
+ODD_CHECKED = [
+    "clean_generation",
+    "clean_weather",
+    "dc_scale_report",
+    "readings",
+    "plant_capacity",
+    "daily_performance",
+    "inverter_summary",
+    "null_counts",
+    "dedupe_summary",
+    "check_constraints",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_query_matches_statement_on_odd_rows(spark, name):
+    folder = data_dir("odd")
+    problems = compare(JOBS[name](spark, folder), STATEMENTS[name], folder, ordered=name in ORDERED)
+    assert not problems, problems
