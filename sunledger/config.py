@@ -49,3 +49,6 @@ class FleetConfig:
 
 
 DEFAULT = FleetConfig()
+
+# The plant the dashboard and its drill-downs open on when none is chosen.
+DEFAULT_PLANT = 4100001

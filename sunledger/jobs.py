@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.config import DEFAULT_PLANT
 from sunledger.operators import cleaning, metrics, model, outages, profile, quality, reports
 from sunledger.operators.readings import daylight_sample as _daylight_sample
 from sunledger.plans.fleet import Fleet
 
-# The plant the dashboard drill-downs open on by default.
-DEFAULT_PLANT = 4100001
-
-
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     return Fleet.from_folder(spark, root)
 

@@ -99,15 +99,13 @@ def parse_reading_times(*logs: DataFrame) -> DataFrame:
     return texts.distinct().select("date_time", parse_reading_time(F.col("date_time")).alias("reading_time"))
 
 
-def normalize_generation(fixed_gen: DataFrame, *, keep_plant: bool = False) -> DataFrame:
+def normalize_generation(fixed_gen: DataFrame) -> DataFrame:
     """Repaired lines in the generation schema, file position kept for dedupe."""
-    plant = [F.col("PLANT_ID").alias("plant_id")] if keep_plant else []
     return fixed_gen.select(
         "source_file",
         "line_no",
         parse_reading_time(F.col("DATE_TIME")).alias("reading_time"),
         F.col("SOURCE_KEY").alias("inverter_id"),
-        *plant,
         F.col("DC_POWER").alias("dc_power"),
         F.col("AC_POWER").alias("ac_power"),
         F.col("DAILY_YIELD").alias("daily_yield"),

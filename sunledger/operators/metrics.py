@@ -20,38 +20,6 @@ from pyspark.sql import functions as F
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import STATUS_DOWN, energy_kwh, ratio, round_half_up
 
-DAILY_COLUMNS = (
-    "day",
-    "plant_id",
-    "inverter_id",
-    "actual_kwh",
-    "expected_kwh",
-    "hours_down",
-    "performance_ratio",
-    "plant_avg_ratio",
-)
-FLAGGED_COLUMNS = (
-    "day",
-    "plant_id",
-    "inverter_id",
-    "performance_ratio",
-    "plant_avg_ratio",
-    "hours_down",
-    "lost_kwh",
-    "reason",
-)
-SUMMARY_COLUMNS = (
-    "plant_id",
-    "inverter_id",
-    "actual_kwh",
-    "expected_kwh",
-    "performance_ratio",
-    "lost_kwh",
-    "lost_to_downtime_kwh",
-    "availability_pct",
-)
-
-
 def _is_down() -> F.Column:
     return F.col("status") == F.lit(STATUS_DOWN)
 
@@ -109,7 +77,7 @@ def flagged_days(daily: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _energy_measures(cfg: FleetConfig) -> list[F.Column]:
+def _energy_measures() -> list[F.Column]:
     return [F.sum("ac_power").alias("__ac"), F.sum("expected_ac").alias("__exp")]
 
 
@@ -123,14 +91,14 @@ def _energy_columns(cfg: FleetConfig) -> list[F.Column]:
 
 def plant_performance(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Per plant over the whole period: actual and expected energy and their ratio."""
-    return modeled.groupBy("plant_id").agg(*_energy_measures(cfg)).select("plant_id", *_energy_columns(cfg))
+    return modeled.groupBy("plant_id").agg(*_energy_measures()).select("plant_id", *_energy_columns(cfg))
 
 
 def inverter_performance(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """The same three measures per inverter."""
     return (
         modeled.groupBy("plant_id", "inverter_id")
-        .agg(*_energy_measures(cfg))
+        .agg(*_energy_measures())
         .select("plant_id", "inverter_id", *_energy_columns(cfg))
     )
 
@@ -144,7 +112,7 @@ def inverter_summary(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFram
     return (
         modeled.groupBy("plant_id", "inverter_id")
         .agg(
-            *_energy_measures(cfg),
+            *_energy_measures(),
             F.sum(F.col("expected_ac") - F.col("ac_power")).alias("__lost"),
             F.sum(F.when(_is_down(), F.col("expected_ac")).otherwise(F.lit(0.0))).alias("__down_exp"),
             F.count_if(_is_down()).alias("__down"),

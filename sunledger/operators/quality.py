@@ -140,13 +140,6 @@ def check_constraints(plants: DataFrame, inverters: DataFrame, generation: DataF
     return out
 
 
-def blocking_violations(constraints: DataFrame) -> DataFrame:
-    """Rules that must stop a load: key and required-column violations."""
-    return constraints.where(
-        (F.col("violations") > 0) & (F.col("rule").startswith("pk") | F.col("rule").startswith("not_null"))
-    )
-
-
 def down_readings_per_day(readings_df: DataFrame) -> DataFrame:
     """Per plant day: the most inverters down at one reading time."""
     concurrent = (

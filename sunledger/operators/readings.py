@@ -18,19 +18,6 @@ from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import reading_status
 from sunledger.operators.cleaning import first_in_file_order
 
-READINGS_COLUMNS = (
-    "reading_time",
-    "plant_id",
-    "inverter_id",
-    "dc_power",
-    "ac_power",
-    "daily_yield",
-    "ambient_temp",
-    "module_temp",
-    "irradiation",
-    "status",
-)
-
 
 def generation_by_plant(generation_lines: DataFrame, inverters: DataFrame) -> DataFrame:
     """Clean generation rows tagged with their plant, partitioned for the weather join.

@@ -11,9 +11,6 @@ from sunledger.config import DEFAULT, FleetConfig
 from sunledger.operators import metrics, quality, reports
 from sunledger.plans.fleet import Fleet
 
-CHECK_COLUMNS = ("check", "plant_id", "inverter_id", "status", "value")
-
-
 def _check(df: DataFrame, name: str, value: str, inverter: bool = False, status: bool = False) -> DataFrame:
     return df.select(
         F.lit(name).alias("check"),

@@ -15,12 +15,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.config import DEFAULT, FleetConfig
+from sunledger.config import DEFAULT, DEFAULT_PLANT, FleetConfig
 from sunledger.operators import reports
 from sunledger.plans.fleet import Fleet
 
-DEFAULT_PLANT = 4100001
-
 LIST_PLANTS_SQL = "SELECT plant_id FROM plants ORDER BY plant_id"
 DAILY_ENERGY_SQL = """
 SELECT plant_id, day, SUM(actual_kwh) AS actual_kwh, SUM(expected_kwh) AS expected_kwh

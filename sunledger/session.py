@@ -9,7 +9,6 @@ its own.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +49,3 @@ def shared_dir(spark: SparkSession) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
     return context.getCheckpointDir().rstrip("/")
 
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder for one run's output."""
-    return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

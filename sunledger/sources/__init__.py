@@ -4,8 +4,6 @@ from sunledger.sources.logs import (
     RAW_TABLES,
     RawLogs,
     load_raw_logs,
-    raw_generation,
-    raw_weather,
     read_generation,
     read_log_csv,
     read_weather,
@@ -15,8 +13,6 @@ __all__ = [
     "RAW_TABLES",
     "RawLogs",
     "load_raw_logs",
-    "raw_generation",
-    "raw_weather",
     "read_generation",
     "read_log_csv",
     "read_weather",

@@ -111,14 +111,6 @@ def read_weather(weather_log: DataFrame) -> DataFrame:
     )
 
 
-def raw_generation(logs: RawLogs) -> DataFrame:
-    return read_generation(logs.power_log, logs.power_log_alt)
-
-
-def raw_weather(logs: RawLogs) -> DataFrame:
-    return read_weather(logs.weather_log)
-
-
 # Lines per split must stay below 2**24 for the CSV position to order lines.
 _SPLIT_ROW_BITS = 24
 
