@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.operators.lookup import BROADCAST_ROW_LIMIT, lookup_table
+
 _VALUE = "__value"
 
 
@@ -42,6 +44,7 @@ def exact_quantile(
     out: str = "quantile",
     accuracy: int = 100_000,
     keep_empty: bool = False,
+    max_groups: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per group of ``group``, the exact interpolated ``q`` quantile of ``value``.
 
@@ -50,6 +53,10 @@ def exact_quantile(
     a separate pass to list the groups. Returns the group columns, ``n``
     (values counted) and ``out``. Should the sketch ever miss the bracket,
     the job fails instead of returning a wrong value.
+
+    The per-group bracket table is materialized and broadcast back to the
+    values while it has at most ``max_groups`` rows (one per plant for the
+    fleet's quantiles), so values are never shuffled by group.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("quantile must be within [0, 1]")
@@ -81,6 +88,7 @@ def exact_quantile(
         .withColumn("__k_lo", F.floor("__pos"))
         .withColumn("__k_hi", F.ceil("__pos"))
     )
+    stats = lookup_table(stats, max_groups)
 
     # One pass: values below the bracket collapse to one count per group,
     # values inside it to one count per distinct value, values above drop.

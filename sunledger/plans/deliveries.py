@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import parse_reading_time, ratio
 from sunledger.operators.cleaning import first_in_file_order, normalize_weather
+from sunledger.operators.lookup import lookup_table
 from sunledger.operators.quantiles import exact_quantile
 
 _COMMIT_SCHEMA = StructType(
@@ -130,7 +131,9 @@ class DeliveryStore:
         medians = exact_quantile(
             self.stored_ratios(), ["plant_id"], "ratio", 0.5, out="median_ratio", accuracy=self.cfg.quantile_accuracy
         )
-        return medians.select("plant_id", (F.col("median_ratio") < F.lit(self.cfg.dc_ratio_floor)).alias("rescaled"))
+        return lookup_table(
+            medians.select("plant_id", (F.col("median_ratio") < F.lit(self.cfg.dc_ratio_floor)).alias("rescaled"))
+        )
 
     def generation(self) -> DataFrame:
         """The stored generation table with DC repaired by the current decision."""

@@ -12,36 +12,14 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.operators import cleaning, metrics, model, readings
+from sunledger.operators.lookup import lookup_table
 from sunledger.plans.store import TableStore
-from sunledger.session import shared_dir
 from sunledger.sources.logs import RawLogs, load_raw_logs, read_generation, read_weather
 
 
-# Row limit under which a materialized lookup table is broadcast to every
-# task. One row per plant or per inverter stays far below it for any fleet;
-# above it the join falls back to a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def _lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a small lookup table, cut its lineage and broadcast it if small.
-
-    The DC repair decision and the plant capacity (one row per plant) and the
-    inverter dimension (one row per inverter) are joined to every reading.
-    Checkpointing them once to the shared folder (reliably, so a lost
-    executor does not lose them) keeps every downstream plan small, and their
-    counted size decides the join: a broadcast below ``max_rows``, so the
-    readings are never shuffled by plant, and a shuffle join beyond it.
-    """
-    shared_dir(df.sparkSession)
-    table = df.checkpoint(eager=True)
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 @dataclass
 class Fleet:
     logs: RawLogs | None
@@ -68,7 +46,7 @@ class Fleet:
 
     @cached_property
     def dc_scale_report(self) -> DataFrame:
-        return _lookup_table(cleaning.dc_scale_report(self.raw_generation, self.cfg))
+        return lookup_table(cleaning.dc_scale_report(self.raw_generation, self.cfg))
 
     @cached_property
     def fixed_generation(self) -> DataFrame:
@@ -89,7 +67,7 @@ class Fleet:
 
     @cached_property
     def inverters(self) -> DataFrame:
-        return _lookup_table(cleaning.build_inverters(self.raw_generation))
+        return lookup_table(cleaning.build_inverters(self.raw_generation))
 
     @cached_property
     def generation(self) -> DataFrame:
@@ -120,7 +98,7 @@ class Fleet:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return _lookup_table(model.plant_capacity(self.readings_for_model, self.cfg))
+        return lookup_table(model.plant_capacity(self.readings_for_model, self.cfg))
 
     @cached_property
     def modeled(self) -> DataFrame:
@@ -161,7 +139,7 @@ class StoredFleet(Fleet):
 
     @cached_property
     def inverters(self) -> DataFrame:
-        return self.store.read("inverters")
+        return lookup_table(self.store.read("inverters"))
 
     @cached_property
     def generation(self) -> DataFrame:
