@@ -3,14 +3,15 @@
 Reads both inverter layouts and the weather log by column name, repairs DC
 per plant before deduplication, parses times, keeps the first line per key
 and stores plants, inverters, generation and weather together. The schema's
-rules are checked before anything is written: key or required-column
-violations stop the load and leave the stored tables as they were; orphan
-references are only reported.
+rules are checked on the written tables before they become current: key or
+required-column violations stop the load and leave the current tables as
+they were; orphan references are only reported.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,12 @@ class LoadRejected(RuntimeError):
     """The load broke a key or required-column rule; nothing was stored."""
 
 
-def validate(fleet: Fleet) -> DataFrame:
-    """Check the schema's rules on the cleaned tables; raise on blocking violations.
+def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Check the schema's rules on the four base tables; raise on blocking violations.
 
     Returns the full twelve-rule report so callers can show orphans.
     """
-    report = quality.check_constraints(fleet.plants, fleet.inverters, fleet.generation, fleet.weather)
+    report = quality.check_constraints(*(tables[name] for name in BASE_TABLES))
     rules = report.collect()  # twelve rows, one per rule
     blocking = [r for r in rules if r["violations"] > 0 and (r["rule"] == "pk" or r["rule"].startswith("not_null"))]
     if blocking:
@@ -48,9 +49,14 @@ def validate(fleet: Fleet) -> DataFrame:
 
 
 def load_tables(fleet: Fleet, store: TableStore) -> DataFrame:
-    """Validate, then replace the four base tables; returns the load report."""
-    validate(fleet)
-    store.replace(
+    """Write, validate, then make the four base tables current; returns the load report.
+
+    The cleaned tables are computed once: they are written as a staged
+    version, the rules are checked on the written copies, and only a clean
+    load is committed. A rejected load leaves its staged files unread and
+    the current tables as they were.
+    """
+    version = store.stage(
         {
             "plants": fleet.plants,
             "inverters": fleet.inverters,
@@ -58,6 +64,9 @@ def load_tables(fleet: Fleet, store: TableStore) -> DataFrame:
             "weather": fleet.weather,
         }
     )
+    staged = {name: store.read_staged(name, version) for name in BASE_TABLES}
+    validate(staged)
+    store.commit(BASE_TABLES, version)
     stored = {name: store.read(name) for name in BASE_TABLES}
     sample = daylight_sample(readings(stored["generation"], stored["inverters"], stored["weather"]))
     sample.show(truncate=False)

@@ -4,14 +4,15 @@ Replacing tables writes each new table to a fresh version folder and then
 appends one commit record naming them all, so a reader sees either every
 old table or every new one, never a half-written mix, and a job that dies
 mid-write leaves the current tables untouched. Earlier versions stay where
-they are; nothing is deleted.
+they are; nothing is deleted. ``stage`` and ``commit`` split the two steps
+for a caller that checks the written tables before making them current.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,30 @@ class TableStore:
     def _path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> str:
-        """Store new versions of ``tables`` and make them current together."""
+    def stage(self, tables: Mapping[str, DataFrame]) -> str:
+        """Write new versions of ``tables`` without making them current; returns the version.
+
+        Readers keep seeing the current tables until ``commit``; a staged
+        version that is never committed is never read.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.parquet(self._path(name, version))
+        return version
+
+    def read_staged(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, version))
+
+    def commit(self, names: Iterable[str], version: str) -> None:
+        """Make the staged ``version`` of every table in ``names`` current, together."""
         stamp = time.time_ns()
-        record = self.spark.createDataFrame([(name, version, stamp) for name in tables], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(name, version, stamp) for name in names], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> str:
+        """Store new versions of ``tables`` and make them current together."""
+        version = self.stage(tables)
+        self.commit(tables, version)
         return version
 
     def current_version(self, name: str) -> str | None:
