@@ -53,6 +53,16 @@ def test_ingest_rejects_key_violations_and_stores_nothing(spark):
     assert not store.has("generation")
 
 
+def test_staged_tables_stay_hidden_until_committed(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace({"numbers": spark.range(3)})
+    version = store.stage({"numbers": spark.range(5)})
+    assert store.read("numbers").count() == 3
+    assert store.read_staged("numbers", version).count() == 5
+    store.commit(["numbers"], version)
+    assert store.read("numbers").count() == 5
+
+
 def test_incremental_file_by_file_equals_batch_clean(spark):
     folder = data_dir("sf0.001")
     store_root = tempfile.mkdtemp(prefix="deliveries-")
