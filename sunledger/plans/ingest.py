@@ -53,8 +53,8 @@ def load_tables(fleet: Fleet, store: TableStore) -> DataFrame:
 
     The cleaned tables are computed once: they are written as a staged
     version, the rules are checked on the written copies, and only a clean
-    load is committed. A rejected load leaves its staged files unread and
-    the current tables as they were.
+    load is committed. A rejected load removes the staged folders it wrote
+    and leaves the current tables as they were.
     """
     version = store.stage(
         {
@@ -65,7 +65,11 @@ def load_tables(fleet: Fleet, store: TableStore) -> DataFrame:
         }
     )
     staged = {name: store.read_staged(name, version) for name in BASE_TABLES}
-    validate(staged)
+    try:
+        validate(staged)
+    except LoadRejected:
+        store.discard(BASE_TABLES, version)
+        raise
     store.commit(BASE_TABLES, version)
     stored = {name: store.read(name) for name in BASE_TABLES}
     sample = daylight_sample(readings(stored["generation"], stored["inverters"], stored["weather"]))

@@ -4,8 +4,9 @@ Replacing tables writes each new table to a fresh version folder and then
 appends one commit record naming them all, so a reader sees either every
 old table or every new one, never a half-written mix, and a job that dies
 mid-write leaves the current tables untouched. Earlier versions stay where
-they are; nothing is deleted. ``stage`` and ``commit`` split the two steps
-for a caller that checks the written tables before making them current.
+they are. ``stage`` and ``commit`` split the two steps for a caller that
+checks the written tables before making them current; the only thing ever
+removed is a staged version that its own run rejected (``discard``).
 """
 
 from __future__ import annotations
@@ -57,6 +58,14 @@ class TableStore:
     def read_staged(self, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name, version))
 
+    def discard(self, names: Iterable[str], version: str) -> None:
+        """Remove the folders of a staged ``version`` this run wrote and will not commit."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self._path(name, version))
+            path.getFileSystem(conf).delete(path, True)
+
     def commit(self, names: Iterable[str], version: str) -> None:
         """Make the staged ``version`` of every table in ``names`` current, together."""
         stamp = time.time_ns()
