@@ -1,45 +1,27 @@
-"""Token ids of whole texts, encoding each distinct space-separated word once."""
+"""Byte-level BPE with a public vocabulary, given as a file of ranks."""
 
 from __future__ import annotations
 
-import os
-import re
+import base64
+from typing import TYPE_CHECKING
 
-import numpy as np
+if TYPE_CHECKING:
+    import tiktoken
 
-# A space after other white space joins it unless a word follows, so such texts are not cut there.
-_UNSAFE = re.compile(r"\s (?:\s|\Z)")
+# What the vocabulary's tokenizer takes as one piece; merges never cross pieces.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class WordIds:
-    """Encodes texts with a tokenizers file whose pattern starts a new piece at a space before a word.
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and their rank, which is also their id."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    Returns little-endian unsigned 32-bit ids as bytes. Most words recur, so
-    their ids are kept, up to `keep` words.
-    """
 
-    def __init__(self, path: str, keep: int = 300_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """Encoder for the ranks at `path`; the end-of-text mark has the id after the last rank."""
+    import tiktoken
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._keep = keep
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if _UNSAFE.search(text):
-            return self._encode([text])[0]
-        head, *rest = text.split(" ")
-        known = self._known
-        new = [w for w in dict.fromkeys(rest) if w not in known]
-        if new:
-            if len(known) + len(new) > self._keep:
-                known.clear()
-                new = list(dict.fromkeys(rest))
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        return (self._encode([head])[0] if head else b"") + b"".join(map(known.__getitem__, rest))
+    ranks = read_ranks(path)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})

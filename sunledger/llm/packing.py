@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.encoding import WordIds
+from sunledger.llm.encoding import load_encoding
 from sunledger.session import shared_dir
 
 SEQUENCE_TOKENS = 1024
@@ -29,15 +29,15 @@ GROUP_DOCUMENTS = 20_000
 _PIECE = "start bigint, length bigint, ids_crc32 bigint"
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int) -> Iterator[pa.RecordBatch]:
-    encode = WordIds(tokenizer)
-    end = np.uint32(END_ID).tobytes()
+def _pieces(batches: Iterator[pa.RecordBatch], ranks: str, length: int) -> Iterator[pa.RecordBatch]:
+    encoding = load_encoding(ranks)
+    end = np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         rows: list[list[int]] = [[], [], [], [], []]
         ids = batch.column("doc_id")
         at = []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            tokens = encode(text or "") + end
+            tokens = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
             n = len(tokens) // 4
             for start in range(0, n, length):
                 piece = tokens[4 * start : 4 * (start + length)]
@@ -97,13 +97,14 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, length: int = SEQUENCE_TOKENS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """One row per piece of a document and its place in a sequence.
 
     doc_id; start, length: the piece's ids within the document; ids_crc32: of
     those ids as little-endian unsigned 32-bit numbers; doc_tokens: ids of the
     document with the end id; sequence_id; offset: the piece's place there,
-    without gaps from 0. tokenizer: path of a tokenizers JSON file.
+    without gaps from 0. ranks: path of the
+    vocabulary's rank file, the same on every executor.
 
     NULL and empty texts are a single end id, repeated rows are packed each
     for itself, and an empty table gives no pieces.
@@ -111,7 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, group_d
     shared_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, {_PIECE}, doc_tokens bigint"
-    pieces = docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, tokenizer, length), schema).checkpoint()
+    pieces = docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, ranks, length), schema).checkpoint()
     groups = max(1, round(pieces.count() / group_documents))
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
@@ -123,6 +124,6 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, group_d
     return pieces.withColumn("pack_group", spread).groupBy("pack_group").applyInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def default_tokenizer() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_ranks() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

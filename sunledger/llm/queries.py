@@ -30,7 +30,7 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of 1024-token sequences."""
-    return packing.pack(_table(spark, folder, "documents"), packing.default_tokenizer())
+    return packing.pack(_table(spark, folder, "documents"), packing.default_ranks())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
