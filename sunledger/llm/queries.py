@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import fingerprints, packing, quality_classifier, sharding
+from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, packing, quality_classifier, quality_rules, sharding
 
 GOOD = 0.3
 
@@ -49,3 +49,39 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents and the text they decode to, as digests."""
+    ranks = packing.default_ranks()
+    ids = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.decode(ids, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, by models that never saw fold 1."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score(docs, language_model.train(docs.where(_fold() != 1)))
+    return scored.select("doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdict of the quality rules for every document."""
+    return quality_rules.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of near duplicates of every document."""
+    return chosen_path.join(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines cut that match an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
