@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, packing, quality_classifier, quality_rules, sharding
+from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, packing, quality_classifier, quality_rules, repeated_passages, sharding
 
 GOOD = 0.3
 
@@ -85,3 +85,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lines cut that match an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are cut."""
+    return repeated_passages.summarise(_table(spark, folder, "documents"))

@@ -19,9 +19,9 @@ BLOCK_BYTES = 1 << 21
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
-_LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FOLDED = _LETTERS.copy()
-_FOLDED[65:91] = _LETTERS[97:123]
+LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLDED = LETTERS.copy()
+_FOLDED[65:91] = LETTERS[97:123]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ class Words:
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) <= n:
@@ -100,10 +100,10 @@ def words(offsets: np.ndarray, data: np.ndarray, fold_case: bool = False) -> Wor
     after[:n] = edge
     after[offsets] = True
     end = np.flatnonzero(letter & after[1:]) + 1
-    up, down = _power_tables(n)
+    up, down = power_tables(n)
     total = np.empty(n + 1, np.uint64)
     total[0] = 0
-    np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * up[:n], out=total[1:])
+    np.cumsum((_FOLDED if fold_case else LETTERS)[data] * up[:n], out=total[1:])
     row = np.searchsorted(offsets, start, side="right") - 1
     return Words(mix((total[end] - total[start]) * down[start]), row, start, end)
 
