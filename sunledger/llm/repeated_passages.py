@@ -1,9 +1,9 @@
 """Removes passages that occur earlier in the corpus, found with suffix arrays.
 
 A byte goes if it lies in a string of 100 bytes that also starts earlier. Two
-such strings have the same least 20-byte hash at the same place, so texts are cut
-into regions around these anchors and only regions that share an anchor can hold
-equal strings. Regions that repeat as a whole are matched by their hash. The
+such strings have the same least 20-byte hash at the same place. With the 40 bytes
+before or after it, whichever the string is sure to hold, it is an anchor. Texts
+are cut into regions around anchors, and only regions that share one can hold equal strings. Regions that repeat as a whole are matched by their hash. The
 others meet in shards, each with a suffix array built by induced sorting; strings
 with a common prefix of 100 bytes are neighbours there.
 """
@@ -33,6 +33,7 @@ BUSY_REGIONS = 5_000
 
 _GRAM = 20
 _SPAN = LENGTH - _GRAM + 1
+_SIDE = (LENGTH - _GRAM) // 2
 
 
 def _regions(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +59,14 @@ def _regions(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndar
     first = np.flatnonzero(new & whole)
     edges = np.append(np.flatnonzero(new | ~whole), len(anchor))
     after = edges[np.searchsorted(edges, first, side="right")]
-    return gram[anchor[first]].view(np.int64), first, after
+    # Strings that start early enough before the least hash hold the bytes before it, the others those after it.
+    least_at = anchor[first]
+    turn = np.clip(least_at - _SIDE + 1, first, after)
+    key_at = np.concatenate([np.maximum(least_at - _SIDE, 0), least_at])
+    first, after = np.concatenate([first, turn]), np.concatenate([turn, after])
+    some = first < after
+    key_at, first, after = key_at[some], first[some], after[some]
+    return mix((total[key_at + _GRAM + _SIDE] - total[key_at]) * down[key_at]).view(np.int64), first, after
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +152,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     wanted = None
     if shared.count() <= BROADCAST_ANCHORS:
-        wanted = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toPandas()["anchor"].to_numpy(np.int64)))
+        wanted = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toArrow()["anchor"].to_numpy()))
     if wanted is not None and not len(wanted.value):
         return docs.select("doc_id", F.lit(0).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("stop")).where("false")
     regions = docs.mapInArrow(lambda batches: _texts(batches, wanted), "anchor bigint, doc_id bigint, start bigint, region binary")
