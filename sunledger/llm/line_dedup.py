@@ -4,8 +4,9 @@ A line is the set of its words. Two lines match at a Jaccard similarity of 0.8
 or more. With the words of every line in one order, rarest first, two matching
 lines share a word among the first few of each (prefix filter); lengths, the
 places of that word and a 64-bit map of the words rule out nearly all other
-pairs. The few lines left are compared word by word. Both joins ask only whether
-a match exists, so a group of similar lines is never spelled out in pairs.
+pairs. The lines left are compared word by word, first with the earliest line
+that has a prefix word of theirs: this settles groups of similar lines without
+spelling out their pairs. Only the rest meet all their candidates.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from sunledger.session import shared_dir
 
 SIMILARITY = 0.8
 RARITY_CLASSES = 1 << 16
-# Lines to compare are looked up by a broadcast of their keys up to this number, else by a shuffle.
-BROADCAST_KEYS = 5_000_000
+# Keys of lines to compare, and changed documents, are broadcast up to these numbers, and joined by a shuffle beyond.
+BROADCAST_KEYS = 2_000_000
+BROADCAST_DOCUMENTS = 500_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _KEPT_BITS = 47
@@ -54,17 +56,40 @@ def _prefix_length(n: Column) -> Column:
     return n - F.ceil(n * SIMILARITY - 1e-9).cast("int") + 1
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Length, position and word-map filters for two lines that share the word at `place` (from 1)."""
-    size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+def _may_match() -> Column:
+    """Length, position and word-map filters for lines a and b that share the word at `place` (from 1)."""
+    size_a, size_b = F.col("a.n"), F.col("b.n")
     both = size_a + size_b
     return (
         (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9)
-        & (1 + F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place")) >= both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-        & (F.bit_count(F.col(f"{a}.map").bitwiseXOR(F.col(f"{b}.map"))) <= both * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+        & (1 + F.least(size_a - F.col("a.place"), size_b - F.col("b.place")) >= both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+        & (F.bit_count(F.col("a.map").bitwiseXOR(F.col("b.map"))) <= both * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
     )
 
 
+def _prefix_words(lines: DataFrame, *columns: str) -> DataFrame:
+    """A row for each prefix word of lines (tokens and columns), with its place, the line's size n and word map."""
+    tokens = F.col("tokens")
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(63).cast("int"))
+    narrow = lines.select(
+        *columns, F.size(tokens).alias("n"), F.slice(tokens, F.lit(1), _prefix_length(F.size(tokens))).alias("prefix"),
+        F.aggregate(tokens, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseOR(bit(t))).alias("map"),
+    )
+    if "first" not in columns:
+        narrow = narrow.dropDuplicates(["line_key"])
+    return narrow.select(*columns, "n", "map", F.posexplode("prefix").alias("place", "word")).withColumn("place", F.col("place") + 1)
+
+
+def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Keys `later` of pairs (later, earlier) whose lines match, by all their words."""
+    sides = pairs.distinct()
+    for name in ("later", "earlier"):
+        sides = sides.join(whole.select(F.col("line_key").alias(name), F.col("tokens").alias(f"{name}_tokens")), name)
+    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+    total = F.size("later_tokens") + F.size("earlier_tokens") - common
+    return sides.where(common >= SIMILARITY * total - 1e-9).select(F.col("later").alias("line_key")).distinct()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line that matches an earlier one.
 
@@ -79,30 +104,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = lines.select("doc_id", "line_no", "line_key").checkpoint()
     firsts = placed.groupBy("line_key").agg(F.min(at).alias("first"))
 
-    # One row per distinct line, then one for each word of its prefix.
-    tokens = F.col("tokens")
-    described = lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens")).select(
-        "line_key", F.size(tokens).alias("n"), F.slice(tokens, F.lit(1), _prefix_length(F.size(tokens))).alias("prefix"),
-        F.aggregate(tokens, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(63).cast("int")))).alias("map"),
-    ).dropDuplicates(["line_key"])
-    words = described.select("line_key", "n", "map", F.posexplode("prefix").alias("place", "word")).withColumn("place", F.col("place") + 1)
+    words = _prefix_words(lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens")), "line_key")
     a, b = words.alias("a"), words.alias("b")
     shared = (F.col("a.word") == F.col("b.word")) & (F.col("a.line_key") != F.col("b.line_key"))
-    likely = a.join(b, shared & _may_match("a", "b"), "left_semi").select("line_key").distinct().checkpoint()
+    likely = a.join(b, shared & _may_match(), "left_semi").select("line_key").distinct().checkpoint()
 
     keys = F.broadcast(likely) if likely.count() <= BROADCAST_KEYS else likely
     texts = lines.join(keys, "line_key", "left_semi").groupBy("line_key").agg(F.min(at).alias("first"), F.min("line").alias("line"))
     whole = texts.select("line_key", "first", _tokens(F.col("line"), rarity).alias("tokens")).checkpoint()
-    indexed = whole.withColumn("word", F.explode(F.slice("tokens", F.lit(1), _prefix_length(F.size("tokens")))))
-    later, earlier = indexed.alias("a"), indexed.alias("b")
-    common = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
-    match = (
-        (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first"))
-        & (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9)
-        & (common >= SIMILARITY * (size_a + size_b - common) - 1e-9)
-    )
-    matched = later.join(earlier, match, "left_semi").select("line_key").distinct().withColumn("matched", F.lit(True))
+    indexed = _prefix_words(whole, "line_key", "first")
+    pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
+    leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
+    earlier = F.col("b.first") < F.col("a.first")
+    led = _verified(indexed.alias("a").join(leaders.select("word", "b.*").alias("b"), "word").where(earlier & _may_match()).select(*pair), whole).checkpoint()
+    rest = indexed.join(led, "line_key", "left_anti").alias("a").join(indexed.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _may_match())
+    matched = led.union(_verified(rest.select(*pair), whole)).withColumn("matched", F.lit(True))
     verdicts = firsts.join(matched, "line_key", "left")
     return placed.join(verdicts, "line_key").where(F.col("matched") | (F.col("first") < at)).select("doc_id", "line_no")
 
@@ -113,7 +129,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Every row stays, with an empty text if all its lines go. A NULL text stays
     NULL; of rows with the same id, all lose the lines found under it.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines")).checkpoint()
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_DOCUMENTS else gone
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
     joined = docs.join(gone, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
