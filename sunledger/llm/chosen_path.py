@@ -99,6 +99,7 @@ def _trees(similar: np.ndarray) -> list[tuple[int, int]]:
 
 def _bucket_links(bucket: pa.Table) -> pa.Table:
     """Links between the likely similar sets of a small bucket; a larger one is held together whole."""
+    bucket = bucket.sort_by("set_id")  # links then lead to the smallest id, the same in every run
     ids = bucket["set_id"].to_numpy()
     if len(ids) > 4 * BUCKET:
         pairs = [(0, j) for j in range(1, len(ids))]
@@ -111,6 +112,7 @@ def _bucket_links(bucket: pa.Table) -> pa.Table:
 
 def _compare(cell: pa.Table) -> pa.Table:
     """Exact similarity within a cell, or between its two halves: links that join classes, and link counts (b NULL)."""
+    cell = cell.sort_by("set_id")
     side, ids, copies = (cell[c].to_numpy() for c in ("side", "set_id", "copies"))
     hashes, rows = [], []
     for first, offsets, data in text_blocks(cell["text"]):

@@ -151,13 +151,13 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     positions = contexts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     for size in range(1, order + 2):
         suffix = contexts.groupBy(F.col("key").bitwiseAND((1 << 8 * size) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        kept = suffix.where(F.col("n") >= positions * TRIE_SHARE).toPandas().sort_values("key")
-        grams.append(kept["key"].to_numpy(np.int64))
-        counts.append(kept["n"].to_numpy(np.int64))
+        kept = suffix.where(F.col("n") >= positions * TRIE_SHARE).toArrow().sort_by("key")
+        grams.append(kept["key"].to_numpy())
+        counts.append(kept["n"].to_numpy())
     all_words = counted.where("kind = 1").select("key", "n")
     tokens, distinct = all_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = all_words.where(F.col("n") >= tokens * WORD_SHARE).toPandas().sort_values("key")
-    return Model(Trie.build(grams, counts), frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), all_words, tokens, distinct)
+    frequent = all_words.where(F.col("n") >= tokens * WORD_SHARE).toArrow().sort_by("key")
+    return Model(Trie.build(grams, counts), frequent["key"].to_numpy(), frequent["n"].to_numpy(), all_words, tokens, distinct)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
