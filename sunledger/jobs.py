@@ -113,7 +113,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daylight_sample(spark: SparkSession, root: str) -> DataFrame:
-    return _daylight_sample(_fleet(spark, root).readings)
+    return _daylight_sample(_fleet(spark, root).energy_readings)
 
 
 # Readings and quality checks.
@@ -132,11 +132,11 @@ def ac_dc_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daytime_outages(spark: SparkSession, root: str) -> DataFrame:
-    return quality.daytime_outages(_fleet(spark, root).readings)
+    return quality.daytime_outages(_fleet(spark, root).energy_readings)
 
 
 def night_power(spark: SparkSession, root: str) -> DataFrame:
-    return quality.night_power(_fleet(spark, root).readings)
+    return quality.night_power(_fleet(spark, root).energy_readings)
 
 
 def missing_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -145,12 +145,12 @@ def missing_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.status_counts(_fleet(spark, root).readings)
+    return quality.status_counts(_fleet(spark, root).energy_readings)
 
 
 # Model.
 def model_output_unit(spark: SparkSession, root: str) -> DataFrame:
-    return model.model_output_unit(_fleet(spark, root).readings)
+    return model.model_output_unit(_fleet(spark, root).energy_readings)
 
 
 def plant_capacity(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +158,7 @@ def plant_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_plant_capacity(spark: SparkSession, root: str) -> DataFrame:
-    return model.approx_plant_capacity(_fleet(spark, root).readings)
+    return model.approx_plant_capacity(_fleet(spark, root).energy_readings)
 
 
 def expected_power(spark: SparkSession, root: str) -> DataFrame:
@@ -211,12 +211,12 @@ def worst_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_availability(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.daily_availability(_fleet(spark, root).readings)
+    return metrics.daily_availability(_fleet(spark, root).energy_readings)
 
 
 def simultaneous_outage_days(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    return outages.simultaneous_outage_days(fleet.daily, fleet.readings)
+    return outages.simultaneous_outage_days(fleet.daily, fleet.energy_readings)
 
 
 def shared_data_gaps(spark: SparkSession, root: str) -> DataFrame:

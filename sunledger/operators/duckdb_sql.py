@@ -97,78 +97,11 @@ clean_weather AS (
 plants AS (SELECT DISTINCT PLANT_ID AS plant_id FROM raw_generation),
 inverters AS (SELECT DISTINCT SOURCE_KEY AS inverter_id, PLANT_ID AS plant_id FROM raw_generation)"""
 
-READINGS_CTE = """readings AS (
-  SELECT g.reading_time, i.plant_id, g.inverter_id, g.dc_power, g.ac_power, g.daily_yield,
-         w.ambient_temp, w.module_temp, w.irradiation,
-         CASE WHEN w.irradiation > 0.1::DOUBLE AND g.ac_power = 0 THEN 'down'
-              WHEN w.irradiation = 0 AND g.ac_power > 0 THEN 'suspect'
-              ELSE 'ok' END AS status
-  FROM clean_generation g
-  JOIN inverters i ON i.inverter_id = g.inverter_id
-  JOIN clean_weather w ON w.plant_id = i.plant_id AND w.reading_time = g.reading_time
-)"""
-
-MODEL_CTE = f"""implied_capacity AS (
-  SELECT plant_id, ac_power / NULLIF({_UNIT}, 0) AS implied
-  FROM readings WHERE status = 'ok' AND irradiation > 0.6::DOUBLE
-),
-plant_capacity AS (
-  SELECT plant_id, quantile_cont(implied, 0.9) AS capacity_kw
-  FROM implied_capacity WHERE implied IS NOT NULL GROUP BY plant_id
-),
-modeled AS (
-  SELECT r.reading_time, r.plant_id, r.inverter_id, r.ac_power, r.module_temp, r.irradiation, r.status,
-         c.capacity_kw * (r.irradiation * (1 + (-0.004::DOUBLE) * (r.module_temp - 25::DOUBLE))) AS expected_ac
-  FROM readings r LEFT JOIN plant_capacity c ON c.plant_id = r.plant_id
-  WHERE r.irradiation > 0
-)"""
-
-METRICS_CTE = """daily_raw AS (
-  SELECT CAST(reading_time AS DATE) AS day, plant_id, inverter_id,
-         SUM(ac_power) / 4::DOUBLE AS a, SUM(expected_ac) / 4::DOUBLE AS e,
-         COUNT(*) FILTER (WHERE status = 'down') / 4::DOUBLE AS hours_down
-  FROM modeled GROUP BY 1, 2, 3
-),
-daily_ratio AS (SELECT *, a / NULLIF(e, 0) AS r FROM daily_raw),
-daily_performance AS (
-  SELECT day, plant_id, inverter_id, round(a) + 0 AS actual_kwh, round(e) + 0 AS expected_kwh, hours_down,
-         round(r, 3) + 0 AS performance_ratio,
-         round(avg(r) OVER (PARTITION BY day, plant_id), 3) + 0 AS plant_avg_ratio
-  FROM daily_ratio
-),
-flagged_days AS (
-  SELECT day, plant_id, inverter_id, performance_ratio, plant_avg_ratio, hours_down,
-         expected_kwh - actual_kwh AS lost_kwh,
-         CASE WHEN hours_down >= 1 THEN 'downtime' ELSE 'underperforming' END AS reason
-  FROM daily_performance WHERE performance_ratio < 0.75::DOUBLE
-),
-inverter_summary AS (
-  SELECT plant_id, inverter_id,
-         round(SUM(ac_power) / 4::DOUBLE) + 0 AS actual_kwh,
-         round(SUM(expected_ac) / 4::DOUBLE) + 0 AS expected_kwh,
-         round(SUM(ac_power) / NULLIF(SUM(expected_ac), 0), 3) + 0 AS performance_ratio,
-         round(SUM(expected_ac - ac_power) / 4::DOUBLE) + 0 AS lost_kwh,
-         round(SUM(CASE WHEN status = 'down' THEN expected_ac ELSE 0 END) / 4::DOUBLE) + 0 AS lost_to_downtime_kwh,
-         round(100::DOUBLE * (1 - COUNT(*) FILTER (WHERE status = 'down')
-               / NULLIF(COUNT(*) FILTER (WHERE irradiation > 0.1::DOUBLE), 0)::DOUBLE), 1) + 0 AS availability_pct
-  FROM modeled GROUP BY plant_id, inverter_id
-)"""
 
 _CHAINS = {
     "raw": [RAW_GENERATION_CTE, RAW_WEATHER_CTE],
     "fixed": [RAW_GENERATION_CTE, RAW_WEATHER_CTE, DC_SCALE_CTE, FIXED_GENERATION_CTE],
     "clean": [RAW_GENERATION_CTE, RAW_WEATHER_CTE, DC_SCALE_CTE, FIXED_GENERATION_CTE, CLEAN_TABLES_CTE],
-    "readings": [RAW_GENERATION_CTE, RAW_WEATHER_CTE, DC_SCALE_CTE, FIXED_GENERATION_CTE, CLEAN_TABLES_CTE, READINGS_CTE],
-    "model": [
-        RAW_GENERATION_CTE,
-        RAW_WEATHER_CTE,
-        DC_SCALE_CTE,
-        FIXED_GENERATION_CTE,
-        CLEAN_TABLES_CTE,
-        READINGS_CTE,
-        MODEL_CTE,
-        METRICS_CTE,
-    ],
 }
 
 
@@ -210,13 +143,13 @@ CHECK_CONSTRAINTS_SQL = _query(
     "clean",
     """
 SELECT 'plants' AS table_name, 'pk' AS rule,
-       CAST(coalesce((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM plants GROUP BY plant_id HAVING COUNT(*) > 1)), 0) AS BIGINT) AS violations
+       CAST(coalesce((SELECT COUNT(*) FROM (SELECT 1 FROM plants GROUP BY plant_id HAVING COUNT(*) > 1)), 0) AS BIGINT) AS violations
 UNION ALL SELECT 'inverters', 'pk',
-       CAST(coalesce((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM inverters GROUP BY inverter_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
+       CAST(coalesce((SELECT COUNT(*) FROM (SELECT 1 FROM inverters GROUP BY inverter_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
 UNION ALL SELECT 'generation', 'pk',
-       CAST(coalesce((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM clean_generation GROUP BY reading_time, inverter_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
+       CAST(coalesce((SELECT COUNT(*) FROM (SELECT 1 FROM clean_generation GROUP BY reading_time, inverter_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
 UNION ALL SELECT 'weather', 'pk',
-       CAST(coalesce((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM clean_weather GROUP BY reading_time, plant_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
+       CAST(coalesce((SELECT COUNT(*) FROM (SELECT 1 FROM clean_weather GROUP BY reading_time, plant_id HAVING COUNT(*) > 1)), 0) AS BIGINT)
 UNION ALL SELECT 'inverters', 'not_null:plant_id', (SELECT COUNT(*) FROM inverters WHERE plant_id IS NULL)
 UNION ALL SELECT 'generation', 'not_null:reading_time', (SELECT COUNT(*) FROM clean_generation WHERE reading_time IS NULL)
 UNION ALL SELECT 'generation', 'not_null:inverter_id', (SELECT COUNT(*) FROM clean_generation WHERE inverter_id IS NULL)
@@ -252,258 +185,6 @@ SELECT COUNT(DISTINCT SOURCE_KEY) AS n_inverters FROM (
 """
 LIST_PLANTS_SQL = BUILD_PLANTS_SQL
 
-READINGS_SQL = _query("readings", "SELECT * FROM readings")
-COMPLETENESS_SQL = _query(
-    "readings",
-    """
-SELECT i.plant_id, g.inverter_id, COUNT(*) AS actual, CAST(round(MAX(span.slots)) AS BIGINT) AS expected,
-       round(100::DOUBLE * COUNT(*) / MAX(span.slots), 1) + 0 AS pct_complete
-FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id CROSS JOIN span
-GROUP BY i.plant_id, g.inverter_id
-ORDER BY pct_complete ASC NULLS FIRST, g.inverter_id LIMIT 5
-""",
-    extra="""
-span AS (SELECT date_diff('second', MIN(reading_time), MAX(reading_time)) / 900::DOUBLE + 1 AS slots FROM clean_generation)
-"""
-)
-AC_DC_RATIO_SQL = _query(
-    "readings",
-    """
-SELECT i.plant_id, round(AVG(g.ac_power / g.dc_power), 3) + 0 AS avg_ac_dc_ratio
-FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id
-WHERE g.dc_power > 0 AND g.ac_power IS NOT NULL GROUP BY i.plant_id
-""",
-)
-DAYTIME_OUTAGES_SQL = _query(
-    "readings",
-    """
-SELECT plant_id, inverter_id, COUNT(*) AS zero_readings, round(COUNT(*) / 4::DOUBLE, 1) + 0 AS hours_down
-FROM readings WHERE irradiation > 0.1::DOUBLE AND ac_power = 0
-GROUP BY plant_id, inverter_id ORDER BY zero_readings DESC, inverter_id LIMIT 5
-""",
-)
-NIGHT_POWER_SQL = _query(
-    "readings",
-    "SELECT plant_id, COUNT(*) AS night_power_readings FROM readings WHERE irradiation = 0 AND ac_power > 0 GROUP BY plant_id",
-)
-MISSING_WEATHER_SQL = _query(
-    "readings",
-    """
-SELECT i.plant_id, COUNT(*) AS readings_without_weather
-FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id
-WHERE NOT EXISTS (SELECT 1 FROM clean_weather w WHERE w.plant_id = i.plant_id AND w.reading_time = g.reading_time)
-GROUP BY i.plant_id
-""",
-)
-STATUS_COUNTS_SQL = _query("readings", "SELECT plant_id, status, COUNT(*) AS readings FROM readings GROUP BY plant_id, status")
-DAILY_AVAILABILITY_SQL = _query(
-    "readings",
-    """
-SELECT plant_id, CAST(reading_time AS DATE) AS day,
-       COUNT(*) FILTER (WHERE irradiation > 0.1::DOUBLE) AS sunny_readings,
-       COUNT(*) FILTER (WHERE status = 'down') AS down_readings,
-       round(100::DOUBLE * (1 - COUNT(*) FILTER (WHERE status = 'down')
-             / NULLIF(COUNT(*) FILTER (WHERE irradiation > 0.1::DOUBLE), 0)::DOUBLE), 1) + 0 AS availability_pct
-FROM readings GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE irradiation > 0.1::DOUBLE) > 0
-""",
-)
-SHARED_DATA_GAPS_SQL = _query(
-    "readings",
-    """
-SELECT plant_id, lo + to_minutes(CAST(a * 15 AS BIGINT)) AS gap_start, lo + to_minutes(CAST(b * 15 AS BIGINT)) AS gap_end,
-       n / 96::DOUBLE AS gap_days, COUNT(*) AS n_inverters
-FROM gaps CROSS JOIN span GROUP BY plant_id, a, b, n, lo HAVING COUNT(*) >= 2
-""",
-    extra="""
-span AS (SELECT MIN(reading_time) AS lo, MAX(reading_time) AS hi FROM clean_generation),
-grid AS (
-  SELECT k, lo + to_minutes(CAST(k * 15 AS BIGINT)) AS t
-  FROM (SELECT unnest(generate_series(0, CAST(floor(date_diff('second', lo, hi) / 900) AS BIGINT))) AS k, lo FROM span)
-),
-missing AS (
-  SELECT i.plant_id, i.inverter_id, g.k FROM inverters i CROSS JOIN grid g
-  WHERE NOT EXISTS (SELECT 1 FROM clean_generation c WHERE c.inverter_id = i.inverter_id AND c.reading_time = g.t)
-),
-runs AS (
-  SELECT plant_id, inverter_id, k, k - row_number() OVER (PARTITION BY plant_id, inverter_id ORDER BY k) AS grp FROM missing
-),
-gaps AS (
-  SELECT plant_id, inverter_id, MIN(k) AS a, MAX(k) AS b, COUNT(*) AS n FROM runs
-  GROUP BY plant_id, inverter_id, grp HAVING COUNT(*) >= 96
-)
-"""
-)
-
-MODEL_OUTPUT_UNIT_SQL = _query(
-    "readings", f"SELECT reading_time, inverter_id, plant_id, {_UNIT} AS unit_output FROM readings WHERE irradiation > 0"
-)
-PLANT_CAPACITY_SQL = _query("model", "SELECT * FROM plant_capacity")
-EXPECTED_POWER_SQL = _query("model", "SELECT reading_time, inverter_id, expected_ac FROM modeled")
-MODELED_READINGS_SQL = _query("model", "SELECT * FROM modeled")
-PLANT_PERFORMANCE_SQL = _query(
-    "model",
-    """
-SELECT plant_id, round(SUM(ac_power) / 4::DOUBLE) + 0 AS actual_kwh, round(SUM(expected_ac) / 4::DOUBLE) + 0 AS expected_kwh,
-       round(SUM(ac_power) / NULLIF(SUM(expected_ac), 0), 3) + 0 AS performance_ratio
-FROM modeled GROUP BY plant_id
-""",
-)
-LOWEST_INVERTERS_SQL = _query(
-    "model",
-    """
-SELECT plant_id, inverter_id, actual_kwh, expected_kwh, performance_ratio FROM inverter_summary
-ORDER BY performance_ratio ASC NULLS FIRST, inverter_id LIMIT 5
-""",
-)
-DAILY_PERFORMANCE_SQL = _query("model", "SELECT * FROM daily_performance")
-PLANT_DAY_AVERAGE_SQL = _query(
-    "model",
-    "SELECT day, plant_id, round(AVG(r), 3) + 0 AS plant_avg_ratio, COUNT(*) AS n_inverters FROM daily_ratio GROUP BY day, plant_id",
-)
-FLAGGED_DAYS_SQL = _query("model", "SELECT * FROM flagged_days")
-INVERTER_SUMMARY_SQL = _query("model", "SELECT * FROM inverter_summary")
-LOSS_BY_PLANT_SQL = _query(
-    "model",
-    """
-SELECT plant_id, SUM(lost_kwh) AS lost_kwh, SUM(lost_to_downtime_kwh) AS lost_to_downtime_kwh,
-       round(100::DOUBLE * SUM(lost_to_downtime_kwh) / NULLIF(SUM(lost_kwh), 0), 1) + 0 AS pct_from_downtime
-FROM inverter_summary GROUP BY plant_id
-""",
-)
-FLAGGED_BY_REASON_SQL = _query(
-    "model",
-    "SELECT plant_id, reason, COUNT(*) AS flagged_days, SUM(lost_kwh) AS lost_kwh FROM flagged_days GROUP BY plant_id, reason",
-)
-WORST_INVERTERS_SQL = _query(
-    "model", "SELECT * FROM inverter_summary ORDER BY performance_ratio ASC NULLS FIRST, inverter_id LIMIT 10"
-)
-WORST_DAYS_SQL = _query("model", "SELECT * FROM flagged_days ORDER BY lost_kwh DESC NULLS LAST, inverter_id, day LIMIT 10")
-SIMULTANEOUS_OUTAGE_DAYS_SQL = _query(
-    "model",
-    """
-SELECT p.plant_id, p.day, p.n_inverters, p.n_down, coalesce(c.max_concurrent, 0) AS max_concurrent, p.down_hours
-FROM per_day p LEFT JOIN concurrent c ON c.plant_id = p.plant_id AND c.day = p.day
-WHERE p.n_down >= 3
-""",
-    extra="""
-per_day AS (
-  SELECT plant_id, day, COUNT(*) AS n_inverters, COUNT(*) FILTER (WHERE hours_down >= 1) AS n_down,
-         SUM(hours_down) AS down_hours
-  FROM daily_performance GROUP BY plant_id, day
-),
-concurrent AS (
-  SELECT plant_id, CAST(reading_time AS DATE) AS day, MAX(n) AS max_concurrent
-  FROM (SELECT plant_id, reading_time, COUNT(*) AS n FROM readings WHERE status = 'down' GROUP BY plant_id, reading_time)
-  GROUP BY 1, 2
-)
-"""
-)
-PLANT_KPIS_SQL = _query(
-    "model",
-    """
-SELECT plant_id, SUM(actual_kwh) / NULLIF(SUM(expected_kwh), 0) AS performance_ratio, SUM(lost_kwh) AS lost_kwh,
-       SUM(lost_to_downtime_kwh) / NULLIF(SUM(lost_kwh), 0) AS downtime_share, AVG(availability_pct) AS avg_availability_pct
-FROM inverter_summary GROUP BY plant_id
-""",
-)
-DAILY_ENERGY_SQL = _query(
-    "model",
-    "SELECT plant_id, day, SUM(actual_kwh) AS actual_kwh, SUM(expected_kwh) AS expected_kwh FROM daily_performance GROUP BY plant_id, day",
-)
-INVERTER_RANKING_SQL = _query(
-    "model",
-    "SELECT * FROM inverter_summary WHERE plant_id = 4100001 ORDER BY performance_ratio ASC NULLS FIRST, inverter_id",
-)
-PLANT_FLAGS_SQL = _query(
-    "model", "SELECT * FROM flagged_days WHERE plant_id = 4100001 ORDER BY lost_kwh DESC NULLS LAST, inverter_id, day"
-)
-_CHOSEN_INVERTER = "(SELECT MIN(inverter_id) FROM inverters WHERE plant_id = 4100001)"
-INVERTER_DAYS_SQL = _query(
-    "model", f"SELECT day FROM daily_performance WHERE inverter_id = {_CHOSEN_INVERTER} ORDER BY day"
-)
-INVERTER_DAY_DETAIL_SQL = _query(
-    "model",
-    f"""
-SELECT reading_time, ac_power AS actual_kw, expected_ac AS expected_kw FROM modeled
-WHERE inverter_id = {_CHOSEN_INVERTER}
-  AND CAST(reading_time AS DATE) = (SELECT MIN(day) FROM daily_performance WHERE inverter_id = {_CHOSEN_INVERTER})
-ORDER BY reading_time
-""",
-)
-QUALITY_CHECKS_SQL = _query(
-    "model",
-    """
-SELECT 'completeness' AS "check", plant_id, inverter_id, NULL::VARCHAR AS status, value FROM completeness
-UNION ALL
-SELECT 'ac_dc_ratio', i.plant_id, NULL, NULL, round(AVG(g.ac_power / g.dc_power), 3) + 0
-FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id
-WHERE g.dc_power > 0 AND g.ac_power IS NOT NULL GROUP BY i.plant_id
-UNION ALL
-SELECT 'daytime_outages', plant_id, inverter_id, NULL, CAST(value AS DOUBLE) FROM outages
-UNION ALL
-SELECT 'night_power', plant_id, NULL, NULL, COUNT(*) FROM readings WHERE irradiation = 0 AND ac_power > 0 GROUP BY plant_id
-UNION ALL
-SELECT 'missing_weather', i.plant_id, NULL, NULL, COUNT(*)
-FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id
-WHERE NOT EXISTS (SELECT 1 FROM clean_weather w WHERE w.plant_id = i.plant_id AND w.reading_time = g.reading_time)
-GROUP BY i.plant_id
-UNION ALL
-SELECT 'status_counts', plant_id, NULL, status, COUNT(*) FROM readings GROUP BY plant_id, status
-""",
-    extra="""
-span AS (SELECT date_diff('second', MIN(reading_time), MAX(reading_time)) / 900::DOUBLE + 1 AS slots FROM clean_generation),
-completeness AS (
-  SELECT i.plant_id, g.inverter_id, round(100::DOUBLE * COUNT(*) / MAX(span.slots), 1) + 0 AS value
-  FROM clean_generation g JOIN inverters i ON i.inverter_id = g.inverter_id CROSS JOIN span
-  GROUP BY i.plant_id, g.inverter_id ORDER BY value ASC NULLS FIRST, g.inverter_id LIMIT 5
-),
-outages AS (
-  SELECT plant_id, inverter_id, COUNT(*) AS value FROM readings WHERE irradiation > 0.1::DOUBLE AND ac_power = 0
-  GROUP BY plant_id, inverter_id ORDER BY value DESC, inverter_id LIMIT 5
-)
-"""
-)
-STREAM_DAILY_ACTUAL_ENERGY_SQL = _query(
-    "readings",
-    """
-SELECT CAST(reading_time AS DATE) AS day, plant_id, inverter_id, round(SUM(ac_power) / 4::DOUBLE) + 0 AS actual_kwh,
-       COUNT(*) AS n_readings
-FROM readings WHERE irradiation > 0 GROUP BY 1, 2, 3
-""",
-)
-STREAM_OUTAGE_ALERTS_SQL = _query(
-    "readings",
-    """
-SELECT CAST(reading_time AS DATE) AS day, plant_id, inverter_id, COUNT(*) AS down_readings,
-       MIN(reading_time) AS first_down, MAX(reading_time) AS last_down
-FROM readings WHERE status = 'down' GROUP BY 1, 2, 3 HAVING COUNT(*) >= 4
-""",
-)
-
-INVERTER_DEGRADATION_SQL = _query(
-    "model",
-    """
-SELECT plant_id, inverter_id, COUNT(*) AS n_days, round(AVG(r), 3) + 0 AS mean_ratio,
-       round(regr_slope(r, CAST(day - DATE '1970-01-01' AS DOUBLE)) * 30, 4) + 0 AS ratio_change_per_30_days
-FROM daily_ratio WHERE hours_down < 1 AND r IS NOT NULL
-GROUP BY plant_id, inverter_id HAVING COUNT(*) >= 2
-""",
-)
-OUTAGE_RUNS_SQL = _query(
-    "model",
-    """
-SELECT plant_id, inverter_id, MIN(reading_time) AS run_start, MAX(reading_time) AS run_end,
-       COUNT(*) AS down_readings, COUNT(*) / 4::DOUBLE AS hours, round(SUM(expected_ac) / 4::DOUBLE) + 0 AS lost_kwh
-FROM (
-  SELECT *, SUM(starts) OVER (PARTITION BY plant_id, inverter_id ORDER BY reading_time ROWS UNBOUNDED PRECEDING) AS run
-  FROM (
-    SELECT plant_id, inverter_id, reading_time, expected_ac,
-           CASE WHEN date_diff('second', lag(reading_time) OVER (PARTITION BY plant_id, inverter_id ORDER BY reading_time),
-                               reading_time) = 900 THEN 0 ELSE 1 END AS starts
-    FROM modeled WHERE status = 'down'))
-GROUP BY plant_id, inverter_id, run
-""",
-)
 
 _RAW_COLUMNS = {
     "power_log": [("source_file", "string"), ("line_no", "bigint"), ("DATE_TIME", "string"), ("PLANT_ID", "bigint"),
@@ -573,45 +254,6 @@ STATEMENTS: dict[str, str] = {
     "null_counts": NULL_COUNTS_SQL,
     "explore_raw_files": EXPLORE_RAW_FILES_SQL,
     "preview_raw": PREVIEW_RAW_SQL,
-    "readings": READINGS_SQL,
-    "completeness": COMPLETENESS_SQL,
-    "ac_dc_ratio": AC_DC_RATIO_SQL,
-    "daytime_outages": DAYTIME_OUTAGES_SQL,
-    "night_power": NIGHT_POWER_SQL,
-    "missing_weather": MISSING_WEATHER_SQL,
-    "status_counts": STATUS_COUNTS_SQL,
-    "run_quality_checks": QUALITY_CHECKS_SQL,
-    "daily_availability": DAILY_AVAILABILITY_SQL,
-    "shared_data_gaps": SHARED_DATA_GAPS_SQL,
-    "model_output_unit": MODEL_OUTPUT_UNIT_SQL,
-    "plant_capacity": PLANT_CAPACITY_SQL,
-    "expected_power": EXPECTED_POWER_SQL,
-    "model_expected_power": EXPECTED_POWER_SQL,
-    "modeled_readings": MODELED_READINGS_SQL,
-    "plant_performance": PLANT_PERFORMANCE_SQL,
-    "lowest_inverters": LOWEST_INVERTERS_SQL,
-    "daily_performance": DAILY_PERFORMANCE_SQL,
-    "plant_day_average": PLANT_DAY_AVERAGE_SQL,
-    "flagged_days": FLAGGED_DAYS_SQL,
-    "flag_and_attribute_losses": FLAGGED_DAYS_SQL,
-    "inverter_summary": INVERTER_SUMMARY_SQL,
-    "fleet_refresh": INVERTER_SUMMARY_SQL,
-    "loss_by_plant": LOSS_BY_PLANT_SQL,
-    "flagged_by_reason": FLAGGED_BY_REASON_SQL,
-    "worst_inverters": WORST_INVERTERS_SQL,
-    "worst_days": WORST_DAYS_SQL,
-    "simultaneous_outage_days": SIMULTANEOUS_OUTAGE_DAYS_SQL,
-    "plant_kpis": PLANT_KPIS_SQL,
-    "plant_dashboard": PLANT_KPIS_SQL,
-    "daily_energy": DAILY_ENERGY_SQL,
-    "inverter_ranking": INVERTER_RANKING_SQL,
-    "plant_flags": PLANT_FLAGS_SQL,
-    "inverter_days": INVERTER_DAYS_SQL,
-    "inverter_day_detail": INVERTER_DAY_DETAIL_SQL,
-    "stream_daily_actual_energy": STREAM_DAILY_ACTUAL_ENERGY_SQL,
-    "stream_outage_alerts": STREAM_OUTAGE_ALERTS_SQL,
     "stream_ingest_generation": CLEAN_GENERATION_SQL,
     "incremental_ingest_upsert": CLEAN_GENERATION_SQL,
-    "inverter_degradation": INVERTER_DEGRADATION_SQL,
-    "outage_runs": OUTAGE_RUNS_SQL,
 }

@@ -91,7 +91,7 @@ def status_counts(readings_df: DataFrame) -> DataFrame:
 
 def _duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     dupes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return dupes.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
+    return dupes.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), "violations"
     )
 
@@ -116,7 +116,7 @@ def _orphans(child: DataFrame, parent: DataFrame, table: str, column: str, paren
 def check_constraints(plants: DataFrame, inverters: DataFrame, generation: DataFrame, weather: DataFrame) -> DataFrame:
     """Keys, required columns and references of the four base tables, zero counts included.
 
-    ``pk`` counts rows whose key value occurs more than once; ``not_null``
+    ``pk`` counts key values that occur in more than one row; ``not_null``
     counts NULL rows; ``fk`` counts non-NULL child rows missing from the
     parent.
     """

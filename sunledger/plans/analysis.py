@@ -11,6 +11,7 @@ from sunledger.config import DEFAULT, FleetConfig
 from sunledger.operators import metrics, quality, reports
 from sunledger.plans.fleet import Fleet
 
+
 def _check(df: DataFrame, name: str, value: str, inverter: bool = False, status: bool = False) -> DataFrame:
     return df.select(
         F.lit(name).alias("check"),
@@ -27,10 +28,10 @@ def quality_report(fleet: Fleet) -> DataFrame:
     parts = [
         _check(quality.completeness(fleet.generation, fleet.inverters, cfg=cfg), "completeness", "pct_complete", inverter=True),
         _check(quality.ac_dc_ratio(fleet.generation, fleet.inverters), "ac_dc_ratio", "avg_ac_dc_ratio"),
-        _check(quality.daytime_outages(fleet.readings, cfg=cfg), "daytime_outages", "zero_readings", inverter=True),
-        _check(quality.night_power(fleet.readings), "night_power", "night_power_readings"),
+        _check(quality.daytime_outages(fleet.energy_readings, cfg=cfg), "daytime_outages", "zero_readings", inverter=True),
+        _check(quality.night_power(fleet.energy_readings), "night_power", "night_power_readings"),
         _check(quality.missing_weather(fleet.generation_by_plant, fleet.weather), "missing_weather", "readings_without_weather"),
-        _check(quality.status_counts(fleet.readings), "status_counts", "readings", status=True),
+        _check(quality.status_counts(fleet.energy_readings), "status_counts", "readings", status=True),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -61,10 +62,11 @@ def loss_reports(flagged: DataFrame, summary: DataFrame) -> dict[str, DataFrame]
 
 
 def attribute_losses(daily: DataFrame, flagged: DataFrame, summary: DataFrame, *, show_reports: bool = True) -> DataFrame:
-    """Register the views and show the loss reports; returns the flagged days."""
+    """Register the views and, by its name, each loss report; print their first rows; returns the flagged days."""
     register_views(daily, flagged, summary)
-    if show_reports:
-        for title, report in loss_reports(flagged, summary).items():
+    for title, report in loss_reports(flagged, summary).items():
+        report.createOrReplaceTempView(title)
+        if show_reports:
             print(f"== {title}")
             report.show(truncate=False)
     return flagged

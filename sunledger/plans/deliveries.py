@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -35,6 +36,7 @@ from sunledger.functions.columns import parse_reading_time, ratio
 from sunledger.operators.cleaning import first_in_file_order, normalize_weather
 from sunledger.operators.lookup import lookup_table
 from sunledger.operators.quantiles import exact_quantile
+from sunledger.session import is_missing
 
 _COMMIT_SCHEMA = StructType(
     [
@@ -71,7 +73,9 @@ class DeliveryStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def committed_batches(self) -> set[int]:
@@ -106,7 +110,9 @@ class DeliveryStore:
                 .option("basePath", f"{self.root}/{table}")
                 .parquet(f"{self.root}/{table}")
             )
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return empty
         if days is not None:
             stored = stored.where(F.col("day").isin(days))
@@ -169,7 +175,9 @@ class DeliveryStore:
                 .parquet(f"{self.root}/{table}/batch={batch}/attempt={attempt}")
                 .select(*schema.fieldNames())
             )
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def derived(self, name: str, schema: StructType, key: list[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``Fleet`` builds each relation lazily and once, so the quality checks, the
 model and the loss reports of one run all derive from the same cleaned
-tables and the same calibrated capacity. Nothing here runs a Spark job;
-the relations are plans until a caller acts on them.
+tables and the same calibrated capacity. Small lookup tables and the readings
+of the model are computed when first asked for; the rest are plans until a
+caller acts on them.
 """
 
 from __future__ import annotations
@@ -86,15 +87,22 @@ class Fleet:
     def readings(self) -> DataFrame:
         return readings.readings_from_lines(self.generation_lines, self.inverters, self.weather, self.cfg)
 
+    @cached_property
+    def energy_readings(self) -> DataFrame:
+        """Readings without DC power, for all that needs none: no median of the raw lines is taken."""
+        lines = cleaning.normalize_generation(self.raw_generation)
+        return readings.readings_from_lines(lines, self.inverters, self.weather, self.cfg).drop("dc_power")
+
     @cached_property
     def readings_for_model(self) -> DataFrame:
-        """Readings written once to the shared folder for the model's passes.
+        """Daylight readings, with the columns the metrics use, written once to the shared folder for the model's passes.
 
         Calibration and every energy metric each read all readings; one
         reliable checkpoint replaces recomputing the dedupe and the weather
         join for each of them.
         """
-        return self.readings.checkpoint(eager=True)
+        columns = ("reading_time", "plant_id", "inverter_id", "ac_power", "module_temp", "irradiation", "status")
+        return self.energy_readings.where("irradiation > 0").select(*columns).checkpoint(eager=True)
 
     @cached_property
     def capacity(self) -> DataFrame:
@@ -156,3 +164,7 @@ class StoredFleet(Fleet):
     @cached_property
     def readings(self) -> DataFrame:
         return readings.readings(self.generation, self.inverters, self.weather, self.cfg)
+
+    @cached_property
+    def energy_readings(self) -> DataFrame:
+        return self.readings.drop("dc_power")

@@ -41,7 +41,8 @@ def apply_deliveries(
     spark: SparkSession, logs: RawLogs, store: DeliveryStore, files_per_batch: int | None = None
 ) -> list[list[str]]:
     """Apply every unapplied file in ascending order; returns the batches applied."""
-    pending = [f for f in delivery_files(logs) if f not in store.applied_files()]
+    applied = store.applied_files()
+    pending = [f for f in delivery_files(logs) if f not in applied]
     size = files_per_batch or max(1, len(pending))
     batches = [pending[i : i + size] for i in range(0, len(pending), size)]
     for files in batches:

@@ -15,11 +15,12 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sunledger.session import shared_dir
+from sunledger.session import is_missing, shared_dir
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = StructType(
@@ -81,7 +82,9 @@ class TableStore:
     def current_version(self, name: str) -> str | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{_COMMITS}")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         row = (
             log.where(F.col("table_name") == F.lit(name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -38,7 +39,7 @@ def local_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when unset."""
+    """The cluster's shared checkpoint folder; a local session without one gets a fresh folder."""
     context = spark.sparkContext
     configured = context.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
@@ -46,6 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
     return context.getCheckpointDir().rstrip("/")
 
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -36,7 +36,10 @@ _WEATHER = "weather"
 
 # Version of the stream folders' layout; a new layout starts new folders
 # instead of resuming state written in an older one.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
+
+# Files of each table that one micro-batch takes at most.
+FILES_PER_BATCH = 256
 
 
 def stream_root(spark: SparkSession, job: str, root: str) -> str:
@@ -49,11 +52,14 @@ def _file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """New files of one table in the log folder, as a stream.
 
     The schema comes from the table's file metadata. The stream watches the
-    folder for the table's file and later deliveries beside it named
-    ``<table>.<anything>parquet`` (for example ``power_log.0002.parquet``).
+    table's file, or the part files of its folder, and later deliveries beside
+    it named ``<table>.<anything>.parquet`` (for example ``power_log.0002.parquet``).
+    A micro-batch takes a bounded number of files, so a first run does not hold
+    the whole history at once.
     """
     schema = spark.read.parquet(table_path(root, table)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.*parquet").parquet(root)
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return files.parquet(f"{root.rstrip('/')}/{table}{{,.*}}.parquet")
 
 
 def line_stream(spark: SparkSession, root: str, *, weather: bool = True) -> DataFrame:

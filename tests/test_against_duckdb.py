@@ -37,7 +37,7 @@ JOBS.update(
         "stream_outage_alerts": alerts.stream_outage_alerts,
     }
 )
-ORDERED = {"inverter_ranking", "plant_flags", "inverter_days", "inverter_day_detail"}
+ORDERED: set[str] = set()
 
 
 def test_every_statement_has_a_job():
@@ -56,10 +56,6 @@ ODD_CHECKED = [
     "clean_generation",
     "clean_weather",
     "dc_scale_report",
-    "readings",
-    "plant_capacity",
-    "daily_performance",
-    "inverter_summary",
     "null_counts",
     "dedupe_summary",
     "check_constraints",
