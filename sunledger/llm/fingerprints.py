@@ -177,7 +177,7 @@ def in_order(docs: DataFrame, *columns: str) -> DataFrame:
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", *columns).where("doc_id IS NOT NULL")
     cuts = docs.select("doc_id").approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     docs = docs.withColumn("id_value", F.col("doc_id").cast("double"))
     docs = Bucketizer(splits=splits, inputCol="id_value", outputCol="id_block").transform(docs).drop("id_value")
     firsts = docs.groupBy("id_block").agg(F.min("doc_id").alias("doc_id")).orderBy("id_block").collect()
