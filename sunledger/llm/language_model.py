@@ -60,7 +60,7 @@ def _word_keys(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(kind, key, n) of the grams (kind 0) and words (kind 1) of each run of texts."""
     for batch in batches:
-        for _, offsets, data in text_blocks(batch.column("text"), 1 << 23):
+        for _, offsets, data in text_blocks(batch.column("text")):
             for kind, keys in enumerate((_grams(offsets, data)[0], _word_keys(offsets, data)[0])):
                 key, n = np.unique(keys, return_counts=True)
                 yield pa.record_batch({"kind": pa.array(np.full(len(key), kind, np.int32)), "key": key, "n": n})
@@ -172,7 +172,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known, counts = shared.value
         for batch in batches:
-            for first, offsets, data in text_blocks(batch.column("text"), 1 << 23):
+            for first, offsets, data in text_blocks(batch.column("text")):
                 rows = len(offsets) - 1
                 gram, row = _grams(offsets, data)
                 gram, at = np.unique(gram, return_inverse=True)

@@ -71,7 +71,7 @@ def _regions(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, offsets, data in text_blocks(batch.column("text"), 1 << 22):
+        for _, offsets, data in text_blocks(batch.column("text")):
             anchor, n = np.unique(_regions(offsets, data)[0], return_counts=True)
             yield pa.record_batch({"anchor": anchor, "n": n})
 
