@@ -25,31 +25,36 @@ _WORDS_KEPT = 500_000
 # `steady` marks merges after which no pair of a lower rank can appear next to
 # the new token. Their order among themselves does not matter, so a word's equal
 # pairs are contracted together and long repetitive words need few steps.
+# `since` counts the rows after the last one that starts no such pair: in a run
+# of overlapping pairs, every other one is contracted.
 _MERGE = """
 WITH RECURSIVE tokens(word, place, token, step) AS (
   SELECT word, place, token, 0 FROM letters
   UNION ALL
-  SELECT word, row_number() OVER (PARTITION BY word ORDER BY place), CASE WHEN merged THEN best ELSE token END, step + 1
-  FROM (
-    SELECT *, coalesce(lag(merged) OVER (PARTITION BY word ORDER BY place), false) AS absorbed
-    FROM (
-      SELECT *, coalesce(id = best, false) AND CASE WHEN steady
-          THEN (place - min(place) OVER (PARTITION BY word, run, id = best)) % 2 = 0
-          ELSE place = min(CASE WHEN id = best THEN place END) OVER (PARTITION BY word) END AS merged
+  (
+    WITH pairs AS MATERIALIZED (
+      SELECT t.*, m.id, m.steady
       FROM (
-        SELECT *, place - row_number() OVER (PARTITION BY word, id = best ORDER BY place) AS run
-        FROM (
-          SELECT p.*, m.id, m.steady, min(m.id) OVER (PARTITION BY word) AS best
-          FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS after FROM tokens) p
-          LEFT JOIN merges m ON m.first = p.token AND m.second = p.after
-        ) WHERE best IS NOT NULL
-      )
+        SELECT *, row_number() OVER line AS nth, lead(token) OVER line AS after, lead(word) OVER line AS next_word
+        FROM tokens WINDOW line AS (ORDER BY place)
+      ) t LEFT JOIN merges m ON m.pair = CASE WHEN next_word = word THEN (token::BIGINT << 32) + after END
+    ),
+    lowest AS (
+      SELECT word, min(id) AS best, min((id::BIGINT << 32) + nth) & 4294967295 AS leftmost, arg_min(steady, id) AS together
+      FROM pairs WHERE id IS NOT NULL GROUP BY word
+    ),
+    runs AS (
+      SELECT *, nth - coalesce(max(CASE WHEN id = best THEN NULL ELSE nth END)
+        OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS since
+      FROM pairs LEFT JOIN lowest USING (word)
     )
-  ) WHERE NOT absorbed
+    SELECT word, place, CASE WHEN id = best AND (together OR nth = leftmost) THEN best ELSE token END, step + 1
+    FROM runs WHERE best IS NOT NULL AND CASE WHEN together THEN since % 2 = 1 ELSE nth <> leftmost + 1 END
+  )
 )
-SELECT word, list(token ORDER BY place) AS ids
+SELECT word, token
 FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
-GROUP BY word ORDER BY word
+ORDER BY place
 """
 
 _DECODE = """
@@ -74,7 +79,7 @@ class Codec:
         lowest = np.full(len(ranks) + 256, np.iinfo(np.int32).max)  # the lowest rank that a token can merge into
         np.minimum.at(lowest, first, merged)
         np.minimum.at(lowest, second, merged)
-        self.merges = pa.table({"first": first, "second": second, "id": merged, "steady": lowest[merged] > merged})
+        self.merges = pa.table({"pair": (first.astype(np.int64) << 32) + second, "id": merged, "steady": lowest[merged] > merged})
         self.vocabulary = pa.table({"token": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._pieces = regex.compile(PATTERN).findall
@@ -94,32 +99,22 @@ class Codec:
             ends = np.cumsum(lengths)
             letters = {
                 "word": np.repeat(np.arange(len(some)), lengths),
-                "place": np.arange(ends[-1]) - np.repeat(ends - lengths, lengths) + 1,
+                "place": np.arange(ends[-1]),
                 "token": self._byte_ids[np.frombuffer(b"".join(data), np.uint8)],
             }
             self._sql.register("letters", pa.table(letters))
-            ids = self._sql.execute(_MERGE).to_arrow_table()["ids"].combine_chunks()
+            found = self._sql.execute(_MERGE).fetchnumpy()
             self._sql.unregister("letters")
-            flat, at = ids.flatten().to_numpy().astype("<i4").tobytes(), [0, *np.cumsum(ids.value_lengths().to_numpy()).tolist()]
+            flat, at = found["token"].astype("<i4").tobytes(), [0, *np.cumsum(np.bincount(found["word"])).tolist()]
             self._known.update((p, flat[4 * a : 4 * b]) for p, a, b in zip(some, at, at[1:]))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers."""
-        pieces, known = self._pieces(text), self._known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            self.prepare([text])
-            return b"".join(map(self._known.__getitem__, pieces))
-
-    def prepare(self, texts: list[str]) -> None:
-        """Encode all pieces of the texts that are not known yet together."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; pieces not known yet are encoded together."""
         if len(self._known) > _WORDS_KEPT:
             self._known.clear()
-        new: dict[str, None] = {}
-        for text in texts:
-            new.update((p, None) for p in self._pieces(text) if p not in self._known)
-        self._learn(list(new))
+        pieces = [self._pieces(text) for text in texts]
+        self._learn(list(set().union(*pieces).difference(self._known)))
+        return [b"".join(map(self._known.__getitem__, some)) for some in pieces]
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The bytes of consecutive runs of ids with the given lengths."""
@@ -147,8 +142,7 @@ def encode(docs: DataFrame, ranks: str, column: str = "ids") -> DataFrame:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = []
             for i in range(0, len(texts), 1000):
-                codec.prepare(texts[i : i + 1000])
-                ids += map(codec.encode, texts[i : i + 1000])
+                ids += codec.encode(texts[i : i + 1000])
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
             yield batch.append_column(column, pa.ListArray.from_arrays(pa.array(offsets), values))
