@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT_PLANT
-from sunledger.operators import cleaning, metrics, model, outages, profile, quality, reports
+from sunledger.operators import cleaning, diagnosis, metrics, model, outages, profile, quality, reports
 from sunledger.operators.readings import daylight_sample as _daylight_sample
+from sunledger.operators.readings import generation_by_plant
 from sunledger.plans.fleet import Fleet
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
@@ -232,6 +233,26 @@ def outage_runs(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_runs(_fleet(spark, root).modeled)
 
 
+# What lies behind gaps, weak days and the model's constants.
+def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    return diagnosis.peer_comparison(generation_by_plant(fleet.energy_lines, fleet.inverters))
+
+
+def fit_temperature_response(spark: SparkSession, root: str) -> DataFrame:
+    return diagnosis.fit_temperature_response(_fleet(spark, root).energy_readings)
+
+
+def plant_capacity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return model.plant_capacity_by_month(_fleet(spark, root).readings_for_model)
+
+
+def explain_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    generation = cleaning.clean_generation(fleet.energy_lines)
+    return diagnosis.explain_data_gaps(generation, fleet.inverters, fleet.weather, fleet.capacity)
+
+
 # Dashboard figures and drill-downs.
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.plant_kpis(_fleet(spark, root).summary)

@@ -8,7 +8,7 @@ is a lookup that adaptive execution broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
@@ -31,11 +31,12 @@ def model_output_unit(readings_df: DataFrame, cfg: FleetConfig = DEFAULT) -> Dat
     )
 
 
-def implied_capacity(readings_df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Capacity implied by each healthy strong-sun reading: AC over unit output."""
+def implied_capacity(readings_df: DataFrame, cfg: FleetConfig = DEFAULT, *columns: Column) -> DataFrame:
+    """Capacity implied by each healthy strong-sun reading: AC over unit output, beside any other columns asked for."""
     healthy = readings_df.where((F.col("status") == STATUS_OK) & (F.col("irradiation") > cfg.strong_sun))
     return healthy.select(
         "plant_id",
+        *columns,
         ratio(F.col("ac_power"), unit_output(F.col("irradiation"), F.col("module_temp"), cfg)).alias("implied"),
     ).where(F.col("implied").isNotNull())
 
@@ -52,6 +53,19 @@ def plant_capacity(readings_df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFr
     ).select("plant_id", "capacity_kw")
 
 
+def plant_capacity_by_month(readings_df: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """plant_capacity per calendar month, so that new months leave the values of past ones alone."""
+    month = F.trunc(F.to_date("reading_time"), "month").alias("month")
+    return exact_quantile(
+        implied_capacity(readings_df, cfg, month),
+        ["plant_id", "month"],
+        "implied",
+        cfg.capacity_quantile,
+        out="capacity_kw",
+        accuracy=cfg.quantile_accuracy,
+    ).select("plant_id", "month", "capacity_kw", F.col("n").alias("n_readings"))
+
+
 def approx_plant_capacity(readings_df: DataFrame, cfg: FleetConfig = DEFAULT, accuracy: int = 10_000) -> DataFrame:
     """One-pass approximate capacity quantile (rank error n / accuracy)."""
     return approx_quantile(

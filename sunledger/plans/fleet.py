@@ -87,11 +87,15 @@ class Fleet:
     def readings(self) -> DataFrame:
         return readings.readings_from_lines(self.generation_lines, self.inverters, self.weather, self.cfg)
 
+    @cached_property
+    def energy_lines(self) -> DataFrame:
+        """Generation lines for all that needs no DC power: no median of the raw lines is taken."""
+        return cleaning.normalize_generation(self.raw_generation)
+
     @cached_property
     def energy_readings(self) -> DataFrame:
-        """Readings without DC power, for all that needs none: no median of the raw lines is taken."""
-        lines = cleaning.normalize_generation(self.raw_generation)
-        return readings.readings_from_lines(lines, self.inverters, self.weather, self.cfg).drop("dc_power")
+        """Readings without DC power."""
+        return readings.readings_from_lines(self.energy_lines, self.inverters, self.weather, self.cfg).drop("dc_power")
 
     @cached_property
     def readings_for_model(self) -> DataFrame:
