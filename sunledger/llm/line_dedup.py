@@ -3,8 +3,9 @@
 A line is the set of its words. Two lines match at a Jaccard similarity of 0.8
 or more. With the words of every line in one order, rarest first, two matching
 lines share a word among the first few of each (prefix filter); lengths, the
-places of that word and a 64-bit map of the words rule out nearly all other
-pairs. The lines left are compared word by word, first with the earliest line
+places of that word and a 64-bit map rule out nearly all other pairs: each word
+flips one bit of its line's map, so two maps differ in at most as many bits as
+the lines in words. The lines left are compared word by word, first with the earliest line
 that has a prefix word of theirs: this settles groups of similar lines without
 spelling out their pairs. Only the rest meet all their candidates.
 """
@@ -32,14 +33,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_key", F.xxhash64("line"))
 
 
-def _hashes(line: Column) -> Column:
-    return F.transform(F.filter(F.split(line, _SPACE), lambda w: w != ""), lambda w: F.xxhash64(w))
+def _words(text: Column) -> Column:
+    """The words of a text in order. Nearly all lines hold no white space but spaces, which split fastest."""
+    return F.array_remove(F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, _SPACE)).otherwise(F.split(text, " ")), "")
 
 
 def _rarity(lines: DataFrame) -> Column:
     """An array that ranks classes of word hashes by how often their words occur in lines."""
-    word = F.explode(_hashes(F.col("line"))).alias("word")
-    counted = lines.select(word).groupBy(F.col("word").bitwiseAND(RARITY_CLASSES - 1).alias("class")).agg(F.count("*").alias("n")).collect()
+    word = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    counted = word.groupBy(F.xxhash64("word").bitwiseAND(RARITY_CLASSES - 1).alias("class")).agg(F.count("*").alias("n")).collect()
     ranks = ["0"] * RARITY_CLASSES
     for rank, row in enumerate(sorted(counted, key=lambda r: (r["n"], r["class"]))):
         ranks[row["class"]] = str(rank)
@@ -49,7 +51,8 @@ def _rarity(lines: DataFrame) -> Column:
 def _tokens(line: Column, rarity: Column) -> Column:
     """Distinct words of a line as numbers whose order is that of rarity."""
     place = lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(RARITY_CLASSES - 1).cast("int")), _KEPT_BITS)
-    return F.sort_array(F.array_distinct(F.transform(_hashes(line), lambda h: place(h) + F.shiftrightunsigned(h, 64 - _KEPT_BITS))))
+    hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
+    return F.sort_array(F.transform(F.array_distinct(hashes), lambda h: place(h) + F.shiftrightunsigned(h, 64 - _KEPT_BITS)))
 
 
 def _prefix_length(n: Column) -> Column:
@@ -67,17 +70,23 @@ def _may_match() -> Column:
     )
 
 
-def _prefix_words(lines: DataFrame, *columns: str) -> DataFrame:
-    """A row for each prefix word of lines (tokens and columns), with its place, the line's size n and word map."""
+def _prefixes(lines: DataFrame, *columns: str) -> DataFrame:
+    """The columns of lines with the size n, the word map and the prefix of their tokens.
+
+    31 bits of a token do in a prefix: words that share them only add pairs to compare.
+    """
     tokens = F.col("tokens")
     bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(63).cast("int"))
-    narrow = lines.select(
-        *columns, F.size(tokens).alias("n"), F.slice(tokens, F.lit(1), _prefix_length(F.size(tokens))).alias("prefix"),
-        F.aggregate(tokens, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseOR(bit(t))).alias("map"),
+    return lines.select(
+        *columns, F.size(tokens).alias("n"), F.aggregate(tokens, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseXOR(bit(t))).alias("map"),
+        F.transform(F.slice(tokens, F.lit(1), _prefix_length(F.size(tokens))), lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix"),
     )
-    if "first" not in columns:
-        narrow = narrow.dropDuplicates(["line_key"])
-    return narrow.select(*columns, "n", "map", F.posexplode("prefix").alias("place", "word")).withColumn("place", F.col("place") + 1)
+
+
+def _by_word(prefixes: DataFrame) -> DataFrame:
+    """A row for each prefix word, with its place from 1."""
+    kept = [c for c in prefixes.columns if c != "prefix"]
+    return prefixes.select(*kept, F.posexplode("prefix").alias("place", "word")).withColumn("place", F.col("place") + 1)
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
@@ -104,7 +113,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = lines.select("doc_id", "line_no", "line_key").checkpoint()
     firsts = placed.groupBy("line_key").agg(F.min(at).alias("first"))
 
-    words = _prefix_words(lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens")), "line_key")
+    tokens = lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens"))
+    words = _by_word(_prefixes(tokens, "line_key").dropDuplicates(["line_key"]).checkpoint())
     a, b = words.alias("a"), words.alias("b")
     shared = (F.col("a.word") == F.col("b.word")) & (F.col("a.line_key") != F.col("b.line_key"))
     likely = a.join(b, shared & _may_match(), "left_semi").select("line_key").distinct().checkpoint()
@@ -112,7 +122,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keys = F.broadcast(likely) if likely.count() <= BROADCAST_KEYS else likely
     texts = lines.join(keys, "line_key", "left_semi").groupBy("line_key").agg(F.min(at).alias("first"), F.min("line").alias("line"))
     whole = texts.select("line_key", "first", _tokens(F.col("line"), rarity).alias("tokens")).checkpoint()
-    indexed = _prefix_words(whole, "line_key", "first")
+    indexed = _by_word(_prefixes(whole, "line_key", "first").checkpoint())
     pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
     leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
     earlier = F.col("b.first") < F.col("a.first")
