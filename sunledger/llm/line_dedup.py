@@ -59,17 +59,24 @@ def _prefix_length(n: Column) -> Column:
     return n - F.ceil(n * SIMILARITY - 1e-9).cast("int") + 1
 
 
-def _may_match() -> Column:
-    """Length, position and word-map filters for lines a and b that share the word at `place` (from 1)."""
+def _least_common() -> Column:
+    """How many words lines a and b must share to match."""
+    return (F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+
+
+def _alike() -> Column:
+    """Length and word-map filters for lines a and b."""
     size_a, size_b = F.col("a.n"), F.col("b.n")
-    both = size_a + size_b
-    return (
-        (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9)
-        & (1 + F.least(size_a - F.col("a.place"), size_b - F.col("b.place")) >= both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-        & (F.bit_count(F.col("a.map").bitwiseXOR(F.col("b.map"))) <= both * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+    return (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9) & (
+        F.bit_count(F.col("a.map").bitwiseXOR(F.col("b.map"))) <= size_a + size_b - 2 * _least_common()
     )
 
 
+def _may_match() -> Column:
+    """All filters for lines a and b whose first common word is at `place` (from 1)."""
+    return _alike() & (1 + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= _least_common())
+
+
 def _prefixes(lines: DataFrame, *columns: str) -> DataFrame:
     """The columns of lines with the size n, the word map and the prefix of their tokens.
 
@@ -90,10 +97,14 @@ def _by_word(prefixes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """Keys `later` of pairs (later, earlier) whose lines match, by all their words."""
-    sides = pairs.distinct()
+    """Keys `later` of distinct pairs (later, earlier) whose lines match, by all their words."""
+    pairs = pairs.checkpoint()
+    few = pairs.count() <= BROADCAST_KEYS
+    sides = pairs
     for name in ("later", "earlier"):
-        sides = sides.join(whole.select(F.col("line_key").alias(name), F.col("tokens").alias(f"{name}_tokens")), name)
+        keys = pairs.select(name).distinct()
+        some = whole.select(F.col("line_key").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+        sides = sides.join(some.join(F.broadcast(keys) if few else keys, name, "left_semi"), name)
     common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
     total = F.size("later_tokens") + F.size("earlier_tokens") - common
     return sides.where(common >= SIMILARITY * total - 1e-9).select(F.col("later").alias("line_key")).distinct()
@@ -121,14 +132,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     keys = F.broadcast(likely) if likely.count() <= BROADCAST_KEYS else likely
     texts = lines.join(keys, "line_key", "left_semi").groupBy("line_key").agg(F.min(at).alias("first"), F.min("line").alias("line"))
-    whole = texts.select("line_key", "first", _tokens(F.col("line"), rarity).alias("tokens")).checkpoint()
-    indexed = _by_word(_prefixes(whole, "line_key", "first").checkpoint())
+    whole = texts.select("line_key", "first", _tokens(F.col("line"), rarity).alias("tokens"))
+    whole = _prefixes(whole, "line_key", "first", "tokens").checkpoint()
+    narrow = whole.drop("tokens")
+    indexed = _by_word(narrow)
     pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
     leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
     earlier = F.col("b.first") < F.col("a.first")
-    led = _verified(indexed.alias("a").join(leaders.select("word", "b.*").alias("b"), "word").where(earlier & _may_match()).select(*pair), whole).checkpoint()
-    rest = indexed.join(led, "line_key", "left_anti").alias("a").join(indexed.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _may_match())
-    matched = led.union(_verified(rest.select(*pair), whole)).withColumn("matched", F.lit(True))
+    led = indexed.alias("a").join(leaders.select("word", "b.*").alias("b"), "word").where(earlier & _may_match())
+    led = _verified(led.select(*pair).distinct(), whole).checkpoint()
+    # Common words that are not in both prefixes follow the prefix that ends first.
+    beyond = F.ceil(F.greatest("a.n", "b.n") * SIMILARITY - 1e-9) - 1
+    rest = _by_word(narrow.join(led, "line_key", "left_anti")).alias("a").join(indexed.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _alike())
+    rest = rest.groupBy(*pair, (_least_common() - beyond).alias("least")).count().where("count >= least").select("later", "earlier")
+    matched = led.union(_verified(rest, whole)).withColumn("matched", F.lit(True))
     verdicts = firsts.join(matched, "line_key", "left")
     return placed.join(verdicts, "line_key").where(F.col("matched") | (F.col("first") < at)).select("doc_id", "line_no")
 
