@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = _rarity(lines)
     at = F.struct("doc_id", "line_no")
     placed = lines.select("doc_id", "line_no", "line_key").checkpoint()
-    firsts = placed.groupBy("line_key").agg(F.min(at).alias("first"))
+    firsts = placed.groupBy("line_key").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
 
     tokens = lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens"))
     words = _by_word(_prefixes(tokens, "line_key").dropDuplicates(["line_key"]).checkpoint())
@@ -146,7 +146,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rest = _by_word(narrow.join(led, "line_key", "left_anti")).alias("a").join(indexed.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _alike())
     rest = rest.groupBy(*pair, (_least_common() - beyond).alias("least")).count().where("count >= least").select("later", "earlier")
     matched = led.union(_verified(rest, whole)).withColumn("matched", F.lit(True))
-    verdicts = firsts.join(matched, "line_key", "left")
+    verdicts = firsts.join(matched, "line_key", "left").where("matched OR copies > 1").checkpoint()
+    verdicts = F.broadcast(verdicts) if verdicts.count() <= BROADCAST_KEYS else verdicts
     return placed.join(verdicts, "line_key").where(F.col("matched") | (F.col("first") < at)).select("doc_id", "line_no")
 
 
