@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sunledger.llm import (
@@ -27,6 +28,7 @@ from sunledger.llm import (
 )
 from sunledger.llm.encoding import load_encoding
 from sunledger.llm.suffix_arrays import common_prefixes, suffix_array
+from sunledger.llm.words import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -222,6 +224,23 @@ def test_language_model_prefers_what_it_has_read(docs, empty):
     assert language_model.score(docs, language_model.train(empty)).count() == len(TEXTS)
 
 
+def test_language_model_counts_rare_contexts_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_GRAMS", 50, raising=False)
+    texts = ["the same words again " * 250_000, "a rare zebra quickly vexed two jumping wolves", "rare zebras vexed no wolf", "the same rare words"]
+    trained = texts[:2]
+    blocks = [[(o, d) for _, o, d in text_blocks(pa.array([t]))][0] for t in texts]
+    keys, counts = np.unique(np.concatenate([language_model._grams(*b)[0] for b in blocks[: len(trained)]]), return_counts=True)
+    orders = []
+    for size in range(1, language_model.ORDER + 2):
+        gram, at = np.unique(keys & ((1 << 8 * size) - 1), return_inverse=True)
+        orders.append((gram, np.bincount(at, counts).astype(np.int64)))
+    whole = language_model.Trie.build(*map(list, zip(*orders)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: r["score"] for r in language_model.score(docs, language_model.train(docs.where(f"doc_id < {len(trained)}"))).collect()}
+    for i, block in enumerate(blocks):
+        assert rows[i] == pytest.approx(whole.log10(language_model._grams(*block)[0]).sum())
+
+
 def test_trie_probabilities_sum_to_one():
     grams = np.array([0x6161, 0x6162, 0x6261, 0x6263], np.int64)
     single = np.array([0x61, 0x62, 0x63], np.int64)
