@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SAMPLES = 64  # steps kept of each octave; the first 64 steps are all kept
-BANDS, BAND_SAMPLES = 8, 4
+# Bands of sampled steps that propose pairs: 28 bits tell unrelated texts apart in
+# tables of many millions, and a pair at the threshold shares one of 24 bands with
+# a probability of over 99 %. Prints that differ in length by up to LEVEL steps
+# have their bands at the same places.
+BANDS, BAND_SAMPLES, LEVEL = 24, 7, 16
+CELL = 1024  # prints of a band that are compared in one place
 NEAR = 0.8
 
 _CLASSES, _PERIOD, _CHUNK, _OCTAVES = 64, 1 << 15, 4096, 40
@@ -42,7 +47,9 @@ def _sampled_steps() -> list[int]:
 
 _STEPS = _sampled_steps()
 _WEIGHTS = np.repeat([1.0, *(2.0**i for i in range(_OCTAVES - SAMPLES.bit_length() + 1))], SAMPLES)
+_UP_TO = np.append(0.0, np.cumsum(_WEIGHTS))
 _next_move: list[list[int]] = []
+_places: dict[int, np.ndarray] = {}
 
 
 def _moves() -> list[list[int]]:
@@ -113,7 +120,8 @@ def _hex(sketch: np.ndarray) -> str:
 
 
 def _values(fingerprint: str) -> np.ndarray:
-    return np.array([int(c, 16) for c in fingerprint], np.uint8)
+    digits = np.frombuffer(fingerprint.encode(), np.uint8)
+    return np.where(digits > 96, digits - np.uint8(87), digits - np.uint8(48))
 
 
 def fingerprint(text: str | None) -> str:
@@ -133,37 +141,82 @@ def add_fingerprints(docs: DataFrame, column: str = "fingerprint") -> DataFrame:
     return docs.mapInArrow(run, StructType([*docs.schema, StructField(column, StringType())]))
 
 
+def _bands(sketch: np.ndarray, threshold: float) -> np.ndarray:
+    """Numbers of which a print shares at least one with nearly every print that it is like."""
+    size, out = len(sketch), []
+    padded = np.append(sketch, np.zeros(max(0, SAMPLES - size), np.uint8)).astype(np.int64)
+    level = max(SAMPLES, size // LEVEL * LEVEL)
+    least = (threshold * 15 / 16 + 1 / 16) * _UP_TO[size]
+    # A shorter text that is still like this one has its bands at a lower level.
+    while level >= SAMPLES and (not out or _UP_TO[min(level + LEVEL - 1, size)] >= least):
+        if level not in _places:
+            random, share = np.random.default_rng([29, level]), _WEIGHTS[:level] / _UP_TO[level]
+            _places[level] = np.stack([random.choice(level, BAND_SAMPLES, replace=False, p=share) for _ in range(BANDS)])
+        value = padded[_places[level]] @ (16 ** np.arange(BAND_SAMPLES))
+        out.append((level * BANDS + np.arange(BANDS) << 4 * BAND_SAMPLES) + value)
+        level -= LEVEL
+    return np.concatenate(out)
+
+
+def _first_like(cell: pa.Table, threshold: float) -> pa.Table:
+    """Each print of a cell that is like an earlier one, with the earliest such."""
+    cell = cell.sort_by("doc_id")
+    prints = [_values(x) for x in cell["fingerprint"].to_pylist()]
+    sizes = np.array([len(x) for x in prints])
+    values = np.full((len(prints), sizes.max()), 255, np.uint8)
+    for row, x in zip(values, prints):
+        row[: len(x)] = x
+    near, found = np.full(len(prints), -1), np.zeros(len(prints))
+    left = np.arange(len(prints))
+    for i, size in enumerate(sizes):
+        left = left[(left > i) & (near[left] < 0)]
+        if not len(left):
+            break
+        same = (values[left, :size] == values[i, :size]) @ _WEIGHTS[:size] / np.maximum(_UP_TO[np.maximum(sizes[left], size)], 1)
+        alike = np.maximum(0, (same - 1 / 16) / (15 / 16))
+        hit = alike >= threshold
+        near[left[hit]], found[left[hit]] = i, alike[hit]
+    later = np.flatnonzero(near >= 0)
+    ids = cell["doc_id"]
+    return pa.table({"doc_id": ids.take(pa.array(later)), "near_id": ids.take(pa.array(near[later])), "likeness": found[later]})
+
+
 def near_duplicates(prints: DataFrame, threshold: float = NEAR) -> DataFrame:
-    """(doc_id, near_id, likeness): each row of prints (doc_id, fingerprint) with the earlier documents it is like.
+    """(doc_id, near_id, likeness): each document of prints (doc_id, fingerprint) that is like an earlier one, with the earliest such.
 
-    Bands of sampled steps propose the smallest id that has the same band, so
-    a group of copies gives a row for each copy, not for each pair. Rows with a
-    NULL id or fingerprint match nothing.
+    Equal fingerprints are brought together first. Of the others, all that share
+    a band are compared, so unrelated texts in a band hide nothing; a large band
+    is compared in cells. Rows with a NULL id or fingerprint match nothing.
     """
     prints = prints.select("doc_id", "fingerprint").where("doc_id IS NOT NULL AND fingerprint IS NOT NULL")
-    padded = F.rpad("fingerprint", SAMPLES, "z")
-    whole = F.floor(F.length(padded) / SAMPLES).cast("int")
-    random = np.random.default_rng(29)
-    places = [sorted(random.choice(SAMPLES, BAND_SAMPLES, replace=False).tolist()) for _ in range(BANDS)]
-    bands = [
-        F.concat_ws("-", block, F.lit(i), *(F.substr(padded, (block - 1) * SAMPLES + 1 + p, F.lit(1)) for p in band))
-        for block in (whole, F.greatest(whole - 1, F.lit(1)))  # lengths near a power of two differ in their last block
-        for i, band in enumerate(places)
-    ]
-    banded = prints.select("doc_id", F.explode(F.array_distinct(F.array(*bands))).alias("band"))
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    pairs = banded.join(first, "band").where("near_id < doc_id").select("doc_id", "near_id").distinct()
-    near = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_print"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("fingerprint").to_pylist(), batch.column("near_print").to_pylist())
-            found = pa.array([likeness(_values(a), _values(b)) for a, b in pairs], pa.float64())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "near_id": batch.column("near_id"), "likeness": found})
-
     kind = prints.schema["doc_id"].dataType.simpleString()
-    joined = pairs.join(prints, "doc_id").join(near, "near_id")
-    return joined.mapInArrow(verify, f"doc_id {kind}, near_id {kind}, likeness double").where(F.col("likeness") >= threshold)
+    keys = prints.select("doc_id", F.sha2("fingerprint", 256).alias("key"))
+    named = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("first_id")), "key").groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
+    firsts = prints.join(named.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_bands(_values(x), threshold) for x in batch.column("fingerprint").to_pylist()]
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(rows)), "band": np.concatenate(found)})
+
+    banded = firsts.mapInArrow(band, f"doc_id {kind}, band bigint")
+    # Bands that hold the same documents are compared once.
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), *members).where("n > 1")
+    shared = shared.groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band"))
+    cells = F.ceil(F.col("n") / CELL).cast("int")
+    placed = banded.join(shared.select("band", cells.alias("cells")), "band").withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int"))
+    paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other")).select(
+        "band", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "doc_id"
+    )
+    compared = paired.join(firsts, "doc_id").groupBy("band", "low", "high").applyInArrow(
+        lambda cell: _first_like(cell, threshold), f"doc_id {kind}, near_id {kind}, likeness double"
+    )
+    best = compared.groupBy(F.col("doc_id").alias("first_id")).agg(F.min(F.struct("near_id", "likeness")).alias("best"))
+    near = F.coalesce("best", F.struct(F.col("first_id").alias("near_id"), F.lit(1.0).alias("likeness")))
+    return named.join(best, "first_id", "left").select("doc_id", near.alias("near")).select("doc_id", "near.*").where("near_id < doc_id")
 
 
 def in_order(docs: DataFrame, *columns: str) -> DataFrame:

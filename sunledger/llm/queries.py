@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, packing, quality_classifier, quality_rules, repeated_passages, sharding
+from sunledger.session import shared_dir
 
 GOOD = 0.3
 
@@ -24,8 +25,11 @@ def _fold(folds: int = 5) -> Column:
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of copies with another second half."""
-    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+    """Fingerprints of all documents and of copies with another second half, and the earliest document each is like."""
+    shared_dir(spark)
+    compared = fingerprints.compare_with_edits(_table(spark, folder, "documents")).checkpoint()
+    near = fingerprints.near_duplicates(compared).select("doc_id", "near_id")
+    return compared.join(near, "doc_id", "left")
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

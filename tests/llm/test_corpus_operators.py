@@ -77,6 +77,19 @@ def test_fingerprints_follow_edits(docs, empty):
     assert {(48, 2), (49, 2)} <= pairs
 
 
+def test_near_duplicates_are_found_among_unrelated_texts(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    text = random.integers(0, 16, 200)
+    change = lambda share: np.where(random.random(200) < share, (text + random.integers(1, 16, 200)) % 16, text)
+    prints = [change(0.4) for _ in range(300)] + [text, change(0.05), text]  # the first 300 share bands with the last, but are not like them
+    rows = [(i, "".join("0123456789abcdef"[v] for v in x)) for i, x in enumerate(prints)]
+    for cell in (fingerprints.CELL, 20):
+        monkeypatch.setattr(fingerprints, "CELL", cell, raising=False)
+        found = fingerprints.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, fingerprint string")).collect()
+        near = {r["doc_id"]: r["near_id"] for r in found}
+        assert (near.get(301), near.get(302)) == (300, 300) and 300 not in near
+
+
 def _sets() -> list[frozenset]:
     out = []
     for text in TEXTS:
