@@ -25,8 +25,8 @@ CUTOFF = 60.0
 # Spread that every statistic has at least, so rare harmless symbols or a
 # repeated line do not count as far out where most texts have none.
 LEAST_SPREAD = 0.15
-# Groups with fewer texts are judged by the estimate for all texts.
-MIN_GROUP = 200
+# The estimate for all texts counts in each group as much as this many texts do.
+COMMON = 10
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -83,18 +83,39 @@ def _vector() -> list[Column]:
     ]
 
 
-def _estimate(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Per group: count n, means m0.. and the Cholesky factor l00, l10, l11.. of the covariance."""
-    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
-    sums = rows.groupBy(*keys).agg(
+def _moments(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Per group: count n, means m0.. and covariances c00, c10, c11.."""
+    return rows.groupBy(*keys).agg(
         F.count("*").alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
-        *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs),
+        *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)),
     )
+
+
+def _factored(sums: DataFrame, size: int) -> DataFrame:
+    """sums with the Cholesky factor l00, l10, l11.. of the covariance, stored, as its terms build on each other."""
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
     for i, j in pairs:
         known = sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         rest = F.col(f"c{i}{j}") - known
         sums = sums.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD**2) if i == j else rest / F.col(f"l{j}{j}"))
-    return sums.drop(*(f"c{i}{j}" for i, j in pairs))
+    return sums.checkpoint()
+
+
+def _blended(own: DataFrame, common: DataFrame, size: int) -> DataFrame:
+    """Moments of each group, mixed with the common ones the more the fewer texts it has.
+
+    The distance between the two centres adds to the spread, so a few texts of an
+    unusual source are not rejected for their source; a text alone has no such
+    company and is judged nearly as any other.
+    """
+    both = own.crossJoin(F.broadcast(common.select(*(F.col(c).alias(f"all_{c}") for c in common.columns if c[0] in "mc"))))
+    share = COMMON / (F.col("n") + COMMON)
+    mix = lambda c: (1 - share) * F.col(c) + share * F.col(f"all_{c}")
+    apart = lambda i: F.col(f"m{i}") - F.col(f"all_m{i}")
+    return both.select(
+        "group_key", *(mix(f"m{i}").alias(f"m{i}") for i in range(size)),
+        *((mix(f"c{i}{j}") + share * (1 - share) ** 2 * apart(i) * apart(j)).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)),
+    )
 
 
 def _distance(size: int) -> Column:
@@ -115,7 +136,7 @@ def _robust(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     for _ in range(STEPS):
         near = rows.join(start, keys).withColumn("distance", _distance(size)).select(*rows.columns, "distance")
         limit = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
-        start = _estimate(near.join(limit, keys).where("distance <= limit"), keys, size).checkpoint()
+        start = _factored(_moments(near.join(limit, keys).where("distance <= limit"), keys, size), size)
     return start
 
 
@@ -137,11 +158,8 @@ def judge(docs: DataFrame) -> DataFrame:
     rows = rows.select("*", *(x.alias(f"x{i}") for i, x in enumerate(vector)), group.alias("group_key")).checkpoint()
     judged = rows.where(~F.col("base_failed"))
     names = [f"x{i}" for i in range(size)]
-    large = judged.groupBy("group_key").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_GROUP).select("group_key")
-    parts = judged.join(large, "group_key", "left_semi").select("group_key", *names)
-    estimates = _robust(parts.unionByName(judged.select(F.lit("").alias("group_key"), *names)), ["group_key"], size)
-    whole = F.when(F.col("own.n").isNotNull(), F.col("own.group_key")).otherwise(F.lit(""))
-    chosen = rows.select("group_key").distinct().alias("all").join(estimates.alias("own"), "group_key", "left").select(F.col("all.group_key").alias("group_key"), whole.alias("estimate"))
-    limits = chosen.join(estimates.withColumnRenamed("group_key", "estimate"), "estimate").drop("estimate", "n")
+    own = _robust(judged.select("group_key", *names), ["group_key"], size)
+    common = _robust(judged.select(F.lit("").alias("group_key"), *names), ["group_key"], size)
+    limits = _factored(_blended(own, common, size), size)
     kept = ~F.col("base_failed") & (F.coalesce(_distance(size), F.lit(0.0)) <= CUTOFF)
     return rows.join(limits, "group_key", "left").withColumn("kept", kept).select(*(c for c in docs.columns if c not in [*made, "text"]), *made)

@@ -215,6 +215,15 @@ def test_rules_reject_the_outlier_only(spark, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_rules_judge_a_small_source_by_its_own_texts(spark):
+    pick = random.Random(4)
+    text = lambda mark: " ".join(pick.choice(["alpha", "beta", "gamma", "of", "the", "delta", "so"]) + mark for _ in range(80))
+    rows = [(i, text(""), "en", "prose") for i in range(400)] + [(400 + i, text("#*|<>&"), "en", "tables") for i in range(40)]
+    rows += [(440 + i, text("#*|<>&"), "en", "few tables") for i in range(4)]
+    verdicts = quality_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert all(r["kept"] or r["base_failed"] for r in verdicts)
+
+
 def test_shards_are_even_and_slots_gapless(docs, empty):
     rows = sharding.assign_shards(docs, shards=4).collect()
     sizes, slots = [0] * 4, [[] for _ in range(4)]
