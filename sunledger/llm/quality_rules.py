@@ -19,12 +19,15 @@ MAX_REPEATED = 0.5
 # Share of a group whose covariance determinant is made small, and how often
 # the estimate is improved; each step can only lower the determinant.
 BULK, STEPS = 0.75, 4
-# Squared distance, in units of the bulk's spread, that a text may have: far
-# beyond what a normal distribution of the statistics would ever reach.
-CUTOFF = 60.0
-# Spread that every statistic has at least, so rare harmless symbols or a
-# repeated line do not count as far out where most texts have none.
-LEAST_SPREAD = 0.15
+# The bulk spreads less than all texts do: for four normal statistics, its
+# covariance times this is theirs.
+CONSISTENT = 1.4866
+# Squared distance that 99.9 % of texts stay below, if four statistics are normal.
+CUTOFF = 18.47
+# Spread that each statistic has at least, so rare harmless symbols or a repeated
+# line do not count as far out where most texts have none, while each statistic
+# can still reject a text on its own.
+LEAST_SPREAD = (0.15, 0.2, 0.2, 0.1)
 # The estimate for all texts counts in each group as much as this many texts do.
 COMMON = 10
 
@@ -87,7 +90,7 @@ def _moments(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     """Per group: count n, means m0.. and covariances c00, c10, c11.."""
     return rows.groupBy(*keys).agg(
         F.count("*").alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
-        *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)),
+        *((CONSISTENT * F.covar_pop(f"x{i}", f"x{j}")).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)),
     )
 
 
@@ -97,7 +100,7 @@ def _factored(sums: DataFrame, size: int) -> DataFrame:
     for i, j in pairs:
         known = sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         rest = F.col(f"c{i}{j}") - known
-        sums = sums.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD**2) if i == j else rest / F.col(f"l{j}{j}"))
+        sums = sums.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[i] ** 2) if i == j else rest / F.col(f"l{j}{j}"))
     return sums.checkpoint()
 
 

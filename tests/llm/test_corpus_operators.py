@@ -224,6 +224,17 @@ def test_rules_judge_a_small_source_by_its_own_texts(spark):
     assert all(r["kept"] or r["base_failed"] for r in verdicts)
 
 
+def test_repetition_alone_can_reject_a_text(spark):
+    pick = random.Random(6)
+    words = lambda n: " ".join("".join(pick.choices("abcdefgh", k=pick.randint(4, 8))) for _ in range(n))
+    phrase = words(24)
+    texts = [words(100) for _ in range(300)] + [f"{phrase} {words(52)} {phrase}", words(92) + "\nstop" * 8]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    rows = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
+    assert not any(rows[i]["kept"] or rows[i]["base_failed"] for i in (300, 301))
+    assert sum(rows[i]["kept"] for i in range(300)) >= 297
+
+
 def test_shards_are_even_and_slots_gapless(docs, empty):
     rows = sharding.assign_shards(docs, shards=4).collect()
     sizes, slots = [0] * 4, [[] for _ in range(4)]
