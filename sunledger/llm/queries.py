@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, packing, quality_classifier, quality_rules, repeated_passages, sharding
+from sunledger.llm import byte_pairs, chosen_path, fingerprints, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, whitening
 from sunledger.session import shared_dir
 
 GOOD = 0.3
@@ -94,3 +94,16 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once strings of 100 bytes that occur earlier are cut."""
     return repeated_passages.summarise(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one row each."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    ).select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 3, 1 and 2 in turn."""
+    return mixing.taken_words(_table(spark, folder, "documents"), (3, 1, 2))
