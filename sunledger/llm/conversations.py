@@ -116,7 +116,7 @@ def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _faults(messages: DataFrame) -> DataFrame:
     """Messages in order, as place from 1 on in their conversation, with fault, initial and what changes from the one before."""
     whole = Window.partitionBy("conv_id")
-    order = [F.col("turn").asc_nulls_first(), F.col("role"), F.col("digest")]
+    order = [F.col("turn").asc_nulls_first(), F.col("role"), F.col("text")]
     words = F.regexp_replace("text", _BLANK, "")
     rows = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
