@@ -31,7 +31,7 @@ SHARD_BLOCKS = 4096
 SHARE, MOST = 1.5, 2.0
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_CELL_ROWS = 10_000
+_CELL_ROWS = 2_000
 
 
 def target_words(sizes: Mapping, weights: Mapping, share: float = SHARE, most: float = MOST) -> dict:
@@ -98,7 +98,7 @@ def source_sizes(rows: DataFrame) -> dict[str | None, int]:
 def locate(rows: DataFrame, targets: Mapping, sizes: Mapping) -> DataFrame:
     """rows with source_id, source_size, target, and start: the words of the source before this text.
 
-    Running sums are taken in cells of about 10,000 rows and continued over
+    Running sums are taken in cells of about 2,000 rows and continued over
     the cells' totals, so that no source is summed in one task.
     """
     names = [(i, s, sizes[s], float(targets[s])) for i, s in enumerate(sizes)]
@@ -149,7 +149,9 @@ def mix(located: DataFrame, targets: Mapping, sizes: Mapping, block: int = BLOCK
         "source_id", "block", "doc_id", "start", (begin - F.col("start")).alias("first"),
         (F.least(end, (F.col("block") + 1) * block) - begin).alias("words"),
     )
-    return draw(located.sparkSession, targets, sizes, block, shard_blocks, seed).join(pieces, ["source_id", "block"])
+    places = draw(located.sparkSession, targets, sizes, block, shard_blocks, seed)
+    # Both sides grow with the texts; the planner cannot know how many places a shard has.
+    return places.hint("merge").join(pieces, ["source_id", "block"])
 
 
 def taken_words(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
