@@ -58,6 +58,35 @@ def dc_scale_report(raw_gen: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame
     return _scale_report(medians, cfg)
 
 
+def dc_tests(raw_gen: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per plant, what decides whether its median AC/DC ratio is below the floor: one row, whatever the number of lines.
+
+    n ratios, n_below of them below the floor, the largest below it and the
+    smallest that is not. Tests of separate lines add up to the test of all
+    of them (see dc_decision).
+    """
+    low = F.col("ratio") < F.lit(cfg.dc_ratio_floor)
+    return _line_ratios(raw_gen).groupBy("plant_id").agg(
+        F.count("ratio").alias("n"),
+        F.count_if(low).alias("n_below"),
+        F.max(F.when(low, F.col("ratio"))).alias("last_below"),
+        F.min(F.when(~low, F.col("ratio"))).alias("first_above"),
+    )
+
+
+def dc_decision(tests: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Whether each plant's DC is rescaled, exactly as in dc_scale_report, from the dc_tests of any number of deliveries."""
+    middle = F.col("last_below") + (F.col("first_above") - F.col("last_below")) * 0.5
+    below, above = 2 * F.col("n_below"), F.col("n")
+    return tests.groupBy("plant_id").agg(
+        F.sum("n").alias("n"), F.sum("n_below").alias("n_below"), F.max("last_below").alias("last_below"), F.min("first_above").alias("first_above")
+    ).select(
+        "plant_id",
+        # With as many ratios below the floor as above, the median lies halfway between the two nearest.
+        F.when(below == above, F.coalesce(middle < F.lit(cfg.dc_ratio_floor), F.lit(False))).otherwise(below > above).alias("rescaled"),
+    )
+
+
 def approx_dc_scale_report(raw_gen: DataFrame, cfg: FleetConfig = DEFAULT, accuracy: int = 10_000) -> DataFrame:
     """The DC unit test with a one-pass approximate median (rank error n / accuracy)."""
     medians = (
@@ -126,14 +155,14 @@ def normalize_weather(raw_weather: DataFrame) -> DataFrame:
     )
 
 
-def first_in_file_order(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_in_file_order(lines: DataFrame, key: Sequence[str], order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Keep, per key, the line with the smallest (source_file, line_no).
 
     Strings compare by code point. Copies of one line tie harmlessly since
     they are identical. Spark plans the ``row_number() = 1`` filter as a
     window group limit, so it drops losers before and after the shuffle.
     """
-    first = Window.partitionBy(*key).orderBy(*(F.col(c).asc() for c in FILE_ORDER))
+    first = Window.partitionBy(*key).orderBy(*(F.col(c).asc() for c in order))
     return lines.withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") == 1).drop("__rank")
 
 

@@ -1,5 +1,5 @@
-"""Incremental storage of log deliveries: insert-if-absent by key, with the
-DC repair decided over every line stored so far.
+"""Incremental storage of log deliveries: the first line in file order wins,
+whatever order the lines arrive in, with the DC repair decided over all of them.
 
 Each applied batch writes its new rows under its own batch and attempt
 folders and then appends a commit record; readers only see committed
@@ -7,44 +7,51 @@ attempts. A batch that dies halfway leaves files nobody reads, and
 re-applying a committed batch is skipped, so every line counts exactly once
 however often a job stops and restarts.
 
-Stored generation keeps the raw DC value. The repair decision is the exact
-median AC/DC test over all committed lines, applied when the table is read,
-so a plant whose decision changes as lines accumulate has all its stored DC
-follow the new decision.
+A batch adds only lines that come before the stored line of their reading. A
+replaced line stays in its file, and readers take the first line of each
+reading, so no stored file is ever rewritten.
+
+Stored generation keeps the raw DC value. Each batch adds one row per plant
+with what decides the DC test, so that reading the table repairs DC by a
+decision over all lines without reading them again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
 from sunledger.config import DEFAULT, FleetConfig
-from sunledger.functions.columns import parse_reading_time, ratio
-from sunledger.operators.cleaning import first_in_file_order, normalize_weather
+from sunledger.functions.columns import parse_reading_time
+from sunledger.operators.cleaning import (
+    FILE_ORDER,
+    GENERATION_KEY,
+    WEATHER_KEY,
+    dc_decision,
+    dc_tests,
+    first_in_file_order,
+    normalize_weather,
+)
 from sunledger.operators.lookup import lookup_table
-from sunledger.operators.quantiles import exact_quantile
 from sunledger.session import is_missing
 
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("batch", LongType(), False),
-        StructField("attempt", StringType(), False),
-        StructField("source_file", StringType(), True),
-    ]
-)
+_COMMITS = "batch bigint, attempt string, source_file string"
+_SCHEMAS = {
+    "generation": (
+        "source_file string, line_no bigint, reading_time timestamp_ntz, inverter_id string, plant_id bigint, "
+        "dc_raw double, ac_power double, daily_yield double, total_yield double"
+    ),
+    "weather": (
+        "source_file string, line_no bigint, reading_time timestamp_ntz, plant_id bigint, "
+        "ambient_temp double, module_temp double, irradiation double"
+    ),
+    "dc_tests": "plant_id bigint, n bigint, n_below bigint, last_below double, first_above double",
+}
+_KEYS = {"generation": GENERATION_KEY, "weather": WEATHER_KEY}
 
 
 def generation_line_rows(raw_gen: DataFrame) -> DataFrame:
@@ -62,6 +69,11 @@ def generation_line_rows(raw_gen: DataFrame) -> DataFrame:
     )
 
 
+def reading_days(rows: DataFrame) -> list:
+    """The distinct reading days of some rows: at most one per day of the period."""
+    return [r[0] for r in rows.select(F.to_date("reading_time")).distinct().collect()]
+
+
 class DeliveryStore:
     def __init__(self, spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT):
         self.spark = spark
@@ -69,95 +81,51 @@ class DeliveryStore:
         self.cfg = cfg
         self._pending: tuple[int, str] | None = None
 
-    # Commit log.
-    def _commits(self) -> DataFrame | None:
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """Rows written under path, or none if nothing was written yet."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(schema).option("basePath", f"{self.root}/{path.split('/batch=')[0]}").parquet(f"{self.root}/{path}")
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return None
+            return self.spark.createDataFrame([], schema)
 
-    def committed_batches(self) -> set[int]:
-        commits = self._commits()
-        if commits is None:
-            return set()
-        return {r["batch"] for r in commits.select("batch").distinct().collect()}
+    # Commit log.
+    def commits(self) -> DataFrame:
+        """(batch, attempt, source_file) of everything applied so far."""
+        return self._read("_commits", _COMMITS)
 
-    def applied_files(self) -> set[str]:
-        commits = self._commits()
-        if commits is None:
-            return set()
-        return {r["source_file"] for r in commits.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()}
+    def is_committed(self, batch: int) -> bool:
+        return not self.commits().where(F.col("batch") == batch).isEmpty()
 
     def next_batch(self) -> int:
-        return max(self.committed_batches(), default=-1) + 1
+        return self.commits().agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
 
-    def _committed(self, table: str, schema: StructType, days: list | None = None) -> DataFrame:
-        """Committed rows of ``table``; with ``days``, only those reading days are read."""
-        commits = self._commits()
-        empty = self.spark.createDataFrame([], schema)
-        if commits is None:
-            if self._pending is None:
-                return empty
-            commits = self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        partitions = [StructField("batch", LongType()), StructField("attempt", StringType())]
-        if table in _BY_DAY:
-            partitions.append(StructField("day", DateType()))
-        try:
-            stored = (
-                self.spark.read.schema(StructType([*schema.fields, *partitions]))
-                .option("basePath", f"{self.root}/{table}")
-                .parquet(f"{self.root}/{table}")
-            )
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return empty
+    def _committed(self, table: str, schema: str, days: list | None = None) -> DataFrame:
+        """All committed rows of ``table``; with ``days``, only those reading days are read."""
+        stored = self._read(table, f"{schema}, batch bigint, attempt string" + (", day date" if table in _KEYS else ""))
         if days is not None:
             stored = stored.where(F.col("day").isin(days))
-        done = commits.select("batch", "attempt").distinct()
+        done = self.commits().select("batch", "attempt").distinct()
         if self._pending is not None:
             done = done.unionByName(self.spark.createDataFrame([self._pending], "batch bigint, attempt string"))
         # The commit log grows with every batch, so the join strategy is left to
         # adaptive execution, which broadcasts it only while it is small.
-        return stored.join(done, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+        return stored.join(done, ["batch", "attempt"], "left_semi").drop("batch", "attempt", *(["day"] if table in _KEYS else []))
 
     # Stored relations.
-    def stored_generation_rows(self, days: list | None = None) -> DataFrame:
-        return self._committed("generation", _generation_schema(), days)
-
-    def stored_weather(self, days: list | None = None) -> DataFrame:
-        return self._committed("weather", _weather_schema(), days)
-
-    def stored_ratios(self) -> DataFrame:
-        return self._committed("ratios", _ratio_schema())
-
-    def dc_decision(self) -> DataFrame:
-        medians = exact_quantile(
-            self.stored_ratios(), ["plant_id"], "ratio", 0.5, out="median_ratio", accuracy=self.cfg.quantile_accuracy
-        )
-        return lookup_table(
-            medians.select("plant_id", (F.col("median_ratio") < F.lit(self.cfg.dc_ratio_floor)).alias("rescaled"))
-        )
+    def stored(self, table: str, days: list | None = None) -> DataFrame:
+        """Generation or weather rows with their file positions: the first line of each reading."""
+        return first_in_file_order(self._committed(table, _SCHEMAS[table], days), _KEYS[table])
 
     def generation(self) -> DataFrame:
-        """The stored generation table with DC repaired by the current decision."""
-        rows = self.stored_generation_rows()
-        return rows.join(self.dc_decision(), "plant_id", "left").select(
-            "reading_time",
-            "inverter_id",
-            F.when(F.col("rescaled"), F.col("dc_raw") / F.lit(self.cfg.dc_scale_divisor))
-            .otherwise(F.col("dc_raw"))
-            .alias("dc_power"),
-            "ac_power",
-            "daily_yield",
-            "total_yield",
+        """The stored generation table with DC repaired by the decision over all lines so far."""
+        decision = lookup_table(dc_decision(self._committed("dc_tests", _SCHEMAS["dc_tests"]), self.cfg))
+        dc = F.when(F.col("rescaled"), F.col("dc_raw") / F.lit(self.cfg.dc_scale_divisor)).otherwise(F.col("dc_raw"))
+        return self.stored("generation").join(decision, "plant_id", "left").select(
+            "reading_time", "inverter_id", dc.alias("dc_power"), "ac_power", "daily_yield", "total_yield"
         )
 
-    def generation_with_plant(self, days: list | None = None) -> DataFrame:
-        return self.stored_generation_rows(days).select("reading_time", "inverter_id", "plant_id", "ac_power")
-
     # Applying a batch.
     def including(self, batch: int, attempt: str) -> DeliveryStore:
         """A view of the store that also sees one not yet committed attempt."""
@@ -166,122 +134,59 @@ class DeliveryStore:
         return view
 
     def batch_rows(self, table: str) -> DataFrame:
-        """Rows the pending attempt inserted into ``table``."""
+        """Rows the pending attempt added to ``table``."""
         batch, attempt = self._pending
-        schema = _generation_schema() if table == "generation" else _weather_schema()
-        try:
-            return (
-                self.spark.read.schema(StructType([*schema.fields, StructField("day", DateType())]))
-                .parquet(f"{self.root}/{table}/batch={batch}/attempt={attempt}")
-                .select(*schema.fieldNames())
-            )
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self._read(f"{table}/batch={batch}/attempt={attempt}", f"{_SCHEMAS[table]}, day date").drop("day")
 
-    def derived(self, name: str, schema: StructType, key: list[str]) -> DataFrame:
+    def derived(self, name: str, schema: str, key: list[str]) -> DataFrame:
         """Latest committed row per key of a derived output."""
-        rows = self._committed(f"derived/{name}", StructType([*schema.fields, StructField("__batch", LongType())]))
-        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*schema.fieldNames()), F.col("__batch")).alias("__row"))
+        rows = self._committed(f"derived/{name}", f"{schema}, __batch bigint")
+        values = [c for c in rows.columns if c != "__batch"]
+        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__row"))
         return latest.select("__row.*")
 
+    def _add_first_lines(self, table: str, lines: DataFrame, written: str) -> None:
+        """Store the lines that come before every stored line of their reading.
+
+        Only the days that the batch touches are read. Of a line delivered
+        again the stored copy wins, so nothing is added twice.
+        """
+        known = self._committed(table, _SCHEMAS[table], reading_days(lines)).withColumn("__new", F.lit(False))
+        both = known.unionByName(lines.withColumn("__new", F.lit(True)))
+        first = first_in_file_order(both, _KEYS[table], (*FILE_ORDER, "__new")).where("__new").drop("__new")
+        # Rebalancing gives each day few files, and a day of very many rows several tasks.
+        by_day = first.withColumn("day", F.to_date("reading_time")).hint("rebalance", F.col("day"))
+        by_day.write.partitionBy("day").parquet(f"{self.root}/{table}/{written}")
+
     def apply(
         self,
         batch: int,
         generation_lines: DataFrame | None,
         weather_lines: DataFrame | None,
-        files: Iterable[str] = (),
+        files: DataFrame | None = None,
         derive: Callable[[DeliveryStore], dict[str, DataFrame]] | None = None,
     ) -> bool:
         """Merge one batch of lines and commit it; False when it was committed before.
 
         ``generation_lines`` are typed raw lines as ``read_generation`` gives
-        them and ``weather_lines`` as ``read_weather`` gives them. ``derive``
-        sees the store including this batch and returns outputs to store with
-        it; they become visible in the same commit.
+        them and ``weather_lines`` as ``read_weather`` gives them. ``files``
+        (source_file) are recorded with the batch. ``derive`` sees the store
+        including this batch and returns outputs to store with it; they become
+        visible in the same commit.
         """
-        if batch in self.committed_batches():
+        if self.is_committed(batch):
             return False
         attempt = uuid.uuid4().hex
         written = f"batch={batch}/attempt={attempt}"
         if generation_lines is not None:
-            lines = generation_line_rows(generation_lines)
-            candidates = first_in_file_order(lines, ["reading_time", "inverter_id"])
-            existing = self.stored_generation_rows(reading_days(lines)).select("reading_time", "inverter_id")
-            _write_by_day(
-                candidates.join(existing, ["reading_time", "inverter_id"], "left_anti").select(
-                    *_generation_schema().fieldNames()
-                ),
-                f"{self.root}/generation/{written}",
-            )
-            lines.where((F.col("dc_raw") > 0) & F.col("ac_power").isNotNull()).select(
-                "plant_id", ratio(F.col("ac_power"), F.col("dc_raw")).alias("ratio")
-            ).write.parquet(f"{self.root}/ratios/{written}")
+            self._add_first_lines("generation", generation_line_rows(generation_lines), written)
+            dc_tests(generation_lines, self.cfg).write.parquet(f"{self.root}/dc_tests/{written}")
         if weather_lines is not None:
-            wlines = normalize_weather(weather_lines)
-            candidates = first_in_file_order(wlines, ["plant_id", "reading_time"])
-            existing = self.stored_weather(reading_days(wlines)).select("plant_id", "reading_time")
-            _write_by_day(
-                candidates.join(existing, ["plant_id", "reading_time"], "left_anti").select(
-                    *_weather_schema().fieldNames()
-                ),
-                f"{self.root}/weather/{written}",
-            )
+            self._add_first_lines("weather", normalize_weather(weather_lines), written)
         if derive is not None:
             for name, df in derive(self.including(batch, attempt)).items():
-                df.withColumn("__batch", F.lit(batch).cast("bigint")).write.parquet(
-                    f"{self.root}/derived/{name}/{written}"
-                )
-        names = sorted(set(files)) or [None]
-        record = self.spark.createDataFrame([(batch, attempt, f) for f in names], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+                df.withColumn("__batch", F.lit(batch).cast("bigint")).write.parquet(f"{self.root}/derived/{name}/{written}")
+        record = self.spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")
+        names = self.spark.createDataFrame([(None,)], "source_file string") if files is None else files
+        record.join(names).select("batch", "attempt", "source_file").coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return True
-
-
-# Stored rows are partitioned by reading day, so merging a batch reads only
-# the days the batch touches instead of the whole history.
-_BY_DAY = ("generation", "weather")
-
-
-def reading_days(rows: DataFrame) -> list:
-    """The distinct reading days of some rows: at most one per day of the period."""
-    return [r[0] for r in rows.select(F.to_date("reading_time")).distinct().collect()]
-
-
-def _write_by_day(rows: DataFrame, path: str) -> None:
-    rows.withColumn("day", F.to_date("reading_time")).write.partitionBy("day").parquet(path)
-
-
-def _generation_schema() -> StructType:
-    return StructType(
-        [
-            StructField("source_file", StringType()),
-            StructField("line_no", LongType()),
-            StructField("reading_time", TimestampNTZType()),
-            StructField("inverter_id", StringType()),
-            StructField("plant_id", LongType()),
-            StructField("dc_raw", DoubleType()),
-            StructField("ac_power", DoubleType()),
-            StructField("daily_yield", DoubleType()),
-            StructField("total_yield", DoubleType()),
-        ]
-    )
-
-
-def _weather_schema() -> StructType:
-    return StructType(
-        [
-            StructField("source_file", StringType()),
-            StructField("line_no", LongType()),
-            StructField("reading_time", TimestampNTZType()),
-            StructField("plant_id", LongType()),
-            StructField("ambient_temp", DoubleType()),
-            StructField("module_temp", DoubleType()),
-            StructField("irradiation", DoubleType()),
-        ]
-    )
-
-
-def _ratio_schema() -> StructType:
-    return StructType([StructField("plant_id", LongType()), StructField("ratio", DoubleType())])

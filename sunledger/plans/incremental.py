@@ -1,61 +1,58 @@
 """Incremental ingest: apply log files as deliveries, in ascending file order.
 
 Each distinct ``source_file`` is one delivery. Deliveries are merged into the
-stored generation and weather tables by key, a new key being inserted and an
-existing key keeping its stored row. Applied files are recorded, an applied
-file is skipped, and a restarted run continues at the first unapplied file.
-
-Several consecutive files may be applied as one batch: within a batch the
-first line per key in (source_file, line_no) order wins, which is the row
-that applying the files one by one would have kept, so the stored tables
-are the same either way and far fewer jobs run.
+stored generation and weather tables by key, the first line in file order
+winning. Applied files are recorded, an applied file is skipped, and a
+restarted run continues at the first unapplied file.
+
+Several consecutive files may be applied as one batch. The first line of each
+reading wins whatever the batches are, so the stored tables are the same
+either way and far fewer jobs run.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
+from sunledger.operators.lookup import lookup_table
 from sunledger.plans.deliveries import DeliveryStore
 from sunledger.session import shared_dir
 from sunledger.streaming.logstream import STREAM_LAYOUT
 from sunledger.sources.logs import RawLogs, load_raw_logs, read_generation, read_weather
 
 
-def delivery_files(logs: RawLogs) -> list[str]:
-    """The distinct delivery file names of all three logs, ascending."""
-    files = (
-        logs.power_log.select("source_file")
-        .unionByName(logs.power_log_alt.select("source_file"))
-        .unionByName(logs.weather_log.select("source_file"))
-        .distinct()
-    )
-    # One row per delivered file: a short list of names, not data.
-    return sorted(r["source_file"] for r in files.collect())
-
-
-def apply_deliveries(
-    spark: SparkSession, logs: RawLogs, store: DeliveryStore, files_per_batch: int | None = None
-) -> list[list[str]]:
-    """Apply every unapplied file in ascending order; returns the batches applied."""
-    applied = store.applied_files()
-    pending = [f for f in delivery_files(logs) if f not in applied]
-    size = files_per_batch or max(1, len(pending))
-    batches = [pending[i : i + size] for i in range(0, len(pending), size)]
-    for files in batches:
+def delivery_files(logs: RawLogs) -> DataFrame:
+    """The distinct delivery file names of all three logs."""
+    names = [df.select("source_file") for df in logs.tables().values()]
+    return names[0].unionByName(names[1]).unionByName(names[2]).distinct()
+
+
+def apply_deliveries(spark: SparkSession, logs: RawLogs, store: DeliveryStore, files_per_batch: int | None = None) -> int:
+    """Apply every unapplied file in ascending order; returns the number of batches applied.
+
+    File names stay in tables: a batch takes all that are left, or the first
+    ``files_per_batch`` of them.
+    """
+    every = delivery_files(logs)
+    for applied in count():
+        files = every.join(store.commits(), "source_file", "left_anti")
+        if files_per_batch is not None:
+            files = files.orderBy("source_file").limit(files_per_batch)
+        # A fixed list, so that lines, files and commit record agree.
+        files = lookup_table(files)
+        if files.isEmpty():
+            return applied
+
         def of(df: DataFrame) -> DataFrame:
-            return df.where(F.col("source_file").isin(files))
+            return df.join(files, "source_file", "left_semi")
 
         store.apply(
-            store.next_batch(),
-            read_generation(of(logs.power_log), of(logs.power_log_alt)),
-            read_weather(of(logs.weather_log)),
-            files,
+            store.next_batch(), read_generation(of(logs.power_log), of(logs.power_log_alt)), read_weather(of(logs.weather_log)), files
         )
-    return batches
 
 
 def default_delivery_root(spark: SparkSession, root: str) -> str:

@@ -5,29 +5,22 @@ After each micro-batch the plant days touched by newly stored power or
 weather rows are recomputed from the store and stored with the batch; the
 result is the latest row per inverter day. A power row whose weather comes
 later is counted when that weather row arrives, since the weather row marks
-its plant day as touched.
+its plant day as touched. An earlier line may replace a stored one and leave an
+inverter day without daylight, so days without any are stored too and left
+out of the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, DateType
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import energy_kwh, reading_status, round_half_up
 from sunledger.plans.deliveries import DeliveryStore
-from sunledger.streaming.logstream import run_to_completion
+from sunledger.streaming.logstream import FILES_PER_BATCH, run_to_completion
 
-ENERGY_SCHEMA = StructType(
-    [
-        StructField("day", DateType()),
-        StructField("plant_id", LongType()),
-        StructField("inverter_id", StringType()),
-        StructField("actual_kwh", DoubleType()),
-        StructField("n_readings", LongType()),
-    ]
-)
+ENERGY = "day date, plant_id bigint, inverter_id string, actual_kwh double, n_readings bigint"
 
 
 def touched_readings(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -39,8 +32,8 @@ def touched_readings(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> DataFra
         .distinct()
     )
     days = sorted({r["day"] for r in touched.select("day").distinct().collect()})
-    power = view.generation_with_plant(days).withColumn("day", F.to_date("reading_time"))
-    weather = view.stored_weather(days).select("plant_id", "reading_time", "irradiation")
+    power = view.stored("generation", days).select("reading_time", "inverter_id", "plant_id", "ac_power", F.to_date("reading_time").alias("day"))
+    weather = view.stored("weather", days).select("plant_id", "reading_time", "irradiation")
     return (
         power.join(touched, ["plant_id", "day"], "left_semi")
         .join(weather, ["plant_id", "reading_time"])
@@ -49,19 +42,19 @@ def touched_readings(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> DataFra
 
 
 def daily_energy_updates(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> dict[str, DataFrame]:
-    daylight = touched_readings(view, cfg).where(F.col("irradiation") > 0)
-    updates = daylight.groupBy("day", "plant_id", "inverter_id").agg(
-        round_half_up(energy_kwh(F.sum("ac_power"), cfg)).alias("actual_kwh"),
-        F.count(F.lit(1)).alias("n_readings"),
+    daylight = F.col("irradiation") > 0
+    updates = touched_readings(view, cfg).groupBy("day", "plant_id", "inverter_id").agg(
+        round_half_up(energy_kwh(F.sum(F.when(daylight, F.col("ac_power"))), cfg)).alias("actual_kwh"),
+        F.count_if(daylight).alias("n_readings"),
     )
     return {"daily_energy": updates}
 
 
 def stream_daily_actual_energy(
-    spark: SparkSession, root: str, folder: str | None = None, cfg: FleetConfig = DEFAULT
+    spark: SparkSession, root: str, folder: str | None = None, cfg: FleetConfig = DEFAULT, files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the logs under ``root``; return daylight energy per inverter day."""
     store = run_to_completion(
-        spark, root, "daily_actual_energy", derive=lambda view: daily_energy_updates(view, cfg), folder=folder, cfg=cfg
+        spark, root, "daily_actual_energy", derive=lambda view: daily_energy_updates(view, cfg), folder=folder, cfg=cfg, files=files
     )
-    return store.derived("daily_energy", ENERGY_SCHEMA, ["day", "inverter_id"])
+    return store.derived("daily_energy", ENERGY, ["day", "inverter_id"]).where("n_readings > 0")

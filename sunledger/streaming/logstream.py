@@ -36,7 +36,7 @@ _WEATHER = "weather"
 
 # Version of the stream folders' layout; a new layout starts new folders
 # instead of resuming state written in an older one.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 # Files of each table that one micro-batch takes at most.
 FILES_PER_BATCH = 256
@@ -48,26 +48,26 @@ def stream_root(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_dir(spark)}/sunledger_streams/{STREAM_LAYOUT}/{job}/{digest}"
 
 
-def _file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _file_stream(spark: SparkSession, root: str, table: str, files: int) -> DataFrame:
     """New files of one table in the log folder, as a stream.
 
     The schema comes from the table's file metadata. The stream watches the
     table's file, or the part files of its folder, and later deliveries beside
     it named ``<table>.<anything>.parquet`` (for example ``power_log.0002.parquet``).
     A micro-batch takes a bounded number of files, so a first run does not hold
-    the whole history at once.
+    the whole history at once. Neither their number nor their order changes the result.
     """
     schema = spark.read.parquet(table_path(root, table)).schema
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
     return files.parquet(f"{root.rstrip('/')}/{table}{{,.*}}.parquet")
 
 
-def line_stream(spark: SparkSession, root: str, *, weather: bool = True) -> DataFrame:
+def line_stream(spark: SparkSession, root: str, *, weather: bool = True, files: int = FILES_PER_BATCH) -> DataFrame:
     """One stream of typed log lines with a ``kind`` column."""
-    gen = read_generation(_file_stream(spark, root, POWER_LOG), _file_stream(spark, root, POWER_LOG_ALT))
+    gen = read_generation(_file_stream(spark, root, POWER_LOG, files), _file_stream(spark, root, POWER_LOG_ALT, files))
     lines = gen.select(F.lit(_GENERATION).alias("kind"), "*", *(F.lit(None).cast("double").alias(c) for c in WEATHER_MEASURES))
     if weather:
-        wea = read_weather(_file_stream(spark, root, WEATHER_LOG))
+        wea = read_weather(_file_stream(spark, root, WEATHER_LOG, files))
         lines = lines.unionByName(
             wea.select(
                 F.lit(_WEATHER).alias("kind"),
@@ -100,8 +100,9 @@ def run_to_completion(
     derive: Callable[[DeliveryStore], dict[str, DataFrame]] | None = None,
     folder: str | None = None,
     cfg: FleetConfig = DEFAULT,
+    files: int = FILES_PER_BATCH,
 ) -> DeliveryStore:
-    """Process every line available now, resuming from the job's checkpoint."""
+    """Process every line available now, resuming from the job's checkpoint; a batch takes up to ``files`` files a table."""
     base = (folder or stream_root(spark, job, root)).rstrip("/")
     store = DeliveryStore(spark, f"{base}/store", cfg)
 
@@ -118,7 +119,7 @@ def run_to_completion(
             batch.unpersist()
 
     query = (
-        line_stream(spark, root, weather=weather)
+        line_stream(spark, root, weather=weather, files=files)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
