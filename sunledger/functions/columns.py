@@ -39,6 +39,16 @@ def parse_reading_time(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failed))
 
 
+def reading_time_or_null(text: Column) -> Column:
+    """parse_reading_time with NULL for text that fits neither layout or names no real date and time."""
+    year_first = text.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]$")
+    day_first = text.rlike("^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-5][0-9]$")
+    part = lambda i: F.get(F.split(text, "[- :]"), F.lit(i)).try_cast("int")
+    return F.when(year_first, F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5))).when(
+        day_first, F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
+    )
+
+
 def nan_to_null(value: Column) -> Column:
     """A double where NaN becomes NULL."""
     return F.nanvl(value, F.lit(None).cast("double"))
@@ -51,6 +61,11 @@ def text_to_double(text: Column) -> Column:
     )
 
 
+def is_number_or_missing(text: Column) -> Column:
+    """Whether text is a decimal number, with or without exponent, or a missing-value marker."""
+    return is_missing_text(text) | text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
 def is_missing_text(text: Column) -> Column:
     return text.isNull() | text.isin(*MISSING_TEXT)
 

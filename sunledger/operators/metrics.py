@@ -103,14 +103,14 @@ def inverter_performance(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> Data
     )
 
 
-def inverter_summary(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Per inverter: energies, ratio, lost energy, loss to downtime and availability.
+def _summary(modeled: DataFrame, keys: list[str], cfg: FleetConfig) -> DataFrame:
+    """Energies, ratio, lost energy, loss to downtime and availability of all readings with the same keys.
 
     The loss sums per-reading differences, so a reading with NULL actual
     power adds to expected energy but not to the loss.
     """
     return (
-        modeled.groupBy("plant_id", "inverter_id")
+        modeled.groupBy(*keys)
         .agg(
             *_energy_measures(),
             F.sum(F.col("expected_ac") - F.col("ac_power")).alias("__lost"),
@@ -119,8 +119,7 @@ def inverter_summary(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFram
             F.count_if(F.col("irradiation") > F.lit(cfg.sun_up)).alias("__sunny"),
         )
         .select(
-            "plant_id",
-            "inverter_id",
+            *keys,
             *_energy_columns(cfg),
             round_half_up(energy_kwh(F.col("__lost"), cfg)).alias("lost_kwh"),
             round_half_up(energy_kwh(F.col("__down_exp"), cfg)).alias("lost_to_downtime_kwh"),
@@ -131,6 +130,16 @@ def inverter_summary(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFram
     )
 
 
+def inverter_summary(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per inverter over the whole period: see _summary."""
+    return _summary(modeled, ["plant_id", "inverter_id"], cfg)
+
+
+def plant_months(modeled: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per month and plant: see _summary. Sums of the plant's readings are rounded once."""
+    return _summary(modeled, ["month", "plant_id"], cfg)
+
+
 def loss_by_plant(summary: DataFrame) -> DataFrame:
     """Per plant: total loss, loss to downtime and the downtime share in percent."""
     return (

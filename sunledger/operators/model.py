@@ -96,6 +96,13 @@ def modeled_readings(readings_df: DataFrame, capacity: DataFrame, cfg: FleetConf
     )
 
 
+def modeled_by_month(readings_df: DataFrame, capacity: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """modeled_readings with month, and expected power from the capacity that plant_capacity_by_month gives that month."""
+    months = daylight(readings_df).withColumn("month", F.trunc(F.to_date("reading_time"), "month"))
+    expected = F.col("capacity_kw") * unit_output(F.col("irradiation"), F.col("module_temp"), cfg)
+    return months.join(capacity.drop("n_readings"), ["plant_id", "month"], "left").withColumn("expected_ac", expected).drop("capacity_kw")
+
+
 def expected_power(modeled: DataFrame) -> DataFrame:
     """The performance table: expected AC power per daylight reading."""
     return modeled.select("reading_time", "inverter_id", "expected_ac")

@@ -42,29 +42,29 @@ class TableStore:
         self.spark = spark
         self.root = (root or default_store_root(spark)).rstrip("/")
 
-    def _path(self, name: str, version: str) -> str:
+    def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def stage(self, tables: Mapping[str, DataFrame]) -> str:
-        """Write new versions of ``tables`` without making them current; returns the version.
+    def stage(self, tables: Mapping[str, DataFrame], by: str | None = None) -> str:
+        """Write new versions of ``tables``, in folders ``by`` a column if given, without making them current; returns the version.
 
         Readers keep seeing the current tables until ``commit``; a staged
         version that is never committed is never read.
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
-            df.write.parquet(self._path(name, version))
+            df.write.parquet(self.path(name, version), partitionBy=by)
         return version
 
     def read_staged(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, version))
+        return self.spark.read.parquet(self.path(name, version))
 
     def discard(self, names: Iterable[str], version: str) -> None:
         """Remove the folders of a staged ``version`` this run wrote and will not commit."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for name in names:
-            path = jvm.org.apache.hadoop.fs.Path(self._path(name, version))
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name, version))
             path.getFileSystem(conf).delete(path, True)
 
     def commit(self, names: Iterable[str], version: str) -> None:
@@ -101,4 +101,4 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             raise LookupError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(self._path(name, version))
+        return self.spark.read.parquet(self.path(name, version))
