@@ -22,6 +22,7 @@ MISSING_TEXT = ("", "NA", "NaN")
 STATUS_OK = "ok"
 STATUS_DOWN = "down"
 STATUS_SUSPECT = "suspect"
+STATUSES = (STATUS_OK, STATUS_DOWN, STATUS_SUSPECT)
 
 
 def parse_reading_time(text: Column) -> Column:

@@ -17,7 +17,9 @@ from sunledger.config import DEFAULT_PLANT
 from sunledger.operators import cleaning, diagnosis, metrics, model, outages, profile, quality, reports
 from sunledger.operators.readings import daylight_sample as _daylight_sample
 from sunledger.operators.readings import generation_by_plant
+from sunledger.plans import ingest
 from sunledger.plans.fleet import Fleet
+from sunledger.sources.logs import load_raw_logs
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     return Fleet.from_folder(spark, root)
@@ -80,7 +82,7 @@ def dedupe_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    return quality.check_constraints(fleet.plants, fleet.inverters, fleet.generation, fleet.weather)
+    return ingest.constraint_report(fleet)
 
 
 # Profiling and load checks.
@@ -109,7 +111,7 @@ def approx_distinct_inverters(spark: SparkSession, root: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
     return profile.table_row_counts(
-        {"plants": fleet.plants, "inverters": fleet.inverters, "generation": fleet.generation, "weather": fleet.weather}
+        {"plants": fleet.plants, "inverters": fleet.inverters, "generation": fleet.energy_generation, "weather": fleet.weather}
     )
 
 
@@ -124,7 +126,7 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 def completeness(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    return quality.completeness(fleet.generation, fleet.inverters)
+    return quality.completeness(fleet.energy_generation, fleet.inverters)
 
 
 def ac_dc_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +144,7 @@ def night_power(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_weather(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    return quality.missing_weather(fleet.generation_by_plant, fleet.weather)
+    return quality.missing_weather(generation_by_plant(fleet.energy_lines, fleet.inverters), fleet.weather)
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +224,7 @@ def simultaneous_outage_days(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    return outages.shared_data_gaps(fleet.generation, fleet.inverters)
+    return outages.shared_data_gaps(fleet.energy_generation, fleet.inverters)
 
 
 def inverter_degradation(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +251,7 @@ def plant_capacity_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def explain_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     fleet = _fleet(spark, root)
-    generation = cleaning.clean_generation(fleet.energy_lines)
-    return diagnosis.explain_data_gaps(generation, fleet.inverters, fleet.weather, fleet.capacity)
+    return diagnosis.explain_data_gaps(fleet.energy_generation, fleet.inverters, fleet.weather, fleet.capacity)
 
 
 # Dashboard figures and drill-downs.
@@ -266,30 +267,39 @@ def daily_energy(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_energy(_fleet(spark, root).daily)
 
 
-def inverter_ranking(spark: SparkSession, root: str, plant_id: int = DEFAULT_PLANT) -> DataFrame:
-    return reports.inverter_ranking(_fleet(spark, root).summary, plant_id)
+def _plant_fleet(spark: SparkSession, root: str, plant_id: int) -> Fleet:
+    """One plant's fleet: the scans read, and everything later prepares, only its lines.
 
+    Calibration, repair and peer averages never look beyond a plant, so its
+    results are those of the whole fleet.
+    """
+    return Fleet(load_raw_logs(spark, root).of_plant(plant_id))
 
-def plant_flags(spark: SparkSession, root: str, plant_id: int = DEFAULT_PLANT) -> DataFrame:
-    return reports.plant_flags(_fleet(spark, root).flagged, plant_id)
 
+def _inverter_fleet(spark: SparkSession, root: str, inverter_id: str | None) -> tuple[Fleet, str | None]:
+    """The fleet of an inverter's plant, and the inverter: by default the first one of the default plant."""
+    if inverter_id is None:
+        fleet = _plant_fleet(spark, root, DEFAULT_PLANT)
+        return fleet, fleet.inverters.agg(F.min("inverter_id")).first()[0]
+    row = _fleet(spark, root).raw_generation.where(F.col("SOURCE_KEY") == inverter_id).select("PLANT_ID").first()
+    return _plant_fleet(spark, root, DEFAULT_PLANT if row is None else row[0]), inverter_id
 
-def first_inverter(fleet: Fleet, plant_id: int = DEFAULT_PLANT) -> str | None:
-    """The smallest inverter id of a plant, the drill-down's default choice."""
-    row = fleet.inverters.where(F.col("plant_id") == F.lit(plant_id)).agg(F.min("inverter_id")).first()
-    return None if row is None else row[0]
+
+def inverter_ranking(spark: SparkSession, root: str, plant_id: int = DEFAULT_PLANT) -> DataFrame:
+    return reports.inverter_ranking(_plant_fleet(spark, root, plant_id).summary, plant_id)
+
+
+def plant_flags(spark: SparkSession, root: str, plant_id: int = DEFAULT_PLANT) -> DataFrame:
+    return reports.plant_flags(_plant_fleet(spark, root, plant_id).flagged, plant_id)
 
 
 def inverter_days(spark: SparkSession, root: str, inverter_id: str | None = None) -> DataFrame:
-    fleet = _fleet(spark, root)
-    chosen = inverter_id if inverter_id is not None else first_inverter(fleet)
+    fleet, chosen = _inverter_fleet(spark, root, inverter_id)
     return reports.inverter_days(fleet.daily, chosen)
 
 
 def inverter_day_detail(spark: SparkSession, root: str, inverter_id: str | None = None) -> DataFrame:
-    fleet = _fleet(spark, root)
-    chosen = inverter_id if inverter_id is not None else first_inverter(fleet)
-    first_day = reports.inverter_days(fleet.daily, chosen).first()
-    if first_day is None:
-        return reports.inverter_day_detail(fleet.modeled, chosen, None).limit(0)
-    return reports.inverter_day_detail(fleet.modeled, chosen, first_day["day"])
+    """The inverter's first day with daylight."""
+    fleet, chosen = _inverter_fleet(spark, root, inverter_id)
+    day = fleet.readings_for_model.where(F.col("inverter_id") == F.lit(chosen)).agg(F.to_date(F.min("reading_time"))).first()[0]
+    return reports.inverter_day_detail(fleet.modeled, chosen, day)

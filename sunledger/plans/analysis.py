@@ -5,43 +5,15 @@ and summary views with the four loss reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
-from sunledger.operators import metrics, quality, reports
+from sunledger.operators import metrics, reports
 from sunledger.plans.fleet import Fleet
 
 
-def _check(df: DataFrame, name: str, value: str, inverter: bool = False, status: bool = False) -> DataFrame:
-    return df.select(
-        F.lit(name).alias("check"),
-        F.col("plant_id").cast("bigint").alias("plant_id"),
-        (F.col("inverter_id") if inverter else F.lit(None)).cast("string").alias("inverter_id"),
-        (F.col("status") if status else F.lit(None)).cast("string").alias("status"),
-        F.col(value).cast("double").alias("value"),
-    )
-
-
-def quality_report(fleet: Fleet) -> DataFrame:
-    """The six checks in one long relation, each row tagged by its check."""
-    cfg = fleet.cfg
-    parts = [
-        _check(quality.completeness(fleet.generation, fleet.inverters, cfg=cfg), "completeness", "pct_complete", inverter=True),
-        _check(quality.ac_dc_ratio(fleet.generation, fleet.inverters), "ac_dc_ratio", "avg_ac_dc_ratio"),
-        _check(quality.daytime_outages(fleet.energy_readings, cfg=cfg), "daytime_outages", "zero_readings", inverter=True),
-        _check(quality.night_power(fleet.energy_readings), "night_power", "night_power_readings"),
-        _check(quality.missing_weather(fleet.generation_by_plant, fleet.weather), "missing_weather", "readings_without_weather"),
-        _check(quality.status_counts(fleet.energy_readings), "status_counts", "readings", status=True),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def run_quality_checks(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Report the six data-quality checks over the logs under ``root``; changes nothing."""
-    return quality_report(Fleet.from_folder(spark, root, cfg))
+    return Fleet.from_folder(spark, root, cfg).quality_report
 
 
 def register_views(daily: DataFrame, flagged: DataFrame, summary: DataFrame) -> None:

@@ -1,16 +1,15 @@
-"""The fleet dashboard's questions as parameterized Spark SQL over named views.
+"""The fleet dashboard's questions, and caller-written SQL over the fleet's tables.
 
 Parameters are always bound as values (named SQL parameters), never spliced
-into SQL text. The shared summaries (per-inverter summary, daily
-performance and flagged days) are small relative to the readings and are
-persisted once per dashboard, and each distinct (SQL, parameters) request
-is computed once and reused.
+into SQL text. A session keeps one dashboard per log folder: as long as the
+folder's files and the settings stay the same, each distinct question is
+computed once and answered from its persisted result afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+import re
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,109 +17,109 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.config import DEFAULT, DEFAULT_PLANT, FleetConfig
 from sunledger.operators import reports
 from sunledger.plans.fleet import Fleet
-
-LIST_PLANTS_SQL = "SELECT plant_id FROM plants ORDER BY plant_id"
-DAILY_ENERGY_SQL = """
-SELECT plant_id, day, SUM(actual_kwh) AS actual_kwh, SUM(expected_kwh) AS expected_kwh
-FROM daily_performance WHERE plant_id = :plant_id GROUP BY plant_id, day ORDER BY day
-"""
-INVERTER_RANKING_SQL = """
-SELECT * FROM inverter_summary WHERE plant_id = :plant_id
-ORDER BY performance_ratio ASC NULLS FIRST, inverter_id
-"""
-PLANT_FLAGS_SQL = """
-SELECT * FROM flagged_days WHERE plant_id = :plant_id
-ORDER BY lost_kwh DESC NULLS LAST, inverter_id, day
-"""
-INVERTER_DAYS_SQL = "SELECT day FROM daily_performance WHERE inverter_id = :inverter_id ORDER BY day"
-INVERTER_DAY_DETAIL_SQL = """
-SELECT reading_time, ac_power AS actual_kw, expected_ac AS expected_kw
-FROM modeled_readings WHERE inverter_id = :inverter_id AND to_date(reading_time) = :day
-ORDER BY reading_time
-"""
+from sunledger.sources.logs import file_state
+
+# Names that SQL may use, and the fleet's relation behind each.
+RELATIONS = {
+    "plants": "plants",
+    "inverters": "inverters",
+    "generation": "generation",
+    "weather": "weather",
+    "readings": "readings",
+    "performance": "expected_power",
+    "modeled_readings": "modeled",
+    "daily_performance": "daily",
+    "flagged_days": "flagged",
+    "inverter_summary": "summary",
+}
+# Small beside the readings, and behind most questions.
+SHARED = ("daily_performance", "flagged_days", "inverter_summary")
+
+DEFAULT_VIEW_SQL = "SELECT * FROM inverter_summary WHERE plant_id = :plant_id ORDER BY performance_ratio, inverter_id"
 
 
 class FleetDashboard:
     def __init__(self, spark: SparkSession, fleet: Fleet):
         self.spark = spark
         self.fleet = fleet
-        self._answers: dict[tuple[str, tuple[tuple[str, Any], ...]], DataFrame] = {}
-        self._shared: dict[str, DataFrame] = {}
-
-    def _register(self) -> None:
-        if self._shared:
-            return
-        self._shared = {
-            "inverter_summary": self.fleet.summary.persist(),
-            "daily_performance": self.fleet.daily.persist(),
-            "flagged_days": self.fleet.flagged.persist(),
-        }
-        for name, df in self._shared.items():
-            df.createOrReplaceTempView(name)
-        self.fleet.plants.createOrReplaceTempView("plants")
-        self.fleet.inverters.createOrReplaceTempView("inverters")
-        self.fleet.modeled.createOrReplaceTempView("modeled_readings")
-        self.fleet.readings.createOrReplaceTempView("readings")
-
-    def query(self, sql: str, params: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL over the dashboard's views with named parameters; repeated calls reuse the result."""
-        self._register()
-        bound = dict(params or {})
-        key = (sql, tuple(sorted(bound.items())))
-        if key not in self._answers:
-            self._answers[key] = self.spark.sql(sql, args=bound).persist()
-        return self._answers[key]
-
-    def kpis(self) -> DataFrame:
-        self._register()
-        return reports.plant_kpis(self._shared["inverter_summary"])
+        self._kept: dict[Any, DataFrame] = {}
 
-    def list_plants(self) -> DataFrame:
-        return self.query(LIST_PLANTS_SQL)
+    def _once(self, question: Any, answer: Callable[[], DataFrame]) -> DataFrame:
+        if question not in self._kept:
+            self._kept[question] = answer().persist()
+        return self._kept[question]
 
-    def daily_energy(self, plant_id: int) -> DataFrame:
-        return self.query(DAILY_ENERGY_SQL, {"plant_id": plant_id})
+    def relation(self, name: str) -> DataFrame:
+        """One of RELATIONS; the shared ones are persisted."""
+        found = lambda: getattr(self.fleet, RELATIONS[name])
+        return self._once(name, found) if name in SHARED else found()
 
-    def inverter_ranking(self, plant_id: int) -> DataFrame:
-        return self.query(INVERTER_RANKING_SQL, {"plant_id": plant_id})
+    def query(self, sql: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run SQL over RELATIONS with named parameters; repeated calls reuse the result."""
+        bound = dict(params or {})
 
-    def plant_flags(self, plant_id: int) -> DataFrame:
-        return self.query(PLANT_FLAGS_SQL, {"plant_id": plant_id})
+        def run() -> DataFrame:
+            # Only what the text names is prepared; views may show another folder's data since the last call.
+            for name in RELATIONS:
+                if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+                    self.relation(name).createOrReplaceTempView(name)
+            return self.spark.sql(sql, args=bound)
 
-    def inverter_days(self, inverter_id: str) -> DataFrame:
-        return self.query(INVERTER_DAYS_SQL, {"inverter_id": inverter_id})
+        return self._once((sql, tuple(sorted(bound.items()))), run)
 
-    def inverter_day_detail(self, inverter_id: str, day: date) -> DataFrame:
-        return self.query(INVERTER_DAY_DETAIL_SQL, {"inverter_id": inverter_id, "day": day})
+    def kpis(self) -> DataFrame:
+        return self._once("kpis", lambda: reports.plant_kpis(self.relation("inverter_summary")))
 
     def drill_down(self, plant_id: int) -> dict[str, DataFrame]:
         """Every chart of one plant, opening on its worst inverter and that inverter's first day."""
+        summary, daily = self.relation("inverter_summary"), self.relation("daily_performance")
+        ask = lambda name, answer, *about: self._once((name, plant_id, *about), answer)
         answers = {
-            "list_plants": self.list_plants(),
-            "daily_energy": self.daily_energy(plant_id),
-            "inverter_ranking": self.inverter_ranking(plant_id),
-            "plant_flags": self.plant_flags(plant_id),
+            "list_plants": self._once("list_plants", lambda: reports.list_plants(self.fleet.plants).orderBy("plant_id")),
+            "daily_energy": ask("daily_energy", lambda: reports.daily_energy(daily, plant_id).orderBy("day")),
+            "inverter_ranking": ask("inverter_ranking", lambda: reports.inverter_ranking(summary, plant_id)),
+            "plant_flags": ask("plant_flags", lambda: reports.plant_flags(self.relation("flagged_days"), plant_id)),
         }
         worst = answers["inverter_ranking"].select("inverter_id").first()
         if worst is not None:
-            answers["inverter_days"] = self.inverter_days(worst["inverter_id"])
-            first_day = answers["inverter_days"].first()
-            if first_day is not None:
-                answers["inverter_day_detail"] = self.inverter_day_detail(worst["inverter_id"], first_day["day"])
+            days = answers["inverter_days"] = ask("inverter_days", lambda: reports.inverter_days(daily, worst[0]), worst[0])
+            first = days.first()
+            if first is not None:
+                detail = lambda: reports.inverter_day_detail(self.fleet.modeled, worst[0], first[0])
+                answers["inverter_day_detail"] = ask("inverter_day_detail", detail, worst[0], first[0])
         return answers
 
+    def release(self) -> None:
+        """Free all kept results; later questions are computed anew."""
+        for answer in self._kept.values():
+            answer.unpersist()
+        self._kept.clear()
+
+
+# The dashboard of each session and log folder, with the state of the input it shows.
+_open: dict[tuple[str, str], tuple[Any, FleetDashboard]] = {}
+
+
+def open_dashboard(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> FleetDashboard:
+    """The session's dashboard over the logs under ``root``, a new one if they or the settings have changed."""
+    key, state = (spark.sparkContext.applicationId, root), (file_state(spark, root), cfg)
+    known, board = _open.get(key, (None, None))
+    if known != state:
+        if board is not None:
+            board.release()
+        board = FleetDashboard(spark, Fleet.from_folder(spark, root, cfg))
+        _open[key] = state, board
+    return board
+
 
 def plant_dashboard(spark: SparkSession, root: str, plant_id: int = DEFAULT_PLANT, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Headline figures of every plant, with the chosen plant's drill-downs answered."""
-    board = FleetDashboard(spark, Fleet.from_folder(spark, root, cfg))
+    board = open_dashboard(spark, root, cfg)
     for answer in board.drill_down(plant_id).values():
         answer.count()
     return board.kpis()
 
 
-DEFAULT_VIEW_SQL = INVERTER_RANKING_SQL
-
-
 def run_view_query(
     spark: SparkSession,
     root: str,
@@ -128,6 +127,7 @@ def run_view_query(
     params: Mapping[str, Any] | None = None,
     cfg: FleetConfig = DEFAULT,
 ) -> DataFrame:
-    """Run caller-written SQL with bound parameters over the fleet's tables and views."""
-    board = FleetDashboard(spark, Fleet.from_folder(spark, root, cfg))
-    return board.query(sql, params if params is not None else {"plant_id": DEFAULT_PLANT})
+    """Run caller-written SQL with bound parameters over the fleet's tables and summaries (see RELATIONS)."""
+    if params is None:
+        params = {"plant_id": DEFAULT_PLANT} if sql == DEFAULT_VIEW_SQL else {}
+    return open_dashboard(spark, root, cfg).query(sql, params)

@@ -15,9 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.config import DEFAULT, FleetConfig
-from sunledger.operators import cleaning, metrics, model, readings
+from sunledger.operators import cleaning, metrics, model, quality, readings
 from sunledger.operators.lookup import lookup_table
 from sunledger.plans.store import TableStore
+from sunledger.session import shared_dir
 from sunledger.sources.logs import RawLogs, load_raw_logs, read_generation, read_weather
 
 
@@ -51,7 +52,8 @@ class Fleet:
 
     @cached_property
     def fixed_generation(self) -> DataFrame:
-        return cleaning.fix_dc_scale(self.raw_generation, self.dc_scale_report, self.cfg)
+        decision = lookup_table(cleaning.dc_decision(cleaning.dc_tests(self.raw_generation, self.cfg), self.cfg))
+        return cleaning.fix_dc_scale(self.raw_generation, decision, self.cfg)
 
     @cached_property
     def generation_lines(self) -> DataFrame:
@@ -92,6 +94,11 @@ class Fleet:
         """Generation lines for all that needs no DC power: no median of the raw lines is taken."""
         return cleaning.normalize_generation(self.raw_generation)
 
+    @cached_property
+    def energy_generation(self) -> DataFrame:
+        """Clean generation without DC power."""
+        return cleaning.clean_generation(self.energy_lines).drop("dc_power")
+
     @cached_property
     def energy_readings(self) -> DataFrame:
         """Readings without DC power."""
@@ -120,6 +127,13 @@ class Fleet:
     def expected_power(self) -> DataFrame:
         return model.expected_power(self.modeled)
 
+    @cached_property
+    def quality_report(self) -> DataFrame:
+        """The six quality checks: the readings are prepared once, for a small table that all checks read."""
+        shared_dir(self.inverters.sparkSession)
+        checks = quality.inverter_checks(self.generation_by_plant, self.weather, self.cfg).checkpoint()
+        return quality.quality_report(checks, cfg=self.cfg)
+
     # Metrics.
     @cached_property
     def daily(self) -> DataFrame:

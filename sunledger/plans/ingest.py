@@ -3,7 +3,7 @@
 Reads both inverter layouts and the weather log by column name, repairs DC
 per plant before deduplication, parses times, keeps the first line per key
 and stores plants, inverters, generation and weather together. The schema's
-rules are checked on the written tables before they become current: key or
+rules are checked on the lines' keys before anything is written: key or
 required-column violations stop the load and leave the current tables as
 they were; orphan references are only reported.
 """
@@ -11,7 +11,6 @@ they were; orphan references are only reported.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,46 +30,37 @@ class LoadRejected(RuntimeError):
     """The load broke a key or required-column rule; nothing was stored."""
 
 
-def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Check the schema's rules on the four base tables; raise on blocking violations.
+def constraint_report(fleet: Fleet) -> DataFrame:
+    """check_constraints of the fleet's base tables, from the keys of the raw lines alone.
 
-    Returns the full twelve-rule report so callers can show orphans.
+    A clean table has each key once, so the distinct keys of the lines are its
+    rows: no measurement is read or repaired, and nothing needs to be stored.
     """
-    report = quality.check_constraints(*(tables[name] for name in BASE_TABLES))
+    generation = fleet.energy_lines.select("reading_time", "inverter_id").distinct()
+    weather = fleet.weather_lines.select("reading_time", "plant_id").distinct()
+    return quality.check_constraints(fleet.plants, fleet.inverters, generation, weather)
+
+
+def validate(report: DataFrame) -> None:
+    """Raise on violated keys or required columns; orphan references are only logged."""
     rules = report.collect()  # twelve rows, one per rule
-    blocking = [r for r in rules if r["violations"] > 0 and (r["rule"] == "pk" or r["rule"].startswith("not_null"))]
+    blocking = [r for r in rules if r["violations"] > 0 and not r["rule"].startswith("fk")]
     if blocking:
         details = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in blocking)
         raise LoadRejected(f"load rejected, nothing stored: {details}")
     for r in rules:
-        if r["rule"].startswith("fk") and r["violations"] > 0:
+        if r["violations"] > 0:
             log.warning("orphan references in %s (%s): %d rows", r["table_name"], r["rule"], r["violations"])
-    return report
 
 
 def load_tables(fleet: Fleet, store: TableStore) -> DataFrame:
-    """Write, validate, then make the four base tables current; returns the load report.
+    """Validate, then store the four base tables together; returns the load report.
 
-    The cleaned tables are computed once: they are written as a staged
-    version, the rules are checked on the written copies, and only a clean
-    load is committed. A rejected load removes the staged folders it wrote
-    and leaves the current tables as they were.
+    A rejected load writes nothing. Generation and weather are stored by day.
     """
-    version = store.stage(
-        {
-            "plants": fleet.plants,
-            "inverters": fleet.inverters,
-            "generation": fleet.generation,
-            "weather": fleet.weather,
-        }
-    )
-    staged = {name: store.read_staged(name, version) for name in BASE_TABLES}
-    try:
-        validate(staged)
-    except LoadRejected:
-        store.discard(BASE_TABLES, version)
-        raise
-    store.commit(BASE_TABLES, version)
+    validate(constraint_report(fleet))
+    tables = {"plants": fleet.plants, "inverters": fleet.inverters, "generation": fleet.generation, "weather": fleet.weather}
+    store.replace(tables, daily=("generation", "weather"))
     stored = {name: store.read(name) for name in BASE_TABLES}
     sample = daylight_sample(readings(stored["generation"], stored["inverters"], stored["weather"]))
     sample.show(truncate=False)

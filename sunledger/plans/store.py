@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sunledger.session import is_missing, shared_dir
 
 _COMMITS = "_commits"
+STORED_DAY = "stored_day"
 _COMMIT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -45,15 +47,18 @@ class TableStore:
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def stage(self, tables: Mapping[str, DataFrame], by: str | None = None) -> str:
+    def stage(self, tables: Mapping[str, DataFrame], by: str | None = None, daily: Iterable[str] = ()) -> str:
         """Write new versions of ``tables``, in folders ``by`` a column if given, without making them current; returns the version.
 
         Readers keep seeing the current tables until ``commit``; a staged
-        version that is never committed is never read.
+        version that is never committed is never read. ``daily`` names the
+        tables to store by the day of their reading_time (see ``read``).
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
-            df.write.parquet(self.path(name, version), partitionBy=by)
+            if name in daily:
+                df = df.withColumn(STORED_DAY, F.to_date("reading_time")).hint("rebalance", F.col(STORED_DAY))
+            df.write.parquet(self.path(name, version), partitionBy=STORED_DAY if name in daily else by)
         return version
 
     def read_staged(self, name: str, version: str) -> DataFrame:
@@ -73,9 +78,9 @@ class TableStore:
         record = self.spark.createDataFrame([(name, version, stamp) for name in names], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> str:
+    def replace(self, tables: Mapping[str, DataFrame], daily: Iterable[str] = ()) -> str:
         """Store new versions of ``tables`` and make them current together."""
-        version = self.stage(tables)
+        version = self.stage(tables, daily=daily)
         self.commit(tables, version)
         return version
 
@@ -97,8 +102,14 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The current table; of one stored by day, only the days from ``since`` to ``until`` are read."""
         version = self.current_version(name)
         if version is None:
             raise LookupError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
+        table = self.spark.read.parquet(self.path(name, version))
+        if since is not None:
+            table = table.where(F.col(STORED_DAY) >= since)
+        if until is not None:
+            table = table.where(F.col(STORED_DAY) <= until)
+        return table.drop(STORED_DAY)

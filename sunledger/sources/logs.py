@@ -41,6 +41,10 @@ class RawLogs:
     power_log_alt: DataFrame
     weather_log: DataFrame
 
+    def of_plant(self, plant_id: int) -> RawLogs:
+        """Only the lines of one plant."""
+        return RawLogs(*(df.where(F.col("PLANT_ID") == plant_id) for df in self.tables().values()))
+
     def tables(self) -> dict[str, DataFrame]:
         return {POWER_LOG: self.power_log, POWER_LOG_ALT: self.power_log_alt, WEATHER_LOG: self.weather_log}
 
@@ -54,6 +58,18 @@ def load_raw_logs(spark: SparkSession, root: str) -> RawLogs:
     return RawLogs(*(spark.read.parquet(table_path(root, name)) for name in RAW_TABLES))
 
 
+def file_state(spark: SparkSession, root: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of change of every file of the raw log tables."""
+    found = []
+    for name in RAW_TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)
+
+
 def _require(df: DataFrame, columns: Sequence[str], layout: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:

@@ -51,10 +51,7 @@ def test_ingest_rejects_key_violations_and_stores_nothing(spark):
     with pytest.raises(LoadRejected):
         load_tables(Fleet(logs(spark, power, weather)), store)
     assert not store.has("generation")
-    # The rejected load's staged copies are gone too.
-    for name in ("plants", "inverters", "generation", "weather"):
-        folder = os.path.join(store.root, name)
-        assert not os.path.exists(folder) or os.listdir(folder) == []
+    assert os.listdir(store.root) == []  # rejected before anything was written
 
 
 def test_staged_tables_stay_hidden_until_committed(spark):
