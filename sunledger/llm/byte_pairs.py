@@ -9,6 +9,7 @@ ids back into bytes. Each distinct piece is encoded once and then looked up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,43 @@ FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
 
+@cache
+def _splitters() -> tuple[np.ndarray, regex.Pattern, regex.Pattern]:
+    """(code points that the two patterns class differently, the fast pattern, the exact one).
+
+    Which characters are letters, numbers or white space depends on the Unicode
+    version. The vocabulary's own library is asked for its classes, so that
+    texts are split as it splits them; only texts with a character that both
+    see differently need the pattern with these classes spelled out.
+    """
+    import tiktoken
+
+    points = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    bytes_only = {bytes([b]): b for b in range(256)}
+    differ, exact = np.zeros(0x110000, bool), PATTERN
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        classes = tiktoken.Encoding(name, pat_str=f"{name}+", mergeable_ranks=bytes_only, special_tokens={})
+        own = np.zeros(0x110000, bool)
+        own[np.frombuffer(bytes(classes.encode_ordinary(points)).decode().encode("utf-32-le"), "<u4")] = True
+        here = np.zeros(0x110000, bool)
+        here[np.frombuffer("".join(regex.findall(name, points)).encode("utf-32-le"), "<u4")] = True
+        differ |= own != here
+        edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+        ranges = "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist())
+        if name == r"\s":
+            exact = exact.replace(r"\S", f"[^{ranges}]").replace(r"[^\s", f"[^{ranges}").replace(r"\s", f"[{ranges}]")
+        else:
+            exact = exact.replace(rf"\s{name}", rf"\s{ranges}").replace(rf"{name}]", f"{ranges}]").replace(name, f"[{ranges}]")
+    return differ, regex.compile(PATTERN), regex.compile(exact)
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text that are encoded each for itself."""
+    differ, fast, exact = _splitters()
+    plain = text.isascii() or not differ[np.frombuffer(text.encode("utf-32-le"), "<u4")].any()
+    return (fast if plain else exact).findall(text)
+
+
 class Codec:
     """Encoder and decoder of one task."""
 
@@ -82,7 +120,6 @@ class Codec:
         self.merges = pa.table({"pair": (first.astype(np.int64) << 32) + second, "id": merged, "steady": lowest[merged] > merged})
         self.vocabulary = pa.table({"token": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self._pieces = regex.compile(PATTERN).findall
         self._known: dict[str, bytes] = {}
         self._sql = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
         self._sql.execute("SET preserve_insertion_order = false")
@@ -112,7 +149,7 @@ class Codec:
         """Ids of each text as little-endian 32-bit integers; pieces not known yet are encoded together."""
         if len(self._known) > _WORDS_KEPT:
             self._known.clear()
-        pieces = [self._pieces(text) for text in texts]
+        pieces = [split(text) for text in texts]
         self._learn(list(set().union(*pieces).difference(self._known)))
         return [b"".join(map(self._known.__getitem__, some)) for some in pieces]
 

@@ -160,5 +160,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines")).checkpoint()
     gone = F.broadcast(gone) if gone.count() <= BROADCAST_DOCUMENTS else gone
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
-    joined = docs.join(gone, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # so that no other column of docs can clash
+    return rows.join(gone, "doc_id", "left").select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sunledger.llm.encoding import load_encoding
 from sunledger.session import shared_dir
@@ -29,15 +30,31 @@ GROUP_DOCUMENTS = 20_000
 _PIECE = "start bigint, length bigint, ids_crc32 bigint"
 
 
+def _encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """Ids of a text. Very long runs of white space exhaust the fast encoder's pattern; the other one has no such limit."""
+    fast = load_encoding(ranks)
+    other: list[Tokenizer] = []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not other:
+                other.append(Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json"))
+            return np.array(other[0].encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_encoding(ranks)
+    encode = _encoder(ranks)
     end = np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         rows: list[list[int]] = [[], [], [], [], []]
         ids = batch.column("doc_id")
         at = []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            tokens = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+            tokens = encode(text or "").astype("<u4").tobytes() + end
             n = len(tokens) // 4
             for start in range(0, n, length):
                 piece = tokens[4 * start : 4 * (start + length)]
@@ -104,7 +121,8 @@ def pack(docs: DataFrame, ranks: str, length: int = SEQUENCE_TOKENS, group_docum
     those ids as little-endian unsigned 32-bit numbers; doc_tokens: ids of the
     document with the end id; sequence_id; offset: the piece's place there,
     without gaps from 0. ranks: path of the
-    vocabulary's rank file, the same on every executor.
+    vocabulary's rank file, the same on every executor, with the vocabulary's
+    .json file beside it.
 
     NULL and empty texts are a single end id, repeated rows are packed each
     for itself, and an empty table gives no pieces.

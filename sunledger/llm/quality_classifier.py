@@ -37,6 +37,9 @@ class Ftrl:
     passes: int = 3
 
 
+# Texts handled at once; their features need some 100 bytes for each byte.
+BLOCK_BYTES = 1 << 19
+
 _KIND = np.arange(256, dtype=np.uint64)  # punctuation counts as itself
 _KIND[65:91], _KIND[97:123], _KIND[48:58], _KIND[128:] = 65, 97, 48, 97
 _SCALE = 8.0
@@ -62,7 +65,7 @@ def _fit(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBat
     examples = []
     for batch in batches:
         labels = batch.column("label").to_numpy(zero_copy_only=False)
-        for first, offsets, data in text_blocks(batch.column("text")):
+        for first, offsets, data in text_blocks(batch.column("text"), BLOCK_BYTES):
             bucket, row, value = _features(offsets, data)
             keys, at = np.unique(row * (1 << BUCKET_BITS) + bucket, return_inverse=True)
             sums = np.bincount(at, weights=value, minlength=len(keys)).astype(np.float32)
@@ -119,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXT
 
 def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     out = np.empty(len(texts))
-    for first, offsets, data in text_blocks(texts):
+    for first, offsets, data in text_blocks(texts, BLOCK_BYTES):
         bucket, row, value = _features(offsets, data)
         rows = len(offsets) - 1
         margin = weights[-1] + np.bincount(row, weights=weights[bucket] * value, minlength=rows)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.lookup import lookup_table
 from sunledger.session import shared_dir
 
 MIN_WORDS = 50
@@ -130,16 +131,25 @@ def _distance(size: int) -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
+def _beside(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """rows with the columns of their group; without keys, of the only one."""
+    return rows.join(groups, keys) if keys else rows.crossJoin(groups)
+
+
 def _robust(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Minimum-covariance-determinant estimate per group, from the texts nearest to the medians on."""
+    """Minimum-covariance-determinant estimate per group, from the texts nearest to the medians on.
+
+    There is one row per language and source. These rows are sent to the texts
+    as long as they are few, so that a large source stays spread over its tasks.
+    """
     start = rows.groupBy(*keys).agg(
         *(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)),
         *((F.lit(1.0) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in range(size) for j in range(i + 1)),
     )
     for _ in range(STEPS):
-        near = rows.join(start, keys).withColumn("distance", _distance(size)).select(*rows.columns, "distance")
+        near = _beside(rows, lookup_table(start), keys).withColumn("distance", _distance(size)).select(*rows.columns, "distance")
         limit = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
-        start = _factored(_moments(near.join(limit, keys).where("distance <= limit"), keys, size), size)
+        start = _factored(_moments(_beside(near, lookup_table(limit), keys).where("distance <= limit"), keys, size), size)
     return start
 
 
@@ -154,7 +164,9 @@ def judge(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    rows = statistics(docs.drop(*made)).withColumn("base_failed", failed)
+    others = [c for c in docs.columns if c not in [*made, "text"]]
+    packed = docs.select("text", "lang", "source", F.struct(*others).alias("row"))  # whatever else docs hold cannot clash
+    rows = statistics(packed).withColumn("base_failed", failed)
     vector = _vector()
     size = len(vector)
     group = F.concat_ws("\u0001", F.coalesce(F.col("lang").cast("string"), F.lit("\u0002")), F.coalesce(F.col("source").cast("string"), F.lit("\u0002")))
@@ -162,7 +174,7 @@ def judge(docs: DataFrame) -> DataFrame:
     judged = rows.where(~F.col("base_failed"))
     names = [f"x{i}" for i in range(size)]
     own = _robust(judged.select("group_key", *names), ["group_key"], size)
-    common = _robust(judged.select(F.lit("").alias("group_key"), *names), ["group_key"], size)
-    limits = _factored(_blended(own, common, size), size)
+    common = _robust(judged.select(*names), [], size)
+    limits = lookup_table(_factored(_blended(own, common, size), size))
     kept = ~F.col("base_failed") & (F.coalesce(_distance(size), F.lit(0.0)) <= CUTOFF)
-    return rows.join(limits, "group_key", "left").withColumn("kept", kept).select(*(c for c in docs.columns if c not in [*made, "text"]), *made)
+    return rows.join(limits, "group_key", "left").withColumn("kept", kept).select("row.*", *made)

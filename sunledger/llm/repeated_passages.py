@@ -27,7 +27,9 @@ from sunledger.session import shared_dir
 LENGTH = 100
 # Shared anchors are sent to all tasks up to this number (8 bytes each), and looked up by a shuffle join beyond.
 BROADCAST_ANCHORS = 8_000_000
-SHARD_BYTES = 1_000_000
+# Texts and regions handled at once. Each byte needs some 100 bytes of arrays, or 250 in a suffix array.
+BLOCK_BYTES = 1 << 19
+SHARD_BYTES = 400_000
 # An anchor with more different regions than this is compared string by string, through mergeable aggregates.
 BUSY_REGIONS = 5_000
 
@@ -71,7 +73,7 @@ def _regions(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, offsets, data in text_blocks(batch.column("text")):
+        for _, offsets, data in text_blocks(batch.column("text"), BLOCK_BYTES):
             anchor, n = np.unique(_regions(offsets, data)[0], return_counts=True)
             yield pa.record_batch({"anchor": anchor, "n": n})
 
@@ -79,7 +81,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
     """Regions as rows, of the wanted anchors if given."""
     for batch in batches:
-        for row0, offsets, data in text_blocks(batch.column("text")):
+        for row0, offsets, data in text_blocks(batch.column("text"), BLOCK_BYTES):
             anchor, first, after = _regions(offsets, data)
             if wanted is not None and len(wanted.value):
                 at = np.minimum(np.searchsorted(wanted.value, anchor), len(wanted.value) - 1)
@@ -213,8 +215,8 @@ def kept_bytes(text: str | None, removed: list[int]) -> bytes:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """docs with repeated passages cut from the texts; a character of which only some bytes stay goes too."""
-    marked = cut(docs)
-    text = docs.columns.index("text")
+    marked = cut(docs.withColumnRenamed("removed", "own removed"))
+    text = marked.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +226,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             ]
             yield batch.set_column(text, "text", pa.array(texts, pa.string())).drop_columns(["removed"])
 
-    return marked.mapInArrow(run, StructType(marked.schema.fields[:-1]))
+    return marked.mapInArrow(run, StructType(marked.schema.fields[:-1])).withColumnRenamed("own removed", "removed")
 
 
 def summarise(docs: DataFrame) -> DataFrame:
