@@ -162,4 +162,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # so that no other column of docs can clash
-    return rows.join(gone, "doc_id", "left").select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
+    cut = rows.join(gone, "doc_id", "left").select("row", text.alias("text"))
+    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
