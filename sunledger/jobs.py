@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT_PLANT
-from sunledger.operators import cleaning, diagnosis, metrics, model, outages, profile, quality, reports
+from sunledger.operators import cleaning, diagnosis, evidence, metrics, model, outages, profile, quality, reports
 from sunledger.operators.readings import daylight_sample as _daylight_sample
 from sunledger.operators.readings import generation_by_plant
 from sunledger.plans import ingest
 from sunledger.plans.fleet import Fleet
-from sunledger.sources.logs import load_raw_logs
+from sunledger.sources.logs import INVERTER_RATINGS, load_raw_logs, table_path
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     return Fleet.from_folder(spark, root)
@@ -254,6 +254,28 @@ def explain_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     return diagnosis.explain_data_gaps(fleet.energy_generation, fleet.inverters, fleet.weather, fleet.capacity)
 
 
+def nameplate_performance(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    register = spark.read.parquet(table_path(root, INVERTER_RATINGS))
+    return evidence.nameplate_performance(fleet.readings_for_model, register, fleet.capacity)
+
+
+def complete_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    gaps = diagnosis.explain_data_gaps(fleet.energy_generation, fleet.inverters, fleet.weather, fleet.capacity)
+    return evidence.complete_loss_report(fleet.summary, gaps)
+
+
+def clock_offsets(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    return evidence.clock_offsets(generation_by_plant(fleet.energy_lines, fleet.inverters), fleet.weather)
+
+
+def outage_messages(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    return evidence.outage_messages(fleet.energy_readings, fleet.logs.power_log_alt)
+
+
 # Dashboard figures and drill-downs.
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.plant_kpis(_fleet(spark, root).summary)

@@ -30,6 +30,7 @@ WEATHER_COLUMNS = (*POSITION_COLUMNS, "DATE_TIME", "PLANT_ID", *WEATHER_MEASURES
 POWER_LOG = "power_log"
 POWER_LOG_ALT = "power_log_alt"
 WEATHER_LOG = "weather_log"
+INVERTER_RATINGS = "inverter_ratings"  # the nameplate register, beside the logs
 RAW_TABLES = (POWER_LOG, POWER_LOG_ALT, WEATHER_LOG)
 
 
