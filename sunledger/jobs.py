@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT_PLANT
-from sunledger.operators import cleaning, diagnosis, evidence, metrics, model, outages, profile, quality, reports
+from sunledger.operators import cleaning, diagnosis, evidence, forecast, metrics, model, outages, profile, quality, reports
 from sunledger.operators.readings import daylight_sample as _daylight_sample
 from sunledger.operators.readings import generation_by_plant
 from sunledger.plans import ingest
@@ -276,6 +276,11 @@ def outage_messages(spark: SparkSession, root: str) -> DataFrame:
     return evidence.outage_messages(fleet.energy_readings, fleet.logs.power_log_alt)
 
 
+def forecast_plant_power(spark: SparkSession, root: str) -> DataFrame:
+    fleet = _fleet(spark, root)
+    return forecast.forecast_plant_power(generation_by_plant(fleet.energy_lines, fleet.inverters))
+
+
 # Dashboard figures and drill-downs.
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.plant_kpis(_fleet(spark, root).summary)
