@@ -8,55 +8,137 @@ flips one bit of its line's map, so two maps differ in at most as many bits as
 the lines in words. The lines left are compared word by word, first with the earliest line
 that has a prefix word of theirs: this settles groups of similar lines without
 spelling out their pairs. Only the rest meet all their candidates.
+
+Tasks split and hash the words with NumPy, some megabytes of text at a time;
+SQL functions need several times as long for it. All joins and counts are Spark's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.llm.words import BLOCK_BYTES, mix, text_blocks, words
 from sunledger.session import shared_dir
 
 SIMILARITY = 0.8
+# Words are ranked by how often words of their class occur.
 RARITY_CLASSES = 1 << 16
 # Keys of lines to compare, and changed documents, are broadcast up to these numbers, and joined by a shuffle beyond.
 BROADCAST_KEYS = 2_000_000
 BROADCAST_DOCUMENTS = 500_000
 
-_SPACE = r"[\x20\x09-\x0D]+"
-_KEPT_BITS = 47
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0), line and line_key of every line with a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_key", F.xxhash64("line"))
-
-
-def _words(text: Column) -> Column:
-    """The words of a text in order. Nearly all lines hold no white space but spaces, which split fastest."""
-    return F.array_remove(F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, _SPACE)).otherwise(F.split(text, " ")), "")
-
-
-def _rarity(lines: DataFrame) -> Column:
-    """An array that ranks classes of word hashes by how often their words occur in lines."""
-    word = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counted = word.groupBy(F.xxhash64("word").bitwiseAND(RARITY_CLASSES - 1).alias("class")).agg(F.count("*").alias("n")).collect()
-    ranks = ["0"] * RARITY_CLASSES
-    for rank, row in enumerate(sorted(counted, key=lambda r: (r["n"], r["class"]))):
-        ranks[row["class"]] = str(rank)
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<bigint>")
-
-
-def _tokens(line: Column, rarity: Column) -> Column:
-    """Distinct words of a line as numbers whose order is that of rarity."""
-    place = lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(RARITY_CLASSES - 1).cast("int")), _KEPT_BITS)
-    hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
-    return F.sort_array(F.transform(F.array_distinct(hashes), lambda h: place(h) + F.shiftrightunsigned(h, 64 - _KEPT_BITS)))
-
-
-def _prefix_length(n: Column) -> Column:
-    return n - F.ceil(n * SIMILARITY - 1e-9).cast("int") + 1
+_NEWLINE = 10
+# A word in a line is a number: the rank of its class, then this many bits of its hash.
+_HASH_BITS = 32
+_WORD_BITS = np.uint64(48)
+
+
+def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(row, first line number, offsets, bytes) of runs of texts; a long text is divided between its lines."""
+    for row, offsets, data in text_blocks(column):
+        if len(data) <= BLOCK_BYTES:
+            yield row, 0, offsets, data
+            continue
+        ends = np.append(np.flatnonzero(data[:-1] == _NEWLINE) + 1, len(data))
+        line = 0
+        while line < len(ends):
+            start = ends[line - 1] if line else 0
+            after = max(line + 1, int(np.searchsorted(ends, start + BLOCK_BYTES, side="right")))
+            yield row, line, np.array([0, ends[after - 1] - start]), data[start : ends[after - 1]]
+            line = after
+
+
+def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(class, n): how many words of each class a task has read."""
+    n = np.zeros(RARITY_CLASSES, np.int64)
+    for batch in batches:
+        for _, _, offsets, data in _blocks(batch.column("text")):
+            n += np.bincount(_class(words(offsets, data).hash), minlength=RARITY_CLASSES)
+    some = np.flatnonzero(n)
+    yield pa.record_batch({"class": some.astype(np.int32), "n": n[some]})
+
+
+def _class(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(RARITY_CLASSES - 1)).astype(np.int64)
+
+
+def _ranks(docs: DataFrame) -> np.ndarray:
+    """The rank of each class of words, rarest first."""
+    counted = docs.select("text").mapInArrow(_count_classes, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(RARITY_CLASSES, np.int64)
+    n[counted["class"].to_numpy()] = counted["n"].to_numpy()
+    ranks = np.empty(RARITY_CLASSES, np.uint64)
+    ranks[np.argsort(n, kind="stable")] = np.arange(RARITY_CLASSES, dtype=np.uint64)
+    return ranks
+
+
+def _word_sets(offsets: np.ndarray, data: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text row, line number, first word, words) of the lines with a word; the distinct words of a line lie in order of rarity."""
+    found = words(offsets, data)
+    ends = np.flatnonzero(data == _NEWLINE)
+    starts = np.sort(np.concatenate([offsets[:-1], ends + 1]))
+    size = np.diff(np.append(np.searchsorted(found.start, starts), len(found.start)))
+    starts, size = starts[size > 0], size[size > 0]
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    number = np.searchsorted(ends, starts) - np.searchsorted(ends, offsets[row])
+    word = (ranks[_class(found.hash)] << np.uint64(_HASH_BITS)) | (found.hash >> np.uint64(64 - _HASH_BITS))
+    # With the line in the upper bits, sorting all words sorts those of each line.
+    word |= np.repeat(np.arange(len(size), dtype=np.uint64) << _WORD_BITS, size)
+    edges = np.append(0, np.cumsum(size))
+    for line in range(0, len(size), 1 << 16):
+        word[edges[line] : edges[min(line + (1 << 16), len(size))]].sort()
+    new = np.append(True, word[1:] != word[:-1])[: len(word)]
+    first = np.append(0, np.cumsum(new))[edges]
+    return row, number, first, word[new] & ((np.uint64(1) << _WORD_BITS) - np.uint64(1))
+
+
+def _lists(first: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
+
+
+def _keys(first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A number for each line that only lines of the same words have."""
+    return mix(np.add.reduceat(mix(word), first[:-1])).view(np.int64) if len(word) else np.zeros(0, np.int64)
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each line with a word: its key, its number n of words, its word map and its prefix.
+
+    31 bits of a word do in a prefix: words that share them only add pairs to compare.
+    """
+    for batch in batches:
+        for row0, line0, offsets, data in _blocks(batch.column("text")):
+            row, number, first, word = _word_sets(offsets, data, ranks)
+            n = np.diff(first)
+            length = n - np.ceil(n * SIMILARITY - 1e-9).astype(np.int64) + 1
+            in_prefix = np.arange(len(word)) - np.repeat(first[:-1], n) < np.repeat(length, n)
+            bits = np.uint64(1) << (word & np.uint64(63))
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(pa.array(row + row0)), "line_no": (number + line0).astype(np.int32),
+                "line_key": _keys(first, word), "n": n.astype(np.int32),
+                "map": np.bitwise_xor.reduceat(bits, first[:-1]).view(np.int64) if len(word) else np.zeros(0, np.int64),
+                "prefix": _lists(np.append(0, np.cumsum(length)), (word[in_prefix] & np.uint64(0x7FFFFFFF)).astype(np.int32)),
+            })
+
+
+def _whole_lines(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """(line_key, words) of the lines with the wanted keys, if given, else of all; once for each block of text."""
+    for batch in batches:
+        for _, _, offsets, data in _blocks(batch.column("text")):
+            _, _, first, word = _word_sets(offsets, data, ranks)
+            key, at = np.unique(_keys(first, word), return_index=True)
+            if wanted is not None:
+                known = np.isin(key, wanted, assume_unique=True)
+                key, at = key[known], at[known]
+            sizes = np.diff(first)[at]
+            ends = np.append(0, np.cumsum(sizes))
+            taken = np.arange(ends[-1]) + np.repeat(first[at] - ends[:-1], sizes)
+            yield pa.record_batch({"line_key": key, "words": _lists(ends, word[taken].view(np.int64))})
 
 
 def _least_common() -> Column:
@@ -77,19 +159,6 @@ def _may_match() -> Column:
     return _alike() & (1 + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= _least_common())
 
 
-def _prefixes(lines: DataFrame, *columns: str) -> DataFrame:
-    """The columns of lines with the size n, the word map and the prefix of their tokens.
-
-    31 bits of a token do in a prefix: words that share them only add pairs to compare.
-    """
-    tokens = F.col("tokens")
-    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(63).cast("int"))
-    return lines.select(
-        *columns, F.size(tokens).alias("n"), F.aggregate(tokens, F.lit(0).cast("bigint"), lambda m, t: m.bitwiseXOR(bit(t))).alias("map"),
-        F.transform(F.slice(tokens, F.lit(1), _prefix_length(F.size(tokens))), lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix"),
-    )
-
-
 def _by_word(prefixes: DataFrame) -> DataFrame:
     """A row for each prefix word, with its place from 1."""
     kept = [c for c in prefixes.columns if c != "prefix"]
@@ -103,10 +172,10 @@ def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     sides = pairs
     for name in ("later", "earlier"):
         keys = pairs.select(name).distinct()
-        some = whole.select(F.col("line_key").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+        some = whole.select(F.col("line_key").alias(name), F.col("words").alias(f"{name}_words"))
         sides = sides.join(some.join(F.broadcast(keys) if few else keys, name, "left_semi"), name)
-    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
-    total = F.size("later_tokens") + F.size("earlier_tokens") - common
+    common = F.size(F.array_intersect("later_words", "earlier_words"))
+    total = F.size("later_words") + F.size("earlier_words") - common
     return sides.where(common >= SIMILARITY * total - 1e-9).select(F.col("later").alias("line_key")).distinct()
 
 
@@ -118,23 +187,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     match nothing; rows without an id or text have no lines here.
     """
     shared_dir(docs.sparkSession)
-    lines = _lines(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
-    rarity = _rarity(lines)
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    ranks = _ranks(docs)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, line_no int, line_key bigint, n int, map bigint, prefix array<int>"
+    lines = docs.mapInArrow(lambda batches: _prefixes(batches, ranks), schema).checkpoint()
     at = F.struct("doc_id", "line_no")
-    placed = lines.select("doc_id", "line_no", "line_key").checkpoint()
-    firsts = placed.groupBy("line_key").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
+    # Equal lines are one set from here on.
+    sets = lines.groupBy("line_key").agg(
+        F.min(at).alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n", "map", "prefix"))
+    ).checkpoint()
 
-    tokens = lines.select("line_key", _tokens(F.col("line"), rarity).alias("tokens"))
-    words = _by_word(_prefixes(tokens, "line_key").dropDuplicates(["line_key"]).checkpoint())
-    a, b = words.alias("a"), words.alias("b")
+    indexed = _by_word(sets.select("line_key", "n", "map", "prefix"))
+    a, b = indexed.alias("a"), indexed.alias("b")
     shared = (F.col("a.word") == F.col("b.word")) & (F.col("a.line_key") != F.col("b.line_key"))
     likely = a.join(b, shared & _may_match(), "left_semi").select("line_key").distinct().checkpoint()
 
-    keys = F.broadcast(likely) if likely.count() <= BROADCAST_KEYS else likely
-    texts = lines.join(keys, "line_key", "left_semi").groupBy("line_key").agg(F.min(at).alias("first"), F.min("line").alias("line"))
-    whole = texts.select("line_key", "first", _tokens(F.col("line"), rarity).alias("tokens"))
-    whole = _prefixes(whole, "line_key", "first", "tokens").checkpoint()
-    narrow = whole.drop("tokens")
+    few = likely.count() <= BROADCAST_KEYS
+    wanted = likely.toArrow()["line_key"].to_numpy() if few else None
+    whole = docs.select("text").mapInArrow(lambda batches: _whole_lines(batches, ranks, wanted), "line_key bigint, words array<bigint>")
+    whole = whole if few else whole.join(likely, "line_key", "left_semi")
+    whole = whole.groupBy("line_key").agg(F.first("words").alias("words")).checkpoint()
+    narrow = sets.drop("copies").join(F.broadcast(likely) if few else likely, "line_key", "left_semi")
     indexed = _by_word(narrow)
     pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
     leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
@@ -146,9 +220,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rest = _by_word(narrow.join(led, "line_key", "left_anti")).alias("a").join(indexed.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _alike())
     rest = rest.groupBy(*pair, (_least_common() - beyond).alias("least")).count().where("count >= least").select("later", "earlier")
     matched = led.union(_verified(rest, whole)).withColumn("matched", F.lit(True))
-    verdicts = firsts.join(matched, "line_key", "left").where("matched OR copies > 1").checkpoint()
+    verdicts = sets.select("line_key", "first", "copies").join(matched, "line_key", "left").where("matched OR copies > 1").checkpoint()
     verdicts = F.broadcast(verdicts) if verdicts.count() <= BROADCAST_KEYS else verdicts
-    return placed.join(verdicts, "line_key").where(F.col("matched") | (F.col("first") < at)).select("doc_id", "line_no")
+    return lines.select("doc_id", "line_no", "line_key").join(verdicts, "line_key").where(F.col("matched") | (F.col("first") < at)).select("doc_id", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -182,6 +182,19 @@ def test_line_dedup_equals_brute_force(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_a_divided_text_are_those_of_the_whole(monkeypatch):
+    texts = ["one two\n\nthree four five two\n" * 30 + "the last", None, "", "\n\n", "short\nlines", "a word " * 100 + "\nend\n"]
+    ranks = np.arange(line_dedup.RARITY_CLASSES, dtype=np.uint64)
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    read = lambda: [r for b in line_dedup._prefixes([batch], ranks) for r in b.to_pylist()]
+    whole = read()
+    numbers = [(i, n) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
+    assert [(r["doc_id"], r["line_no"]) for r in whole] == numbers
+    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(line_dedup, "text_blocks", lambda column: text_blocks(column, 50))
+    assert read() == whole
+
+
 def test_classifier_learns_and_replaces_its_column(spark, docs, empty):
     labels = spark.createDataFrame([(i, int(i % 2)) for i in range(200)] + [(1000, None)], "doc_id bigint, quality int")
     words = {0: "buy now !!", 1: "calm plain prose"}
