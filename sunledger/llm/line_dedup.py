@@ -31,6 +31,8 @@ RARITY_CLASSES = 1 << 16
 # Keys of lines to compare, and changed documents, are broadcast up to these numbers, and joined by a shuffle beyond.
 BROADCAST_KEYS = 2_000_000
 BROADCAST_DOCUMENTS = 500_000
+# Earlier lines to compare with are sent to every task up to this many words (8 bytes each).
+BROADCAST_WORDS = 4_000_000
 
 _NEWLINE = 10
 # A word in a line is a number: the rank of its class, then this many bits of its hash.
@@ -160,20 +162,23 @@ def _may_match() -> Column:
 
 
 def _by_word(prefixes: DataFrame) -> DataFrame:
-    """A row for each prefix word, with its place from 1."""
-    kept = [c for c in prefixes.columns if c != "prefix"]
-    return prefixes.select(*kept, F.posexplode("prefix").alias("place", "word")).withColumn("place", F.col("place") + 1)
+    """A row for each prefix word, with its place from 1. Small numbers come first: side by side they compress best."""
+    others = [c for c in prefixes.columns if c not in ("n", "prefix")]
+    return prefixes.select("n", *others, F.posexplode("prefix").alias("place", "word")).select((F.col("place") + 1).alias("place"), "n", *others, "word")
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """Keys `later` of distinct pairs (later, earlier) whose lines match, by all their words."""
+    """Keys `later` of distinct pairs (later, earlier) whose lines match, by all their words.
+
+    The words of the later lines move at most once, to their earlier lines.
+    """
     pairs = pairs.checkpoint()
-    few = pairs.count() <= BROADCAST_KEYS
-    sides = pairs
-    for name in ("later", "earlier"):
-        keys = pairs.select(name).distinct()
-        some = whole.select(F.col("line_key").alias(name), F.col("words").alias(f"{name}_words"))
-        sides = sides.join(some.join(F.broadcast(keys) if few else keys, name, "left_semi"), name)
+    held = F.broadcast if pairs.count() <= BROADCAST_KEYS else lambda keys: keys
+    line = lambda name: whole.select(F.col("line_key").alias(name), F.col("words").alias(f"{name}_words"))
+    earlier = line("earlier").join(held(pairs.select("earlier").distinct()), "earlier", "left_semi")
+    earlier = earlier.groupBy("earlier").agg(F.first("earlier_words").alias("earlier_words")).checkpoint()
+    size = earlier.agg(F.coalesce(F.sum(F.size("earlier_words")), F.lit(0))).first()[0]
+    sides = line("later").join(held(pairs), "later").join(F.broadcast(earlier) if size <= BROADCAST_WORDS else earlier, "earlier")
     common = F.size(F.array_intersect("later_words", "earlier_words"))
     total = F.size("later_words") + F.size("earlier_words") - common
     return sides.where(common >= SIMILARITY * total - 1e-9).select(F.col("later").alias("line_key")).distinct()
@@ -191,7 +196,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ranks = _ranks(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, line_no int, line_key bigint, n int, map bigint, prefix array<int>"
-    lines = docs.mapInArrow(lambda batches: _prefixes(batches, ranks), schema).checkpoint()
+    lines = docs.mapInArrow(lambda batches: _prefixes(batches, ranks), schema)
     at = F.struct("doc_id", "line_no")
     # Equal lines are one set from here on.
     sets = lines.groupBy("line_key").agg(
@@ -206,10 +211,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     few = likely.count() <= BROADCAST_KEYS
     wanted = likely.toArrow()["line_key"].to_numpy() if few else None
     whole = docs.select("text").mapInArrow(lambda batches: _whole_lines(batches, ranks, wanted), "line_key bigint, words array<bigint>")
-    whole = whole if few else whole.join(likely, "line_key", "left_semi")
-    whole = whole.groupBy("line_key").agg(F.first("words").alias("words")).checkpoint()
+    whole = (whole if few else whole.join(likely, "line_key", "left_semi")).checkpoint()
     narrow = sets.drop("copies").join(F.broadcast(likely) if few else likely, "line_key", "left_semi")
-    indexed = _by_word(narrow)
+    indexed = _by_word(narrow).repartition("word")  # one exchange for both sides of the next join
     pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
     leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
     earlier = F.col("b.first") < F.col("a.first")
