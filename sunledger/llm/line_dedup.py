@@ -9,7 +9,7 @@ the lines in words. The lines left are compared word by word, first with the ear
 that has a prefix word of theirs: this settles groups of similar lines without
 spelling out their pairs. Only the rest meet all their candidates.
 
-Tasks split and hash the words with NumPy, some megabytes of text at a time;
+Tasks split and hash the words with NumPy, half a megabyte of text at a time;
 SQL functions need several times as long for it. All joins and counts are Spark's.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.words import BLOCK_BYTES, mix, text_blocks, words
+from sunledger.llm.words import mix, text_blocks, words
 from sunledger.session import shared_dir
 
 SIMILARITY = 0.8
@@ -33,6 +33,8 @@ BROADCAST_KEYS = 2_000_000
 BROADCAST_DOCUMENTS = 500_000
 # Earlier lines to compare with are sent to every task up to this many words (8 bytes each).
 BROADCAST_WORDS = 4_000_000
+# Texts handled at once. Each byte needs some 50 bytes of arrays.
+BLOCK_BYTES = 1 << 19
 
 _NEWLINE = 10
 # A word in a line is a number: the rank of its class, then this many bits of its hash.
@@ -42,7 +44,7 @@ _WORD_BITS = np.uint64(48)
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(row, first line number, offsets, bytes) of runs of texts; a long text is divided between its lines."""
-    for row, offsets, data in text_blocks(column):
+    for row, offsets, data in text_blocks(column, BLOCK_BYTES):
         if len(data) <= BLOCK_BYTES:
             yield row, 0, offsets, data
             continue

@@ -191,7 +191,6 @@ def test_lines_of_a_divided_text_are_those_of_the_whole(monkeypatch):
     numbers = [(i, n) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
     assert [(r["doc_id"], r["line_no"]) for r in whole] == numbers
     monkeypatch.setattr(line_dedup, "BLOCK_BYTES", 50)
-    monkeypatch.setattr(line_dedup, "text_blocks", lambda column: text_blocks(column, 50))
     assert read() == whole
 
 
