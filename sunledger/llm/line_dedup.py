@@ -3,9 +3,10 @@
 A line is the set of its words. Two lines match at a Jaccard similarity of 0.8
 or more. With the words of every line in one order, rarest first, two matching
 lines share a word among the first few of each (prefix filter); lengths, the
-places of that word and a 64-bit map rule out nearly all other pairs: each word
+places of that word and a 128-bit map rule out nearly all other pairs: each word
 flips one bit of its line's map, so two maps differ in at most as many bits as
-the lines in words. The lines left are compared word by word, first with the earliest line
+the lines in words. Half as many bits would tell nothing about lines of over a
+hundred words. The lines left are compared word by word, first with the earliest line
 that has a prefix word of theirs: this settles groups of similar lines without
 spelling out their pairs. Only the rest meet all their candidates.
 
@@ -40,6 +41,8 @@ _NEWLINE = 10
 # A word in a line is a number: the rank of its class, then this many bits of its hash.
 _HASH_BITS = 32
 _WORD_BITS = np.uint64(48)
+# The two halves of a line's word map.
+_MAPS = ("map_0", "map_1")
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -110,6 +113,14 @@ def _keys(first: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(word), first[:-1])).view(np.int64) if len(word) else np.zeros(0, np.int64)
 
 
+def _word_maps(first: np.ndarray, word: np.ndarray) -> dict[str, np.ndarray]:
+    """The halves of each line's word map."""
+    if not len(word):
+        return {name: np.zeros(0, np.int64) for name in _MAPS}
+    bits, half = np.uint64(1) << (word & np.uint64(63)), (word >> np.uint64(6)) & np.uint64(1)
+    return {name: np.bitwise_xor.reduceat(bits * (half == i), first[:-1]).view(np.int64) for i, name in enumerate(_MAPS)}
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each line with a word: its key, its number n of words, its word map and its prefix.
 
@@ -121,11 +132,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[
             n = np.diff(first)
             length = n - np.ceil(n * SIMILARITY - 1e-9).astype(np.int64) + 1
             in_prefix = np.arange(len(word)) - np.repeat(first[:-1], n) < np.repeat(length, n)
-            bits = np.uint64(1) << (word & np.uint64(63))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(row + row0)), "line_no": (number + line0).astype(np.int32),
                 "line_key": _keys(first, word), "n": n.astype(np.int32),
-                "map": np.bitwise_xor.reduceat(bits, first[:-1]).view(np.int64) if len(word) else np.zeros(0, np.int64),
+                **_word_maps(first, word),
                 "prefix": _lists(np.append(0, np.cumsum(length)), (word[in_prefix] & np.uint64(0x7FFFFFFF)).astype(np.int32)),
             })
 
@@ -153,9 +163,8 @@ def _least_common() -> Column:
 def _alike() -> Column:
     """Length and word-map filters for lines a and b."""
     size_a, size_b = F.col("a.n"), F.col("b.n")
-    return (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9) & (
-        F.bit_count(F.col("a.map").bitwiseXOR(F.col("b.map"))) <= size_a + size_b - 2 * _least_common()
-    )
+    differ = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in _MAPS)
+    return (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-9) & (differ <= size_a + size_b - 2 * _least_common())
 
 
 def _may_match() -> Column:
@@ -197,15 +206,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     ranks = _ranks(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, line_no int, line_key bigint, n int, map bigint, prefix array<int>"
+    schema = f"doc_id {kind}, line_no int, line_key bigint, n int, map_0 bigint, map_1 bigint, prefix array<int>"
     lines = docs.mapInArrow(lambda batches: _prefixes(batches, ranks), schema)
     at = F.struct("doc_id", "line_no")
     # Equal lines are one set from here on.
     sets = lines.groupBy("line_key").agg(
-        F.min(at).alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n", "map", "prefix"))
+        F.min(at).alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n", *_MAPS, "prefix"))
     ).checkpoint()
 
-    indexed = _by_word(sets.select("line_key", "n", "map", "prefix"))
+    indexed = _by_word(sets.select("line_key", "n", *_MAPS, "prefix"))
     a, b = indexed.alias("a"), indexed.alias("b")
     shared = (F.col("a.word") == F.col("b.word")) & (F.col("a.line_key") != F.col("b.line_key"))
     likely = a.join(b, shared & _may_match(), "left_semi").select("line_key").distinct().checkpoint()
@@ -217,7 +226,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     narrow = sets.drop("copies").join(F.broadcast(likely) if few else likely, "line_key", "left_semi")
     indexed = _by_word(narrow).repartition("word")  # one exchange for both sides of the next join
     pair = (F.col("a.line_key").alias("later"), F.col("b.line_key").alias("earlier"))
-    leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", "map", "place")).alias("b"))
+    leaders = indexed.groupBy("word").agg(F.min(F.struct("first", "line_key", "n", *_MAPS, "place")).alias("b"))
     earlier = F.col("b.first") < F.col("a.first")
     led = indexed.alias("a").join(leaders.select("word", "b.*").alias("b"), "word").where(earlier & _may_match())
     led = _verified(led.select(*pair).distinct(), whole).checkpoint()
