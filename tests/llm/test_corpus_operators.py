@@ -166,22 +166,46 @@ def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, busy):
     assert repeated_passages.drop_repeated_passages(empty).count() == 0
 
 
-def test_line_dedup_equals_brute_force(docs, empty):
+def _without_repeated_lines(texts: list[str | None]) -> list[str | None]:
+    """Every line compared with all earlier ones."""
     earlier: list[set] = []
-    expected = []
-    for text in TEXTS:
+    out = []
+    for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = set(WORD.findall(line))
             if not any(words and len(words & e) >= 0.8 * len(words | e) - 1e-9 for e in earlier):
                 kept.append(line)
             earlier.append(words)
-        expected.append(None if text is None else "\n".join(kept))
+        out.append(None if text is None else "\n".join(kept))
+    return out
+
+
+def test_line_dedup_equals_brute_force(docs, empty):
     found = line_dedup.drop_repeated_lines(docs)
-    assert [r["text"] for r in found.orderBy("doc_id").collect()] == expected and found.columns == docs.columns
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == _without_repeated_lines(TEXTS) and found.columns == docs.columns
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_at_its_threshold_for_lines_of_any_length(spark):
+    """Invented lines of 5 to 900 words, each with copies that keep a little more or less than enough of its words."""
+    pick = random.Random(8)
+    lines = []
+    for n in (5, 9, 40, 64, 128, 129, 300, 900):
+        words = [f"w{pick.randrange(5000)}" for _ in range(n)]
+        lines.append(words)
+        for share in (0.05, 0.1, 0.11, 0.12, 0.15, 0.2, 0.21):
+            changed = set(pick.sample(range(n), round(share * n)))
+            lines.append([f"x{pick.randrange(5000)}" if i in changed else w for i, w in enumerate(words)])
+            lines.append(words[: n - round(share * n)])
+    pick.shuffle(lines)
+    texts = ["\n".join(map(" ".join, lines[i : i + 3])) for i in range(0, len(lines), 3)]
+    expected = _without_repeated_lines(texts)
+    assert 20 < sum(len(t.split("\n")) for t in expected) < len(lines) - 20
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_lines_of_a_divided_text_are_those_of_the_whole(monkeypatch):
     texts = ["one two\n\nthree four five two\n" * 30 + "the last", None, "", "\n\n", "short\nlines", "a word " * 100 + "\nend\n"]
     ranks = np.arange(line_dedup.RARITY_CLASSES, dtype=np.uint64)
