@@ -73,14 +73,22 @@ def clock_offsets(generation_by_plant: DataFrame, weather: DataFrame, cfg: Fleet
     """Per plant, the shift of the inverters' clock at which power follows irradiation best.
 
     Each irradiation value is paired with the plant's mean power at up to half
-    a day before and after. Both sides are one row per plant and instant, so
-    what is multiplied by the shifts is small beside the readings.
+    a day before and after. Time is cut into spans of half a day, and power is
+    looked up in the same span and the two beside it. So a row moves three
+    times at most, not once for every shift.
     """
     power = generation_by_plant.groupBy("plant_id", "reading_time").agg(F.avg("ac_power").alias("power")).where("power IS NOT NULL")
-    shifts = F.sequence(F.lit(-MOST_SHIFTED), F.lit(MOST_SHIFTED))
-    sun = weather.where("irradiation IS NOT NULL").select("plant_id", "reading_time", "irradiation", F.explode(shifts).alias("shift"))
-    at = F.col("reading_time") + F.make_dt_interval(mins=F.col("shift") * F.lit(cfg.interval_minutes))
-    pairs = sun.withColumn("reading_time", at).join(power, ["plant_id", "reading_time"])
+    # Only times a whole number of intervals apart pair up: those with the same rest.
+    time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_time"))
+    interval = F.lit(cfg.interval_minutes * 60_000_000).cast("bigint")
+    rest = F.pmod(time, interval)
+    slot = ((time - rest) / interval).cast("bigint")
+    span = F.floor(slot / MOST_SHIFTED)
+    sun = weather.where("irradiation IS NOT NULL").select("plant_id", rest.alias("rest"), span.alias("span"), slot.alias("sun_slot"), "irradiation")
+    near = F.explode(F.array(span - 1, span, span + 1))
+    power = power.select("plant_id", rest.alias("rest"), near.alias("span"), slot.alias("power_slot"), "power")
+    pairs = sun.join(power, ["plant_id", "rest", "span"]).withColumn("shift", F.col("power_slot") - F.col("sun_slot"))
+    pairs = pairs.where(F.abs("shift") <= MOST_SHIFTED)
     varied = lambda c: F.min(c) < F.max(c)
     # corr() itself fails on a group without variance.
     correlation = ratio(F.covar_pop("irradiation", "power"), F.stddev_pop("irradiation") * F.stddev_pop("power"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from builders import alt_rows
+from plans import broadcast_rows
 from sunledger.operators import evidence
 
 READING = "reading_time timestamp_ntz, plant_id bigint, inverter_id string, ac_power double, module_temp double, irradiation double, status string"
@@ -48,6 +49,17 @@ def test_a_shifted_clock_is_found(spark):
     assert one["correlation"] == pytest.approx(1) == two["unshifted_correlation"] and one["unshifted_correlation"] < 0.5
 
 
+def test_clocks_are_compared_without_a_copy_of_the_weather_for_each_shift(spark):
+    n = 3000
+    weather = spark.createDataFrame([(1, at(i), i % 7 / 7) for i in range(n)], "plant_id bigint, reading_time timestamp_ntz, irradiation double")
+    power = spark.createDataFrame([(1, at(i - 48), i % 7 * 3.0) for i in range(n)] + [(1, at(i) + timedelta(minutes=1), i % 5 * 1.0) for i in range(n)], "plant_id bigint, reading_time timestamp_ntz, ac_power double")
+    found = evidence.clock_offsets(power, weather.hint("broadcast"))
+    (row,) = found.collect()
+    # Power repeats every 7 intervals, so the nearest equal shift to -48 wins; readings a minute off pair with nothing.
+    assert row["offset_minutes"] == 15 and row["correlation"] == pytest.approx(1)
+    assert broadcast_rows(found) <= 3 * 2 * n
+
+
 def test_messages_before_outages_stand_out(spark):
     status = ["ok", "ok", "ok", "ok", "ok", "down", "ok", "ok"]
     rows = [(at(i), 1, "A", 1.0, 25.0, 0.5, s) for i, s in enumerate(status)] + [(at(9), 1, "A", 1.0, 25.0, 0.05, "ok"), (at(0), 1, "main", 0.0, 25.0, 0.5, "down")]
