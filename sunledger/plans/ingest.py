@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.operators import profile, quality
+from sunledger.operators.partitions import partition_by_rows
 from sunledger.operators.readings import daylight_sample, readings
 from sunledger.plans.fleet import Fleet
 from sunledger.plans.store import TableStore
@@ -30,14 +31,18 @@ class LoadRejected(RuntimeError):
     """The load broke a key or required-column rule; nothing was stored."""
 
 
+def _distinct_keys(lines: DataFrame, rows: int, *key: str) -> DataFrame:
+    return partition_by_rows(lines.select(*key), rows, *key).distinct()
+
+
 def constraint_report(fleet: Fleet) -> DataFrame:
     """check_constraints of the fleet's base tables, from the keys of the raw lines alone.
 
     A clean table has each key once, so the distinct keys of the lines are its
     rows: no measurement is read or repaired, and nothing needs to be stored.
     """
-    generation = fleet.energy_lines.select("reading_time", "inverter_id").distinct()
-    weather = fleet.weather_lines.select("reading_time", "plant_id").distinct()
+    generation = _distinct_keys(fleet.energy_lines, fleet.raw_generation.count(), "reading_time", "inverter_id")
+    weather = _distinct_keys(fleet.weather_lines, fleet.raw_weather.count(), "reading_time", "plant_id")
     return quality.check_constraints(fleet.plants, fleet.inverters, generation, weather)
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from builders import logs
 from oracle import data_dir
-from sunledger.operators import cleaning
+from plans import fixed_exchanges
+from sunledger.operators import cleaning, partitions
 from sunledger.plans.fleet import Fleet
 from sunledger.plans.incremental import incremental_ingest_upsert
-from sunledger.plans.ingest import LoadRejected, ingest_telemetry, load_tables
+from sunledger.plans.ingest import LoadRejected, constraint_report, ingest_telemetry, load_tables
 from sunledger.plans.store import TableStore
 from sunledger.sources.logs import RAW_TABLES, read_generation, read_log_csv
 from sunledger.streaming.ingest import stream_ingest_generation
@@ -54,6 +55,14 @@ def test_ingest_rejects_key_violations_and_stores_nothing(spark):
     assert os.listdir(store.root) == []  # rejected before anything was written
 
 
+def test_rules_are_checked_with_few_keys_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    power = [("g.csv", i, f"2024-01-01 10:{i % 5:02}:00", i % 2, "A", 10.0, 9.0) for i in range(20)]
+    report = constraint_report(Fleet(logs(spark, power, [("w.csv", 2, "2024-01-01 10:00:00", 7, "S", 20.0, 25.0, 0.5)])))
+    assert fixed_exchanges(report) == 2
+    assert {(r["table_name"], r["rule"]): r["violations"] for r in report.where("violations > 0").collect()} == {("inverters", "pk"): 1, ("weather", "fk:plant_id"): 1}
+
+
 def test_staged_tables_stay_hidden_until_committed(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.replace({"numbers": spark.range(3)})
