@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import parse_reading_time, ratio
+from sunledger.operators.partitions import partition_by_rows
 from sunledger.operators.quantiles import exact_quantile
 
 GENERATION_KEY = ("reading_time", "inverter_id")
@@ -192,12 +193,18 @@ def build_inverters(raw_gen: DataFrame) -> DataFrame:
 
 def _dedupe_counts(lines: DataFrame, log: str, key: Sequence[str]) -> DataFrame:
     # Copies share their file position, so one row per position remains
-    # after the first grouping, with the number of copies it had.
-    positions = lines.groupBy("plant_id", *FILE_ORDER, *key).agg(F.count(F.lit(1)).alias("copies"))
-    return positions.groupBy("plant_id").agg(
+    # after the first grouping, with the number of copies it had. All lines of
+    # a reading are in one partition, where both groupings find them.
+    lines = partition_by_rows(lines, lines.count(), "plant_id", *key)
+    positions = lines.groupBy("plant_id", *key, *FILE_ORDER).agg(F.count(F.lit(1)).alias("copies"))
+    kept = positions.groupBy("plant_id", *key).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("positions"))
+    known = F.lit(True)
+    for k in key:
+        known = known & F.col(k).isNotNull()
+    return kept.groupBy("plant_id").agg(
         F.sum("copies").alias("lines_read"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),
-        F.count_distinct(*(F.col(k) for k in key)).alias("rows_kept"),
+        (F.sum("copies") - F.sum("positions")).alias("exact_repeats"),
+        F.count_if(known).alias("rows_kept"),
     ).select(
         F.lit(log).alias("log"),
         "plant_id",

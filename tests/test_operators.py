@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from builders import alt_rows, logs, power_rows, weather_rows
+from plans import fixed_exchanges
 from sunledger.functions.columns import parse_reading_time, reading_status, round_half_up
-from sunledger.operators import cleaning, metrics, quantiles, reports
+from sunledger.operators import cleaning, metrics, partitions, quantiles, reports
 from sunledger.plans.fleet import Fleet
 from sunledger.sources.logs import read_generation
 
@@ -141,6 +142,15 @@ def test_first_line_in_file_order_wins(spark):
     assert (summary["lines_read"], summary["exact_repeats"], summary["conflicting_repeats"], summary["rows_kept"]) == (5, 1, 2, 2)
 
 
+def test_dedupe_counts_keep_few_keys_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    rows = [("a.csv", i // 2, f"2024-01-01 10:{i % 5:02}:00", i % 2, "A", 1.0, 1.0) for i in range(40)]
+    fleet = Fleet(logs(spark, rows, [("w.csv", 1, "2024-01-01 10:00:00", 1, "S", 1.0, 1.0, 1.0)] * 2))
+    summary = cleaning.dedupe_summary(fleet.raw_generation, fleet.raw_weather)
+    assert fixed_exchanges(summary) == 2
+    assert sorted(map(tuple, summary.collect())) == [("generation", 0, 20, 0, 15, 5), ("generation", 1, 20, 0, 15, 5), ("weather", 1, 2, 1, 0, 1)]
+
+
 def test_alt_layout_binds_by_name(spark):
     alt = alt_rows(
         spark,
