@@ -9,7 +9,8 @@ however often a job stops and restarts.
 
 A batch adds only lines that come before the stored line of their reading. A
 replaced line stays in its file, and readers take the first line of each
-reading, so no stored file is ever rewritten.
+reading, so no stored file is ever rewritten. One batch never holds two lines of
+a reading, so only days that several batches added to are searched for them.
 
 Stored generation keeps the raw DC value. Each batch adds one row per plant
 with what decides the DC test, so that reading the table repairs DC by a
@@ -18,7 +19,9 @@ decision over all lines without reading them again.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -37,6 +40,7 @@ from sunledger.operators.cleaning import (
     normalize_weather,
 )
 from sunledger.operators.lookup import lookup_table
+from sunledger.operators.partitions import ROWS_PER_TASK, partition_by_rows
 from sunledger.session import is_missing
 
 _COMMITS = "batch bigint, attempt string, source_file string"
@@ -69,9 +73,9 @@ def generation_line_rows(raw_gen: DataFrame) -> DataFrame:
     )
 
 
-def reading_days(rows: DataFrame) -> list:
-    """The distinct reading days of some rows: at most one per day of the period."""
-    return [r[0] for r in rows.select(F.to_date("reading_time")).distinct().collect()]
+def rows_per_day(rows: DataFrame) -> Counter:
+    """How many rows each reading day has: at most one entry per day of the period."""
+    return Counter(dict(map(tuple, rows.groupBy(F.to_date("reading_time")).count().collect())))
 
 
 class DeliveryStore:
@@ -103,20 +107,30 @@ class DeliveryStore:
 
     def _committed(self, table: str, schema: str, days: list | None = None) -> DataFrame:
         """All committed rows of ``table``; with ``days``, only those reading days are read."""
+        return self._committed_files(table, schema, days).drop("batch", "attempt", *(["day"] if table in _KEYS else []))
+
+    def _committed_files(self, table: str, schema: str, days: list | None = None) -> DataFrame:
+        """Committed rows with the batch, attempt and day they are stored under."""
         stored = self._read(table, f"{schema}, batch bigint, attempt string" + (", day date" if table in _KEYS else ""))
         if days is not None:
             stored = stored.where(F.col("day").isin(days))
         done = self.commits().select("batch", "attempt").distinct()
         if self._pending is not None:
             done = done.unionByName(self.spark.createDataFrame([self._pending], "batch bigint, attempt string"))
-        # The commit log grows with every batch, so the join strategy is left to
-        # adaptive execution, which broadcasts it only while it is small.
-        return stored.join(done, ["batch", "attempt"], "left_semi").drop("batch", "attempt", *(["day"] if table in _KEYS else []))
+        # One short row per batch. Dealt by batch instead, all rows of a large one would meet in one task.
+        return stored.join(F.broadcast(done), ["batch", "attempt"], "left_semi")
 
     # Stored relations.
     def stored(self, table: str, days: list | None = None) -> DataFrame:
         """Generation or weather rows with their file positions: the first line of each reading."""
-        return first_in_file_order(self._committed(table, _SCHEMAS[table], days), _KEYS[table])
+        rows = self._committed_files(table, _SCHEMAS[table], days)
+        added = rows.groupBy("day").agg(F.count_distinct("batch", "attempt").alias("batches"))
+        shared = [r["day"] for r in added.where("batches > 1").collect()]  # at most one per day of the period
+        if not shared:
+            return rows.drop("batch", "attempt", "day")
+        is_shared = F.coalesce(F.col("day").isin(shared), F.lit(True))
+        settled, others = (rows.where(which).drop("batch", "attempt", "day") for which in (~is_shared, is_shared))
+        return settled.unionByName(first_in_file_order(others, _KEYS[table]))
 
     def generation(self) -> DataFrame:
         """The stored generation table with DC repaired by the decision over all lines so far."""
@@ -151,12 +165,17 @@ class DeliveryStore:
         Only the days that the batch touches are read. Of a line delivered
         again the stored copy wins, so nothing is added twice.
         """
-        known = self._committed(table, _SCHEMAS[table], reading_days(lines)).withColumn("__new", F.lit(False))
-        both = known.unionByName(lines.withColumn("__new", F.lit(True)))
-        first = first_in_file_order(both, _KEYS[table], (*FILE_ORDER, "__new")).where("__new").drop("__new")
-        # Rebalancing gives each day few files, and a day of very many rows several tasks.
-        by_day = first.withColumn("day", F.to_date("reading_time")).hint("rebalance", F.col("day"))
-        by_day.write.partitionBy("day").parquet(f"{self.root}/{table}/{written}")
+        rows = rows_per_day(lines)
+        known = self._committed(table, _SCHEMAS[table], list(rows))
+        rows += rows_per_day(known)
+        both = known.withColumn("__new", F.lit(False)).unionByName(lines.withColumn("__new", F.lit(True)))
+        # Lines move once, to be compared and written in the same task. Each day
+        # gets few files, and a day of very many rows several tasks.
+        parts = math.ceil(max(rows.values(), default=0) / ROWS_PER_TASK) or 1
+        both = both.withColumns({"day": F.to_date("reading_time"), "__part": F.pmod(F.xxhash64(*_KEYS[table]), F.lit(parts))})
+        both = partition_by_rows(both, rows.total(), "day", "__part")
+        first = first_in_file_order(both, ["day", "__part", *_KEYS[table]], (*FILE_ORDER, "__new")).where("__new")
+        first.drop("__new", "__part").write.partitionBy("day").parquet(f"{self.root}/{table}/{written}")
 
     def apply(
         self,

@@ -107,16 +107,14 @@ def run_to_completion(
     store = DeliveryStore(spark, f"{base}/store", cfg)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.apply(
-                batch_id,
-                _generation_lines(batch),
-                _weather_lines(batch) if weather else None,
-                derive=derive,
-            )
-        finally:
-            batch.unpersist()
+        # The batch is read from its files for each step: kept rows would take
+        # many times the space of the files.
+        store.apply(
+            batch_id,
+            _generation_lines(batch),
+            _weather_lines(batch) if weather else None,
+            derive=derive,
+        )
 
     query = (
         line_stream(spark, root, weather=weather, files=files)

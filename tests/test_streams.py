@@ -8,10 +8,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from builders import logs
+from builders import logs, power_rows
 from sunledger import jobs
 from sunledger.operators import cleaning
+from sunledger.plans.deliveries import DeliveryStore
 from sunledger.plans.incremental import incremental_ingest_upsert
+from sunledger.sources.logs import read_generation
 from sunledger.streaming import alerts, energy
 from sunledger.streaming.ingest import stream_ingest_generation
 
@@ -71,6 +73,18 @@ def test_deliveries_file_by_file(spark, folder, tmp_path):
         assert rows(incremental_ingest_upsert(spark, f"{folder}/whole", str(tmp_path / str(files)), files)) == expected
 
 
+def test_only_days_of_several_deliveries_are_searched_for_replaced_lines(spark, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path))
+    searched = lambda: "Window" in store.stored("generation")._jdf.queryExecution().optimizedPlan().toString()
+    deliver = lambda batch, *lines: store.apply(batch, read_generation(power_rows(spark, list(lines))), None)
+    deliver(0, ("g2.csv", 1, "2024-01-01 10:00:00", 1, "A", 1.0, 1.0), ("g2.csv", 2, "2024-01-01 10:00:00", 1, "A", 2.0, 2.0))
+    deliver(1, ("g2.csv", 3, "2024-01-02 10:00:00", 1, "A", 3.0, 3.0))
+    assert not searched()
+    deliver(2, ("g1.csv", 1, "2024-01-01 10:00:00", 1, "A", 4.0, 4.0))
+    assert searched()
+    assert [(r["source_file"], r["line_no"]) for r in store.stored("generation").orderBy("reading_time").collect()] == [("g1.csv", 1), ("g2.csv", 3)]
+
+
 def test_dc_tests_add_up_to_the_median(spark):
     plants = {1: [0.4, 0.5], 2: [0.4, 0.7], 3: [0.1, 0.2, 0.9], 4: [0.1, 0.6, 0.9], 5: [0.5, 0.5], 6: [None], 7: [0.49, 0.5, 0.1, 0.9], 8: [0.2]}
     lines = [(p, 1.0, r, i % 2) for p, ratios in plants.items() for i, r in enumerate(ratios)]
