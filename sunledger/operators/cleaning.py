@@ -167,16 +167,25 @@ def first_in_file_order(lines: DataFrame, key: Sequence[str], order: Sequence[st
     return lines.withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") == 1).drop("__rank")
 
 
+def _first_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """first_in_file_order in tasks of a bounded number of lines.
+
+    The lines are dealt by key first. Otherwise each task that reads a log sorts
+    all lines of its part of the files before the shuffle, to drop few of them.
+    """
+    return first_in_file_order(partition_by_rows(lines, lines.count(), *key), key)
+
+
 def clean_generation(generation_lines: DataFrame) -> DataFrame:
     """One repaired reading per (reading_time, inverter_id), first line winning."""
-    return first_in_file_order(generation_lines, GENERATION_KEY).select(
+    return _first_lines(generation_lines, GENERATION_KEY).select(
         "reading_time", "inverter_id", "dc_power", "ac_power", "daily_yield", "total_yield"
     )
 
 
 def clean_weather(weather_lines: DataFrame) -> DataFrame:
     """One sensor reading per (reading_time, plant_id), first line winning."""
-    return first_in_file_order(weather_lines, WEATHER_KEY).select(
+    return _first_lines(weather_lines, WEATHER_KEY).select(
         "reading_time", "plant_id", "ambient_temp", "module_temp", "irradiation"
     )
 

@@ -151,6 +151,13 @@ def test_dedupe_counts_keep_few_keys_in_a_task(spark, monkeypatch):
     assert sorted(map(tuple, summary.collect())) == [("generation", 0, 20, 0, 15, 5), ("generation", 1, 20, 0, 15, 5), ("weather", 1, 2, 1, 0, 1)]
 
 
+def test_lines_are_dealt_by_key_before_they_are_compared(spark):
+    made = Fleet(logs(spark, [("a.csv", 2, "2024-01-01 10:00:00", 1, "A", 2.0, 2.0), ("a.csv", 1, "2024-01-01 10:00:00", 1, "A", 1.0, 1.0)], []))
+    for table in (made.energy_generation, made.weather):
+        assert fixed_exchanges(table) == 1
+    assert [r["ac_power"] for r in made.energy_generation.collect()] == [1.0]
+
+
 def test_alt_layout_binds_by_name(spark):
     alt = alt_rows(
         spark,
