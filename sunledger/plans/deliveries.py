@@ -124,12 +124,13 @@ class DeliveryStore:
     def stored(self, table: str, days: list | None = None) -> DataFrame:
         """Generation or weather rows with their file positions: the first line of each reading."""
         rows = self._committed_files(table, _SCHEMAS[table], days)
-        added = rows.groupBy("day").agg(F.count_distinct("batch", "attempt").alias("batches"))
-        shared = [r["day"] for r in added.where("batches > 1").collect()]  # at most one per day of the period
+        added = rows.groupBy("day").agg(F.count_distinct("batch", "attempt").alias("batches"), F.count("*").alias("n"))
+        shared = {r["day"]: r["n"] for r in added.where("batches > 1").collect()}  # at most one per day of the period
         if not shared:
             return rows.drop("batch", "attempt", "day")
-        is_shared = F.coalesce(F.col("day").isin(shared), F.lit(True))
+        is_shared = F.coalesce(F.col("day").isin(list(shared)), F.lit(True))
         settled, others = (rows.where(which).drop("batch", "attempt", "day") for which in (~is_shared, is_shared))
+        others = partition_by_rows(others, sum(shared.values()), *_KEYS[table])
         return settled.unionByName(first_in_file_order(others, _KEYS[table]))
 
     def generation(self) -> DataFrame:
@@ -159,16 +160,21 @@ class DeliveryStore:
         latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__row"))
         return latest.select("__row.*")
 
+    def positions(self, table: str, days: list) -> DataFrame:
+        """Key and file position of every stored line of these reading days, without its measures."""
+        return self._committed(table, _SCHEMAS[table], days).select(*FILE_ORDER, *_KEYS[table])
+
     def _add_first_lines(self, table: str, lines: DataFrame, written: str) -> None:
         """Store the lines that come before every stored line of their reading.
 
-        Only the days that the batch touches are read. Of a line delivered
-        again the stored copy wins, so nothing is added twice.
+        Only the days that the batch touches are read, and of their stored lines
+        only what decides which comes first: the measures are most of a line. Of a
+        line delivered again the stored copy wins, so nothing is added twice.
         """
         rows = rows_per_day(lines)
-        known = self._committed(table, _SCHEMAS[table], list(rows))
+        known = self.positions(table, list(rows))
         rows += rows_per_day(known)
-        both = known.withColumn("__new", F.lit(False)).unionByName(lines.withColumn("__new", F.lit(True)))
+        both = lines.withColumn("__new", F.lit(True)).unionByName(known.withColumn("__new", F.lit(False)), allowMissingColumns=True)
         # Lines move once, to be compared and written in the same task. Each day
         # gets few files, and a day of very many rows several tasks.
         parts = math.ceil(max(rows.values(), default=0) / ROWS_PER_TASK) or 1

@@ -85,6 +85,16 @@ def test_only_days_of_several_deliveries_are_searched_for_replaced_lines(spark,
     assert [(r["source_file"], r["line_no"]) for r in store.stored("generation").orderBy("reading_time").collect()] == [("g1.csv", 1), ("g2.csv", 3)]
 
 
+def test_stored_lines_are_compared_without_their_measures(spark, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path))
+    for batch, file in enumerate(("g2.csv", "g1.csv", "g3.csv")):
+        store.apply(batch, read_generation(power_rows(spark, [(file, 1, "2024-01-01 10:00:00", 1, "A", 2.0, float(batch))])), None)
+    known = store.positions("generation", [date(2024, 1, 1)])
+    assert "ac_power" not in known._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["source_file"] for r in known.collect()) == ["g1.csv", "g2.csv"]
+    assert [(r["source_file"], r["ac_power"]) for r in store.stored("generation").collect()] == [("g1.csv", 1.0)]
+
+
 def test_dc_tests_add_up_to_the_median(spark):
     plants = {1: [0.4, 0.5], 2: [0.4, 0.7], 3: [0.1, 0.2, 0.9], 4: [0.1, 0.6, 0.9], 5: [0.5, 0.5], 6: [None], 7: [0.49, 0.5, 0.1, 0.9], 8: [0.2]}
     lines = [(p, 1.0, r, i % 2) for p, ratios in plants.items() for i, r in enumerate(ratios)]
