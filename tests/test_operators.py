@@ -280,3 +280,10 @@ def test_degradation_trend(spark):
     trend = {r["inverter_id"]: r for r in metrics.inverter_degradation(_modeled(spark, rows)).collect()}
     assert trend["D"]["n_days"] == 10 and trend["D"]["ratio_change_per_30_days"] == pytest.approx(-0.09)
     assert trend["H"]["ratio_change_per_30_days"] == 0.0 and trend["H"]["mean_ratio"] == 0.9
+
+
+def test_large_tables_are_dealt_without_buffering_their_rows(spark):
+    rows = spark.range(10)
+    counts = {n: partitions.partition_by_rows(rows, n, "id").rdd.getNumPartitions() for n in (25_000_000, 60_000_000, 324_000_000, 1_000_000_000)}
+    # Over 200 partitions, tasks would hold their whole part of the input in memory; in the last, a partition would hold too much.
+    assert counts == {25_000_000: 100, 60_000_000: 200, 324_000_000: 200, 1_000_000_000: 500}
