@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sunledger.config import DEFAULT, FleetConfig
 from sunledger.functions.columns import energy_kwh, reading_status, round_half_up
+from sunledger.operators.lookup import lookup_table
 from sunledger.plans.deliveries import DeliveryStore
 from sunledger.streaming.logstream import FILES_PER_BATCH, run_to_completion
 
@@ -25,7 +26,8 @@ ENERGY = "day date, plant_id bigint, inverter_id string, actual_kwh double, n_re
 
 def touched_readings(view: DeliveryStore, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Stored readings of every plant day that the pending batch touched."""
-    touched = (
+    # One short row per plant day. Left to size estimates, all power rows may move to meet them.
+    touched = lookup_table(
         view.batch_rows("generation")
         .select("plant_id", F.to_date("reading_time").alias("day"))
         .unionByName(view.batch_rows("weather").select("plant_id", F.to_date("reading_time").alias("day")))

@@ -13,7 +13,7 @@ from sunledger import jobs
 from sunledger.operators import cleaning
 from sunledger.plans.deliveries import DeliveryStore
 from sunledger.plans.incremental import incremental_ingest_upsert
-from sunledger.sources.logs import read_generation
+from sunledger.sources.logs import read_generation, read_weather
 from sunledger.streaming import alerts, energy
 from sunledger.streaming.ingest import stream_ingest_generation
 
@@ -103,3 +103,22 @@ def test_dc_tests_add_up_to_the_median(spark):
     decided = dict(map(tuple, cleaning.dc_decision(parts[0].unionByName(parts[1])).collect()))
     assert decided == {r["plant_id"]: r["rescaled"] for r in cleaning.dc_scale_report(raw).collect()}
     assert {p for p, rescaled in decided.items() if rescaled} == {1, 3, 7, 8}
+
+
+def test_power_rows_stay_in_place_to_find_touched_days(spark, tmp_path):
+    plans, power = [], [("g.csv", 1, "2024-01-01 10:00:00", 1, "A", 2.0, 2.0)]
+    made = logs(spark, power, [("w.csv", 1, "2024-01-01 10:00:00", 1, "S", 20.0, 25.0, 0.5)])
+
+    def derive(view):
+        plans.append(energy.touched_readings(view)._jdf.queryExecution().sparkPlan().toString())
+        return {}
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the estimated sizes were too large
+    try:
+        DeliveryStore(spark, str(tmp_path)).apply(0, read_generation(made.power_log, made.power_log_alt), read_weather(made.weather_log), derive=derive)
+    finally:
+        spark.conf.set(limit, before)
+    joins = [line for line in plans[0].splitlines() if "LeftSemi" in line and "day" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
