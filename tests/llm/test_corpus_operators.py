@@ -321,3 +321,18 @@ def test_trie_probabilities_sum_to_one():
 
 def test_tokenizer_folder_is_named_by_the_environment():
     assert packing.default_ranks().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_only_repeated_stretches_reach_the_suffix_array(monkeypatch):
+    random = np.random.default_rng(5)
+    shared, *rest = (random.integers(97, 123, n, dtype=np.uint8).tobytes() for n in (120, 2000, 2000, 3000))
+    regions = pa.table({
+        "doc_id": pa.array([1, 2, 3], pa.int64()), "start": pa.array([0, 10, 0], pa.int64()),
+        "region": pa.array([rest[0] + shared, shared + rest[1], rest[2]], pa.binary()),
+    })
+    sorted_bytes, sort = [], repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda text, letters: sorted_bytes.append(len(text)) or sort(text, letters))
+    found = repeated_passages._shard(regions).to_pylist()
+    assert found == [{"doc_id": 2, "start": 10, "stop": 130}]
+    assert sum(sorted_bytes) < 300
+    assert repeated_passages._shard(regions.slice(2)).num_rows == 0
