@@ -180,8 +180,10 @@ class DeliveryStore:
         parts = math.ceil(max(rows.values(), default=0) / ROWS_PER_TASK) or 1
         both = both.withColumns({"day": F.to_date("reading_time"), "__part": F.pmod(F.xxhash64(*_KEYS[table]), F.lit(parts))})
         both = partition_by_rows(both, rows.total(), "day", "__part")
-        first = first_in_file_order(both, ["day", "__part", *_KEYS[table]], (*FILE_ORDER, "__new")).where("__new")
-        first.drop("__new", "__part").write.partitionBy("day").parquet(f"{self.root}/{table}/{written}")
+        # With the time last, the readings of an inverter or plant lie side by side and compress best.
+        key = [*(c for c in _KEYS[table] if c != "reading_time"), "reading_time"]
+        first = first_in_file_order(both, ["day", "__part", *key], (*FILE_ORDER, "__new")).where("__new")
+        first.drop("__new", "__part").write.option("compression", "zstd").partitionBy("day").parquet(f"{self.root}/{table}/{written}")
 
     def apply(
         self,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,12 @@ def test_power_rows_stay_in_place_to_find_touched_days(spark, tmp_path):
         spark.conf.set(limit, before)
     joins = [line for line in plans[0].splitlines() if "LeftSemi" in line and "day" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_stored_readings_of_an_inverter_lie_side_by_side(spark, tmp_path):
+    made = logs(spark, [("g.csv", 2 * i + j, time, 1, name, 10.0, 1.0) for i, time in enumerate(TIMES) for j, name in enumerate("AB")], [])
+    DeliveryStore(spark, str(tmp_path)).apply(0, read_generation(made.power_log, made.power_log_alt), None)
+    files = [pq.read_table(path, partitioning=None).to_pylist() for path in (tmp_path / "generation").rglob("*.parquet")]
+    assert sum(map(len, files)) == 2 * len(TIMES)
+    for lines in files:
+        assert lines == sorted(lines, key=lambda r: (r["inverter_id"], r["reading_time"]))
