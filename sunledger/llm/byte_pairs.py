@@ -20,42 +20,47 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from sunledger.llm.encoding import PATTERN, read_ranks
 
 _WORDS_AT_ONCE = 50_000
-_IDS_AT_ONCE = 1_000_000
-_WORDS_KEPT = 500_000
+_IDS_AT_ONCE = 200_000
+_WORDS_KEPT = 150_000
 
 # `steady` marks merges after which no pair of a lower rank can appear next to
 # the new token. Their order among themselves does not matter, so a word's equal
-# pairs are contracted together and long repetitive words need few steps.
-# `since` counts the rows after the last one that starts no such pair: in a run
-# of overlapping pairs, every other one is contracted.
+# pairs are contracted together and long repetitive words need few steps. Only
+# pairs of a token with itself can overlap. Of their runs, every other one is
+# contracted: `since` counts the rows after the last one that starts no such pair.
 _MERGE = """
-WITH RECURSIVE tokens(word, place, token, step) AS (
-  SELECT word, place, token, 0 FROM letters
+WITH RECURSIVE tokens(word, place, token, done) AS (
+  SELECT word, place, token, false FROM letters
   UNION ALL
   (
     WITH pairs AS MATERIALIZED (
       SELECT t.*, m.id, m.steady
       FROM (
-        SELECT *, row_number() OVER line AS nth, lead(token) OVER line AS after, lead(word) OVER line AS next_word
-        FROM tokens WINDOW line AS (ORDER BY place)
-      ) t LEFT JOIN merges m ON m.pair = CASE WHEN next_word = word THEN (token::BIGINT << 32) + after END
+        SELECT word, place, token, lag(place) OVER line AS place_before,
+          CASE WHEN lead(word) OVER line = word THEN (token::BIGINT << 32) + lead(token) OVER line END AS pair,
+          CASE WHEN lag(word) OVER line = word THEN ((lag(token) OVER line)::BIGINT << 32) + token END AS pair_before
+        FROM tokens WHERE NOT done WINDOW line AS (ORDER BY place)
+      ) t LEFT JOIN merges m USING (pair)
     ),
-    lowest AS (
-      SELECT word, min(id) AS best, min((id::BIGINT << 32) + nth) & 4294967295 AS leftmost, arg_min(steady, id) AS together
-      FROM pairs WHERE id IS NOT NULL GROUP BY word
+    lowest AS MATERIALIZED (
+      SELECT word, min(id) AS best, arg_min(pair, id) AS best_pair, arg_min(steady, id) AS together,
+        min((id::BIGINT << 32) + place) & 4294967295 AS leftmost, best_pair >> 32 = best_pair & 4294967295 AS twin
+      FROM pairs GROUP BY word
     ),
     runs AS (
-      SELECT *, nth - coalesce(max(CASE WHEN id = best THEN NULL ELSE nth END)
+      SELECT *, nth - coalesce(max(CASE WHEN pair = best_pair THEN NULL ELSE nth END)
         OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS since
-      FROM pairs LEFT JOIN lowest USING (word)
+      FROM (SELECT *, row_number() OVER (ORDER BY place) AS nth FROM pairs JOIN (FROM lowest WHERE together AND twin) USING (word))
     )
-    SELECT word, place, CASE WHEN id = best AND (together OR nth = leftmost) THEN best ELSE token END, step + 1
-    FROM runs WHERE best IS NOT NULL AND CASE WHEN together THEN since % 2 = 1 ELSE nth <> leftmost + 1 END
+    SELECT word, place, CASE WHEN pair = best_pair AND (together OR place = leftmost) THEN best ELSE token END, best IS NULL
+    FROM pairs JOIN lowest USING (word)
+    WHERE best IS NULL OR CASE WHEN NOT together THEN place_before IS DISTINCT FROM leftmost
+      ELSE NOT twin AND pair_before IS DISTINCT FROM best_pair END
+    UNION ALL
+    SELECT word, place, CASE WHEN pair = best_pair THEN best ELSE token END, false FROM runs WHERE since % 2 = 1
   )
 )
-SELECT word, token
-FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
-ORDER BY place
+SELECT word, token FROM tokens WHERE done ORDER BY place
 """
 
 _DECODE = """
@@ -102,7 +107,7 @@ def split(text: str) -> list[str]:
 
 
 class Codec:
-    """Encoder and decoder of one task."""
+    """Encoder and decoder of one process."""
 
     def __init__(self, path: str):
         import duckdb
@@ -120,7 +125,9 @@ class Codec:
         self.merges = pa.table({"pair": (first.astype(np.int64) << 32) + second, "id": merged, "steady": lowest[merged] > merged})
         self.vocabulary = pa.table({"token": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        # Pieces in use; those not used since the last _WORDS_KEPT others are forgotten.
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._sql = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
         self._sql.execute("SET preserve_insertion_order = false")
         for name in ("merges", "vocabulary"):
@@ -148,9 +155,12 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; pieces not known yet are encoded together."""
         if len(self._known) > _WORDS_KEPT:
-            self._known.clear()
+            self._earlier, self._known = self._known, {}
         pieces = [split(text) for text in texts]
-        self._learn(list(set().union(*pieces).difference(self._known)))
+        new = set().union(*pieces).difference(self._known)
+        again = new.intersection(self._earlier)
+        self._known.update((p, self._earlier[p]) for p in again)
+        self._learn(list(new - again))
         return [b"".join(map(self._known.__getitem__, some)) for some in pieces]
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
@@ -165,6 +175,12 @@ class Codec:
         return out
 
 
+@cache
+def _codec(ranks: str) -> Codec:
+    """The codec that all tasks of a process share, with the pieces it has learnt."""
+    return Codec(ranks)
+
+
 def encode(docs: DataFrame, ranks: str, column: str = "ids") -> DataFrame:
     """docs with the token ids of each whole text; NULL and empty texts have none.
 
@@ -174,7 +190,7 @@ def encode(docs: DataFrame, ranks: str, column: str = "ids") -> DataFrame:
     docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks)
+        codec = _codec(ranks)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = []
@@ -192,7 +208,7 @@ def decode(docs: DataFrame, ranks: str, ids: str = "ids", column: str = "decoded
     docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks)
+        codec = _codec(ranks)
         for batch in batches:
             lists = batch.column(ids)
             lengths = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)

@@ -240,6 +240,17 @@ def test_byte_pairs_equal_the_library_and_decode(docs, empty):
         assert r["ids"] == encode(r["text"] or "") and bytes(r["decoded"]) == (r["text"] or "").encode()
 
 
+def test_tasks_of_a_process_share_one_codec():
+    ranks = packing.default_ranks()
+    codec, encode = byte_pairs._codec(ranks), load_encoding(ranks).encode_ordinary
+    pick = random.Random(4)
+    # Runs of equal letters have overlapping pairs.
+    texts = ["a" * n for n in range(1, 30)] + ["".join(pick.choices(letters, k=40)) for letters in ("ab", "aet", "=-", "lo ") for _ in range(50)]
+    assert codec.encode(texts) == [np.array(encode(t), "<i4").tobytes() for t in texts]
+    learnt = len(codec._known)
+    assert byte_pairs._codec(ranks) is codec and codec.encode(texts) and len(codec._known) == learnt
+
+
 def test_rules_reject_the_outlier_only(spark, empty):
     pick = random.Random(9)
     rows = [(i, " ".join(pick.choices(["alpha", "beta", "gamma", "of", "the", "delta", "so"], k=80)), "en", "web") for i in range(60)]
